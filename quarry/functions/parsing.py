@@ -87,3 +87,61 @@ def cut_quantity(number: Column, type_: str = "int") -> Column:
     """Quantity text cut at its first ``,`` or ``.`` and read as an integer."""
     head = F.regexp_extract(number, r"^([^,.]*)", 1)
     return whole_integer(head, type_)
+
+
+def normalize_amounts(df, cols, precision: int = 9, scale: int = 2, suffix: str = "CURR_"):
+    """Split German-format money columns (``"23.739,49 EUR"``) into a decimal (in
+    place) and a currency column ``<suffix><col>`` ("" when none)."""
+    out = {}
+    for c in cols:
+        number, unit = number_and_unit(F.col(c))
+        out[c] = german_amount(number, precision, scale)
+        out[f"{suffix}{c}"] = unit
+    return df.withColumns(out)
+
+
+def normalize_quantities(df, cols, type_: str = "int", suffix: str = "UNIT_"):
+    """Split quantity columns (``"2,000 ST"``) into an integer cut at the first ``,``
+    or ``.`` (in place) and a unit column ``<suffix><col>`` ("" when none)."""
+    out = {}
+    for c in cols:
+        number, unit = number_and_unit(F.col(c))
+        out[c] = cut_quantity(number, type_)
+        out[f"{suffix}{c}"] = unit
+    return df.withColumns(out)
+
+
+def expand_json(df, col: str, schema, keep_corrupt: bool = False):
+    """Turn a JSON text column into top-level columns of ``schema`` (batch or
+    stream). With ``keep_corrupt`` a ``_corrupt_record`` column holds text that did
+    not parse; otherwise bad text gives null fields."""
+    from pyspark.sql.types import StructType
+
+    st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if keep_corrupt:
+        st = StructType(list(st.fields)).add("_corrupt_record", "string")
+        parsed = F.from_json(F.col(col), st, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    else:
+        parsed = F.from_json(F.col(col), st)
+    rest = [c for c in df.columns if c != col]
+    return df.select(*rest, parsed.alias("_json")).select(*rest, "_json.*")
+
+
+def json_string(text: Column) -> Column:
+    """The JSON string literal of a text column (quotes on, JSON escapes); null stays
+    null. Spark's JSON writer does the escaping."""
+    arr = F.to_json(F.array(text))
+    return F.when(text.isNotNull(), F.substring(arr, F.lit(2), F.length(arr) - 2))
+
+
+def store_payloads(df, col: str, table: str, key: str):
+    """Store ``col`` as JSON-encoded UTF-8 bytes (``payload``) in catalog table
+    ``table`` and read it back with the raw decoded text (quotes on) and the text
+    again (``raw_text``, ``name_text``)."""
+    from quarry.sources.sinks import save_table
+
+    payloads = df.select(key, F.encode(json_string(F.col(col)), "UTF-8").alias("payload"))
+    stored = save_table(payloads, table)
+    raw = F.decode(F.col("payload"), "UTF-8")
+    text = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>")[0]
+    return stored.select(key, "payload", raw.alias("raw_text"), text.alias("name_text"))

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.parsing import json_string, store_payloads
 from quarry.operators.relational import to_cells
 from quarry.session import unique_name
-from quarry.sources.sinks import load_table, save_table
+from quarry.sources.sinks import load_table
 from quarry.sources.tables import input_table
 
 CUSTOMER_NAME_DDL = "customer_id BIGINT, full_name STRING, full_name_bytes BINARY"
@@ -46,23 +47,11 @@ CUSTOMER_CELLS_SQL = "\nUNION ALL\n".join(
 ) + "\n"
 
 
-def json_string(text) -> F.Column:
-    """The JSON string literal of a text column (quotes on, JSON escapes); null stays
-    null. Spark's JSON writer does the escaping."""
-    arr = F.to_json(F.array(text))
-    return F.when(text.isNotNull(), F.substring(arr, F.lit(2), F.length(arr) - 2))
-
-
 def store_name_payloads(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Store first names as JSON-encoded UTF-8 bytes in a table, read it back, and
     decode: the raw text (quotes still on) and the name again."""
     table = table or f"{unique_name('quarry')}.name_payloads"
-    first = F.col("first_name")
-    payloads = _customers(spark, root).select("customer_id", F.encode(json_string(first), "UTF-8").alias("payload"))
-    stored = save_table(payloads, table)
-    raw = F.decode(F.col("payload"), "UTF-8")
-    name = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>")[0]
-    return stored.select("customer_id", "payload", raw.alias("raw_text"), name.alias("name_text"))
+    return store_payloads(_customers(spark, root), "first_name", table, "customer_id")
 
 
 STORE_NAME_PAYLOADS_SQL = """

@@ -33,7 +33,7 @@ from quarry.streaming.sinks import (
     start_complete,
 )
 from quarry.streaming.sources import stream_json, stream_lines, stream_parquet, stream_table
-from quarry.operators.validation import with_errors
+from quarry.streaming.messaging import start_two_outputs, stream_dead_letters
 
 # How far behind the newest broker time a redelivered record may arrive and still be
 # recognised as a copy; older state is evicted.
@@ -61,34 +61,18 @@ def topic_stream(spark: SparkSession, root: str, topic: str, delay: str = REDELI
 
 
 def quote_dead_letter_streams(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid, dead_letters)`` of a quote record stream. A dead letter is compact
-    JSON ``{timestamp, data, error}`` with the record's broker time."""
+    """``(valid, dead_letters)`` of quote records: ``company,MMM d yyyy,price``."""
     checks, typed = quote_checks("value")
-    checked = with_errors(records.select("partition", "offset", "timestamp", "value", *[e.alias(n) for n, e in typed.items()]), checks)
-    valid = checked.where(F.col("error").isNull()).select("partition", "offset", "company", "quote_date", "price")
-    letter = F.to_json(
-        F.struct(
-            F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss.SSS").alias("timestamp"),
-            F.col("value").alias("data"),
-            F.col("error"),
-        ),
-        {"ignoreNullFields": "false"},
-    )
-    dead = checked.where(F.col("error").isNotNull()).select("partition", "offset", "error", letter.alias("dead_letter"))
-    return valid, dead
+    return stream_dead_letters(records, checks, typed)
 
 
 def quote_dead_letters(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Validate quote records as a stream; failures go to a dead-letter folder as
-    JSON with their reason, valid quotes to their own folder. Returns the dead
-    letters."""
+    JSON with their reason, valid quotes to their own folder, both from one query
+    (one read and one dedupe of the topic). Returns the dead letters."""
     sink, checkpoint = _where(spark, "quote-dead-letters", sink, checkpoint)
-    valid, dead = quote_dead_letter_streams(topic_stream(spark, root, "quotes"))
-    q_dead = start(dead, f"{checkpoint}/dead_letters", "append", f"{sink}/dead_letters", "parquet", "once")
-    q_valid = start(valid, f"{checkpoint}/valid", "append", f"{sink}/valid", "parquet", "once")
-    run(q_dead)
-    run(q_valid)
-    return spark.read.parquet(f"{sink}/dead_letters")
+    run(start_two_outputs(topic_stream(spark, root, "quotes"), quote_dead_letter_streams, sink, checkpoint))
+    return spark.read.parquet(f"{sink}/dead_letters").drop("batch_id")
 
 
 _TOPIC_SQL = """

@@ -155,3 +155,11 @@ __all__ = [
     "read_table",
     "typed",
 ]
+
+
+def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """Run SQL over named frames (batch or streaming): each keyword argument is
+    registered as a temporary view of that name before the statement runs."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
