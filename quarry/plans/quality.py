@@ -1,0 +1,89 @@
+"""Further reports over the same inputs: top customers per country, rating activity
+per year, repeated order records and credit notes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from quarry.operators.aggregates import line_value
+from quarry.sources.tables import input_table
+
+
+def country_top_customers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` customers with the highest exact invoice value in each country (ties
+    by customer id), ranked 1 to k; lines without a customer are left out.
+
+    Lines are aggregated per (country, customer) first, so the ranking window sees
+    one row per customer of a country rather than its lines."""
+    lines = input_table(spark, root, "invoice_lines").where(F.col("customer_id").isNotNull())
+    spend = lines.groupBy("country", "customer_id").agg(
+        F.sum(line_value("quantity", "unit_price")).cast("decimal(18,2)").alias("revenue")
+    )
+    w = Window.partitionBy("country").orderBy(F.col("revenue").desc(), F.col("customer_id").asc())
+    ranked = spend.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("country", "rank", "customer_id", "revenue")
+
+
+COUNTRY_TOP_CUSTOMERS_SQL = """
+WITH s AS (
+  SELECT country, customer_id,
+         sum(quantity::DECIMAL(18,0) * round(unit_price::DECIMAL(38,10), 2))::DECIMAL(18,2) AS revenue
+  FROM invoice_lines WHERE customer_id IS NOT NULL GROUP BY 1, 2)
+SELECT country, rank, customer_id, revenue FROM (
+  SELECT *, (row_number() OVER (PARTITION BY country ORDER BY revenue DESC, customer_id))::INTEGER AS rank FROM s)
+WHERE rank <= 5
+"""
+
+
+def rating_activity_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings, distinct raters, distinct movies and mean rating per UTC year."""
+    ratings = input_table(spark, root, "movie_ratings")
+    year = F.year(F.timestamp_seconds("rated_at")).alias("year")
+    return ratings.groupBy(year).agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("movie_id").alias("movies"),
+        F.avg("rating").alias("avg_rating"),
+    )
+
+
+RATING_ACTIVITY_BY_YEAR_SQL = """
+SELECT year(to_timestamp(rated_at))::INTEGER AS year, count(*)::BIGINT AS ratings,
+       count(DISTINCT user_id)::BIGINT AS users, count(DISTINCT movie_id)::BIGINT AS movies, avg(rating) AS avg_rating
+FROM movie_ratings GROUP BY 1
+"""
+
+
+def repeated_order_records(spark: SparkSession, root: str) -> DataFrame:
+    """Order records stored more than once with identical values in every column,
+    with the number of copies (double loads of the feed)."""
+    orders = input_table(spark, root, "order_records")
+    counted = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.where(F.col("copies") > 1)
+
+
+REPEATED_ORDER_RECORDS_SQL = """
+SELECT order_id, order_date, order_customer_id, order_status, amount, count(*)::BIGINT AS copies
+FROM order_records GROUP BY ALL HAVING count(*) > 1
+"""
+
+
+def credit_note_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per country: credit notes (invoice numbers starting with 'C'), their lines,
+    credited quantity and exact credited value."""
+    lines = input_table(spark, root, "invoice_lines").where(F.col("invoice_no").startswith("C"))
+    return lines.groupBy("country").agg(
+        F.count_distinct("invoice_no").alias("credit_notes"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.sum(line_value("quantity", "unit_price")).cast("decimal(18,2)").alias("value"),
+    )
+
+
+CREDIT_NOTE_SUMMARY_SQL = """
+SELECT country, count(DISTINCT invoice_no)::BIGINT AS credit_notes, count(*)::BIGINT AS lines,
+       sum(quantity)::BIGINT AS quantity,
+       sum(quantity::DECIMAL(18,0) * round(unit_price::DECIMAL(38,10), 2))::DECIMAL(18,2) AS value
+FROM invoice_lines WHERE starts_with(invoice_no, 'C') GROUP BY country
+"""
