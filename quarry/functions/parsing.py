@@ -12,6 +12,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Characters of code 0 to 32: what Java's String.trim strips from both ends.
+CONTROL_AND_SPACE = "".join(chr(i) for i in range(33))
 # Whole decimal integer: optional sign, digits only.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Plain decimal number: optional sign, digits, optional fraction.
@@ -64,7 +66,7 @@ def strict_timestamp(text: Column | str, fmt: str, shape: str | None = None) ->
 def trim_control(text: Column | str) -> Column:
     """Strip leading and trailing characters of code 0 to 32 (tabs and line breaks
     included), as Java's ``String.trim`` does; Spark's ``trim`` strips spaces only."""
-    return F.regexp_replace(as_col(text), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.btrim(as_col(text), F.lit(CONTROL_AND_SPACE))
 
 
 def number_and_unit(text: Column | str) -> tuple[Column, Column]:

@@ -134,25 +134,20 @@ def pivot_counts(df: DataFrame, row: str, col: str, values: Sequence[object] | N
 
 
 def collect_by_key(df: DataFrame, key: str, value: str, list_name: str = "values", count_name: str = "count") -> DataFrame:
-    """Sorted list of the non-null values of each key, repeats kept, and its length.
+    """Sorted list of the non-null values of each key, repeats kept, and its length;
+    a key whose values are all null gets an empty list and 0.
 
     Repeated values are counted first (a partial aggregate), so each group's list is
     built from distinct values with their multiplicity and expanded at the end; the
     output row of a key is as large as its list, which the result requires."""
-    counted = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    keys = df.select(key).distinct()
+    counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    present = F.col(value).isNotNull()
     lists = counted.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n").alias("n")))).alias("_vn"),
-        F.sum("_n").alias(count_name),
+        F.sort_array(F.collect_list(F.when(present, F.struct(F.col(value).alias("v"), F.col("_n").alias("n"))))).alias("_vn"),
+        F.coalesce(F.sum(F.when(present, F.col("_n"))), F.lit(0)).cast("bigint").alias(count_name),
     )
     expanded = F.flatten(F.transform(F.col("_vn"), lambda x: F.array_repeat(x["v"], x["n"].cast("int"))))
-    full = keys.join(lists, key, "left")
-    empty = F.array().cast(f"array<{dict(df.dtypes)[value]}>")
-    return full.select(
-        key,
-        F.coalesce(expanded, empty).alias(list_name),
-        F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name),
-    )
+    return lists.select(key, expanded.alias(list_name), count_name)
 
 
 def salted_count(df: DataFrame, key: str, salts: int = 17, name: str = "count") -> DataFrame:

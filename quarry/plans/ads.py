@@ -23,18 +23,19 @@ def campaign_click_through(spark: SparkSession, root: str, within: str = ATTRIBU
     """Per campaign: distinct impressions, distinct impressions clicked within
     ``within``, and their ratio.
 
-    The clicked impressions come from a semi-join on the id (shuffled by id, so a
-    large campaign is spread over all tasks); both counts then come from one
-    aggregate per campaign."""
+    Impressions are left-joined to their clicks on the id (shuffled by id, so a
+    large campaign is spread over all tasks); the join's partitioning by id already
+    serves the per-impression aggregate, and only one row per impression and task
+    reaches the final per-campaign aggregate."""
     imps = input_table(spark, root, "ad_impressions").select("impression_id", "impression_time", "campaign_name")
     clicks = input_table(spark, root, "ad_clicks").select("click_id", "click_time")
-    clicked = imps.join(clicks, click_within(imps, clicks, within), "left_semi")
-    tagged = imps.select("campaign_name", "impression_id", F.lit(False).alias("_clicked")).unionByName(
-        clicked.select("campaign_name", "impression_id", F.lit(True).alias("_clicked"))
+    joined = imps.join(clicks, click_within(imps, clicks, within), "left")
+    per_impression = joined.groupBy("campaign_name", "impression_id").agg(
+        F.max(F.col("click_id").isNotNull()).alias("_clicked")
     )
-    out = tagged.groupBy("campaign_name").agg(
-        F.count_distinct(F.when(~F.col("_clicked"), F.col("impression_id"))).alias("impressions"),
-        F.count_distinct(F.when(F.col("_clicked"), F.col("impression_id"))).alias("clicked"),
+    out = per_impression.groupBy("campaign_name").agg(
+        F.count(F.lit(1)).alias("impressions"),
+        F.count_if(F.col("_clicked")).alias("clicked"),
     )
     return out.withColumn("ctr", F.col("clicked") / F.col("impressions"))
 

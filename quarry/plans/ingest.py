@@ -24,6 +24,7 @@ from quarry.functions.udf import register_sql_function
 from quarry.operators.aggregates import average_by_key, totals_above, value_counts
 from quarry.operators.validation import validate_records
 from quarry.sources.files import parse_delimited, parse_json_lines, parse_pattern
+from quarry.session import scratch_path
 from quarry.sources.tables import landed_files
 
 # ---------------------------------------------------------------- profiles
@@ -98,6 +99,24 @@ def parse_order_text(spark: SparkSession, root: str) -> DataFrame:
     return parse_pattern(lines, ORDER_LINE_PATTERN, fields, keep=["path", "line_no"])
 
 
+def land_order_text(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Parse the order text lines and write matched lines to ``<target>/orders`` and
+    unmatched ones (path and line number) to ``<target>/unmatched``; returns both,
+    read back."""
+    target = target or scratch_path(spark, "order-text")
+    parsed = parse_order_text(spark, root)
+    write_split(parsed.where(F.col("matched")), parsed.where(~F.col("matched")).select("path", "line_no", "matched"), target, ("orders", "unmatched"))
+    back = spark.read.parquet(f"{target}/orders")
+    bad = spark.read.parquet(f"{target}/unmatched")
+    return back.unionByName(bad, allowMissingColumns=True).select(*parsed.columns)
+
+
+def write_split(first: DataFrame, second: DataFrame, target: str, names: tuple[str, str]) -> None:
+    """Write two outputs of one job side by side below ``target``."""
+    first.write.mode("overwrite").parquet(f"{target}/{names[0]}")
+    second.write.mode("overwrite").parquet(f"{target}/{names[1]}")
+
+
 _ORDER_TEXT_SQL = r"""
 WITH m AS (
   SELECT path, line_no, regexp_full_match(value, '(\S+) (\S+)\t(\S+),(\S+)') AS matched,
@@ -218,10 +237,14 @@ def quote_lines(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return validate_records(lines, checks, typed, keep=["path", "line_no"])
 
 
-def validate_quotes(spark: SparkSession, root: str) -> DataFrame:
-    """Every quote line typed, or with the reason of its first failing field."""
+def validate_quotes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every quote line typed, or with the reason of its first failing field. Valid
+    and rejected lines are delivered as two outputs, ``<target>/valid`` and
+    ``<target>/rejected``; the result is both, read back."""
+    target = target or scratch_path(spark, "quotes")
     valid, rejected = quote_lines(spark, root)
-    return valid.unionByName(rejected)
+    write_split(valid, rejected, target, ("valid", "rejected"))
+    return spark.read.parquet(f"{target}/valid").unionByName(spark.read.parquet(f"{target}/rejected"))
 
 
 _QUOTES_SQL = r"""
@@ -274,6 +297,7 @@ EXTRACT_FIELDS = [
     "first_registration", "units", "revenue", "extracted_at",
 ]
 EXTRACT_DATES = ("booking_date", "first_registration")
+EXTRACT_DATE_SHAPE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
 EXTRACT_INTEGERS = ("mileage",)
 
 
@@ -293,7 +317,7 @@ def normalize_extract(lines: DataFrame, fields=EXTRACT_FIELDS, sep: str = ";", p
         raw = F.get(F.col("_f"), i)
         text = trim_control(raw)
         if name in EXTRACT_DATES:
-            cols.append(strict_date(text, "dd.MM.yyyy").alias(name))
+            cols.append(strict_date(text, "dd.MM.yyyy", EXTRACT_DATE_SHAPE).alias(name))
         elif name in EXTRACT_INTEGERS:
             cols.append(whole_integer(text, "int").alias(name))
         elif name == "units":
@@ -314,7 +338,49 @@ def extract_lines(spark: SparkSession, root: str) -> DataFrame:
     return landed_files(spark, root, "extract/").where(F.col("line_no") > 1)
 
 
-def normalize_sales_extract(spark: SparkSession, root: str) -> DataFrame:
-    """The vehicle sales extract as a typed 44-column table (plus path and line)."""
-    typed, _ = normalize_extract(extract_lines(spark, root))
-    return typed
+def normalize_sales_extract(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The vehicle sales extract as a typed 44-column table (plus path and line),
+    written to ``<target>/sales`` with short lines kept apart in
+    ``<target>/rejected``; returns the typed table read back."""
+    target = target or scratch_path(spark, "sales-extract")
+    typed, rejected = normalize_extract(extract_lines(spark, root))
+    write_split(typed, rejected, target, ("sales", "rejected"))
+    return spark.read.parquet(f"{target}/sales")
+
+
+def _extract_sql() -> str:
+    trim = "regexp_replace(f[{i}], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    cols = []
+    for i, name in enumerate(EXTRACT_FIELDS, start=1):
+        t = trim.format(i=i)
+        if name in EXTRACT_DATES:
+            cols.append(
+                f"CASE WHEN regexp_full_match({t}, '[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{4}}') "
+                f"THEN try_strptime({t}, '%d.%m.%Y')::DATE END AS {name}"
+            )
+        elif name in EXTRACT_INTEGERS:
+            cols.append(f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END AS {name}")
+        elif name == "units":
+            head = f"regexp_extract(split_part(f[{i}], ' ', 1), '^([^,.]*)', 1)"
+            cols.append(f"CASE WHEN regexp_full_match({head}, '[+-]?[0-9]+') THEN TRY_CAST({head} AS INTEGER) END AS units")
+            cols.append(f"coalesce(string_split(f[{i}], ' ')[2], '') AS units_unit")
+        elif name == "revenue":
+            num = f"replace(replace(split_part(f[{i}], ' ', 1), '.', ''), ',', '.')"
+            cols.append(
+                f"CASE WHEN regexp_full_match({num}, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({num} AS DECIMAL(9,2)) END AS revenue"
+            )
+            cols.append(f"coalesce(string_split(f[{i}], ' ')[2], '') AS revenue_currency")
+        else:
+            cols.append(f"{t} AS {name}")
+    body = ",\n       ".join(cols)
+    return (
+        "SELECT path, line_no,\n       " + body + "\n"
+        "FROM (SELECT path, line_no, string_split(value, ';') AS f FROM landed_lines\n"
+        "      WHERE starts_with(path, 'extract/') AND line_no > 1)\n"
+        f"WHERE len(f) >= {len(EXTRACT_FIELDS)}\n"
+    )
+
+
+NORMALIZE_SALES_EXTRACT_SQL = _extract_sql()
+
+LAND_ORDER_TEXT_SQL = PARSE_ORDER_TEXT_SQL
