@@ -121,6 +121,37 @@ def top_k(df: DataFrame, by: str, k: int = 10, ties: Sequence[str] = (), rank: s
     return top.select(F.row_number().over(w).cast("int").alias(rank), *df.columns)
 
 
+def top_k_per_group(
+    df: DataFrame,
+    group: Sequence[str],
+    by: str,
+    k: int,
+    ties: Sequence[str] = (),
+    rank: str = "rank",
+    buckets: int = 64,
+    bucket_key: Sequence[str] | None = None,
+) -> DataFrame:
+    """The ``k`` rows with the largest ``by`` in each group, ties by ``ties``
+    ascending, ranked 1 to k.
+
+    Exact in two phases: rows are first ranked within ``(group, bucket)``, where the
+    bucket is a hash of ``bucket_key`` (default: ``ties``), and only each bucket's top
+    k survive; the final ranking per group then sorts at most ``k * buckets`` rows. A
+    group holding a large share of the rows is thus ranked by many tasks, not one."""
+    from pyspark.sql import Window
+
+    group = list(group)
+    order = [F.col(by).desc()] + [F.col(c).asc() for c in ties]
+    keys = list(bucket_key) if bucket_key is not None else list(ties)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(buckets)) if keys else F.lit(0)
+    staged = df.withColumn("_bucket", bucket)
+    first = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    candidates = staged.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_bucket")
+    final = Window.partitionBy(*group).orderBy(*order)
+    ranked = candidates.withColumn(rank, F.row_number().over(final).cast("int"))
+    return ranked.where(F.col(rank) <= k)
+
+
 def take_rows(df: DataFrame, n: int) -> DataFrame:
     """Any ``n`` rows (fewer if the frame is smaller)."""
     return df.limit(n)

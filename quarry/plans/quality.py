@@ -3,10 +3,11 @@ per year, repeated order records and credit notes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import line_value
+from quarry.operators.relational import top_k_per_group
 from quarry.sources.tables import input_table
 
 
@@ -14,14 +15,14 @@ def country_top_customers(spark: SparkSession, root: str, k: int = 5) -> DataFra
     """The ``k`` customers with the highest exact invoice value in each country (ties
     by customer id), ranked 1 to k; lines without a customer are left out.
 
-    Lines are aggregated per (country, customer) first, so the ranking window sees
-    one row per customer of a country rather than its lines."""
+    Lines are aggregated per (country, customer) first, and the ranking runs in two
+    exact phases over hash buckets of the customers, so a country with a large share
+    of all customers is ranked by many tasks."""
     lines = input_table(spark, root, "invoice_lines").where(F.col("customer_id").isNotNull())
     spend = lines.groupBy("country", "customer_id").agg(
         F.sum(line_value("quantity", "unit_price")).cast("decimal(18,2)").alias("revenue")
     )
-    w = Window.partitionBy("country").orderBy(F.col("revenue").desc(), F.col("customer_id").asc())
-    ranked = spend.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    ranked = top_k_per_group(spend, ["country"], "revenue", k, ties=["customer_id"])
     return ranked.select("country", "rank", "customer_id", "revenue")
 
 

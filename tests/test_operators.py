@@ -199,3 +199,20 @@ def test_file_sinks(spark, tmp_path):
     c = sinks.write_capped(df, str(tmp_path / "c"), 3)
     sizes = [r.file_rows for r in sinks.rows_per_file(spark, c).collect()]
     assert sum(sizes) == 10 and max(sizes) <= 3
+
+
+def test_top_k_per_group_matches_single_phase(spark):
+    # made-up spend rows: one hot group, ties on value
+    rows = [("hot", i, float(i % 7)) for i in range(500)] + [("cold", i, 1.0) for i in range(3)]
+    df = spark.createDataFrame(rows, "g string, id long, v double")
+    got = sorted(tuple(r) for r in relational.top_k_per_group(df, ["g"], "v", 4, ties=["id"], buckets=8).select("g", "rank", "id").collect())
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("id"))
+    want = sorted(tuple(r) for r in df.withColumn("rank", F.row_number().over(w)).where("rank <= 4").select("g", "rank", "id").collect())
+    assert got == want
+
+
+def test_broadcast_bound_is_by_size(spark):
+    small = spark.range(10)
+    assert joins.is_bounded(small) and not joins.is_bounded(spark.range(1000), max_bytes=100)
