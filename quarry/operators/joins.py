@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest estimated size of a side copied to every task. The estimate is rows times
@@ -75,24 +75,21 @@ def lookup(
     key_type: str = "string",
     value_type: str = "int",
 ) -> DataFrame:
-    """Add ``out`` from a small in-memory map on ``key``. Non-strict keeps only rows
-    whose key is in the map (an inner join); strict fails the job when a key is
-    missing. The map is a literal of known size, so it is always broadcast."""
-    spark = df.sparkSession
-    small = _map_frame(spark, mapping, key_type, value_type)
+    """Add ``out`` from a small in-memory map on ``key`` (exact match). Non-strict
+    keeps only rows whose key is in the map; strict fails the job when a key is
+    missing. The map is a literal of known size inlined into the plan, so the lookup
+    is a generated-code expression: no join, no broadcast, no shuffle."""
+    pairs = []
+    for k, v in mapping.items():
+        pairs += [F.lit(k).cast(key_type), F.lit(v).cast(value_type)]
+    table = F.create_map(*pairs)
+    k = F.col(key)
+    found = F.coalesce(F.map_contains_key(table, k), F.lit(False))
+    value = F.element_at(table, k)
     if not strict:
-        return df.join(F.broadcast(small), df[key] == small["_key"], "inner").select(
-            *[df[c] for c in df.columns], F.col("_value").alias(out)
-        )
-    joined = df.join(F.broadcast(small), df[key] == small["_key"], "left")
-    missing = F.raise_error(F.concat(F.lit("key not in lookup map: "), F.coalesce(df[key].cast("string"), F.lit("null"))))
-    value = F.when(F.col("_key").isNull(), missing.cast(value_type)).otherwise(F.col("_value"))
-    return joined.select(*[df[c] for c in df.columns], value.alias(out))
-
-
-def _map_frame(spark: SparkSession, mapping: Mapping[object, object], key_type: str, value_type: str) -> DataFrame:
-    rows = list(mapping.items())
-    return spark.createDataFrame(rows, f"_key {key_type}, _value {value_type}")
+        return df.where(found).withColumn(out, value)
+    missing = F.raise_error(F.concat(F.lit("key not in lookup map: "), F.coalesce(k.cast("string"), F.lit("null"))))
+    return df.withColumn(out, F.when(found, value).otherwise(missing.cast(value_type)))
 
 
 def exclude_terms(df: DataFrame, term: str, stopwords: DataFrame, stop_col: str = "value") -> DataFrame:
