@@ -142,3 +142,42 @@ def test_topic_stream_counts_redelivered_records_once(spark, tmp_path):
     assert [(r.partition, r.offset, r.value) for r in out.collect()] == [(0, 7, "1,2024-01-01 00:00:00.0,5,COMPLETE")]
     again = streams.stream_topic_ingest(spark, root, str(tmp_path / "sink"), str(tmp_path / "ck"))
     assert again.count() == 1
+
+
+def _order_json(folder, name, rows):
+    import json
+
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+        for r in rows:
+            fh.write(json.dumps(r) + "\n")
+
+
+def test_filter_order_files_restart_writes_no_row_twice(spark, tmp_path):
+    # made-up order files arriving in two rounds, with a padded status and a repeat
+    src, sink, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    row = {"order_id": 1, "order_date": "2024-01-01T10:00:00.123456Z", "order_customer_id": 5, "order_status": "COMPLETE", "amount": 3}
+    _order_json(src, "a.json", [row, dict(row, order_id=2, order_status=" COMPLETE ")])
+    _order_json(src, "b.json", [row])
+    first = streams.stream_filter_order_files(spark, src, sink, ck, max_files=1)
+    assert first.count() == 2
+    assert first.collect()[0].order_date == dt.datetime(2024, 1, 1, 10, 0, 0, 123456)
+    _order_json(src, "c.json", [dict(row, order_id=3)])
+    again = streams.stream_filter_order_files(spark, src, sink, ck, max_files=1)
+    assert sorted(r.order_id for r in again.collect()) == [1, 1, 3]
+    count = streams.stream_running_order_count(spark, src, str(tmp_path / "cnt"), str(tmp_path / "cnt_ck"))
+    assert count.collect()[0].complete_orders == 3
+
+
+def test_topic_jobs_rerun_on_checkpoint_add_nothing(spark, tmp_path, data_dir):
+    sink, ck = str(tmp_path / "dl"), str(tmp_path / "dl_ck")
+    n = streams.quote_dead_letters(spark, data_dir, sink, ck).count()
+    assert streams.quote_dead_letters(spark, data_dir, sink, ck).count() == n
+    table = "quarry_stream_test.dead_letters"
+    stored = streams.dead_letters_to_table(spark, data_dir, table, str(tmp_path / "t_ck"), letters=f"{sink}/dead_letters").count()
+    assert stored == n
+    again = streams.dead_letters_to_table(spark, data_dir, table, str(tmp_path / "t_ck"), letters=f"{sink}/dead_letters").count()
+    assert again == n
+    counts = {r.status: r.message_count for r in streams.stream_order_status_counts(spark, data_dir, str(tmp_path / "s"), str(tmp_path / "s_ck")).collect()}
+    rerun = {r.status: r.message_count for r in streams.stream_order_status_counts(spark, data_dir, str(tmp_path / "s"), str(tmp_path / "s_ck")).collect()}
+    assert counts == rerun
