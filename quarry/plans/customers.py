@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.parsing import json_string, store_payloads
+from quarry.functions.parsing import store_payloads
 from quarry.operators.relational import to_cells
 from quarry.session import unique_name
 from quarry.sources.sinks import load_table

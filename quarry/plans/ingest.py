@@ -23,7 +23,7 @@ from quarry.functions.parsing import (
 from quarry.functions.udf import register_sql_function
 from quarry.operators.aggregates import average_by_key, totals_above, value_counts
 from quarry.operators.validation import validate_records
-from quarry.sources.files import parse_delimited, parse_json_lines, parse_pattern
+from quarry.sources.files import parse_json_lines, parse_pattern
 from quarry.session import scratch_path
 from quarry.sources.tables import landed_files
 

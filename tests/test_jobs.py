@@ -9,31 +9,39 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions.parsing import json_string
 from quarry.plans import customers, ingest, messages, order_files, orders, ratings, retail, server_logs
-from tests.conftest import duck, duck_rows, norm_rows, spark_rows
+from tests.conftest import duck, sf_dir, spark_rows
 
 
-def test_clean_orders_matches_brute_force(spark, data_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clean_orders_matches_brute_force(spark, folder):
+    data_dir = sf_dir(folder)
     df = orders.clean_orders(spark, data_dir)
     rows = df.collect()
     ids = [r.row_id for r in rows]
     assert len(set(ids)) == len(ids)
     days = [r.order_day_epoch for r in rows if r.order_day_epoch is not None]
     assert days == sorted(days)
-    want = duck_rows(
-        duck(data_dir),
+    # any row holding the group's lowest order id may survive
+    allowed = collections.defaultdict(set)
+    for day, cust, status, amount in duck(data_dir).sql(
         """
-        SELECT day, order_customer_id, arg_min(order_status, order_id), arg_min(amount, order_id)
-        FROM (SELECT floor(epoch_us(date_trunc('day', order_date AT TIME ZONE 'UTC')) / 1000000)::BIGINT AS day, *
-              FROM order_records)
-        GROUP BY day, order_customer_id
-        """,
-    )
-    got = norm_rows([(r.order_day_epoch, r.order_customer_id, r.order_status, r.amount) for r in rows])
-    assert got == want
+        WITH o AS (SELECT floor(epoch_us(date_trunc('day', order_date AT TIME ZONE 'UTC')) / 1000000)::BIGINT AS day, *
+                   FROM order_records)
+        SELECT day, order_customer_id, order_status, amount FROM o
+        QUALIFY order_id = min(order_id) OVER (PARTITION BY day, order_customer_id)
+        """
+    ).fetchall():
+        allowed[(day, cust)].add((status, amount))
+    assert len(rows) == len(allowed)
+    for r in rows:
+        assert (r.order_status, r.amount) in allowed[(r.order_day_epoch, r.order_customer_id)]
 
 
-def test_approx_distinct_customers_within_five_percent(spark, data_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_customers_within_five_percent(spark, folder):
+    data_dir = sf_dir(folder)
     got = {r.country: r.customers for r in retail.approx_distinct_customers_by_country(spark, data_dir).collect()}
     exact = dict(duck(data_dir).sql("SELECT country, count(DISTINCT customer_id) FROM invoice_lines GROUP BY 1").fetchall())
     assert set(got) == set(exact)
@@ -41,7 +49,9 @@ def test_approx_distinct_customers_within_five_percent(spark, data_dir):
         assert abs(got[country] - n) <= 0.05 * n
 
 
-def test_approx_median_rank_within_tolerance(spark, data_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_median_rank_within_tolerance(spark, folder):
+    data_dir = sf_dir(folder)
     got = {r.movie_id: (r.rating_count, r.median_rating) for r in ratings.approx_median_rating(spark, data_dir).collect()}
     lists = collections.defaultdict(list)
     for movie, rating in duck(data_dir).sql("SELECT movie_id, rating FROM movie_ratings").fetchall():
@@ -58,7 +68,9 @@ def test_approx_median_rank_within_tolerance(spark, data_dir):
         assert close, (movie, median)
 
 
-def test_take_order_rows_is_a_sub_multiset(spark, data_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_take_order_rows_is_a_sub_multiset(spark, folder):
+    data_dir = sf_dir(folder)
     got = spark_rows(orders.take_order_rows(spark, data_dir))
     assert len(got) == 20
     table = collections.Counter(spark_rows(spark.read.parquet(f"{data_dir}/order_records.parquet")))
@@ -122,7 +134,7 @@ def test_load_customers_binary_declared_schema(spark, data_dir):
 def test_payload_bytes_keep_quotes(spark):
     # made-up names for the test, including a quote and a backslash
     df = spark.createDataFrame([("abd",), ('a"b',), ("c\\d",), (None,)], "first_name string")
-    out = df.select(F.encode(customers.json_string(F.col("first_name")), "UTF-8").alias("p")).collect()
+    out = df.select(F.encode(json_string(F.col("first_name")), "UTF-8").alias("p")).collect()
     assert [None if r.p is None else bytes(r.p) for r in out] == [b'"abd"', b'"a\\"b"', b'"c\\\\d"', None]
 
 
