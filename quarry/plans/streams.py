@@ -418,11 +418,26 @@ def stream_running_order_count(spark: SparkSession, folder: str, sink: str | Non
 # ---------------------------------------------------------------- order amounts per window
 
 
-def _order_amounts(spark: SparkSession, root: str, size: str, slide: str | None, delay: str | None, name: str, sink, checkpoint) -> DataFrame:
+def _order_amounts(
+    spark: SparkSession,
+    root: str,
+    size: str,
+    slide: str | None,
+    delay: str | None,
+    name: str,
+    sink,
+    checkpoint,
+    arrivals: str | None = None,
+) -> DataFrame:
     sink, checkpoint = _where(spark, name, sink, checkpoint)
-    orders = stream_table(spark, root, "order_records").where(F.col("order_date").isNotNull())
+    if arrivals is None:
+        orders = stream_table(spark, root, "order_records")
+    else:
+        # order files in arrival order, one per micro-batch, so event time can fall
+        # behind the watermark between batches
+        orders = stream_parquet(spark, arrivals, max_files=1)
     amounts = windowed(
-        orders,
+        orders.where(F.col("order_date").isNotNull()),
         "order_date",
         size,
         slide,
@@ -444,13 +459,19 @@ STREAM_TUMBLING_ORDER_AMOUNT_SQL = _sliding_sql(
 )
 
 
-def stream_watermarked_order_amount(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
+def stream_watermarked_order_amount(
+    spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None, arrivals: str | None = None
+) -> DataFrame:
     """Order count and amount per 15-minute window; orders more than 30 minutes
-    behind the newest event time are dropped and old windows evicted."""
-    return _order_amounts(spark, root, "15 minutes", None, "30 minutes", "watermarked-order-amount", sink, checkpoint)
+    behind the newest event time are dropped and old windows evicted. ``arrivals``
+    is a folder of order files read one per trigger in arrival order (default: the
+    ``order_records`` table as one batch)."""
+    return _order_amounts(spark, root, "15 minutes", None, "30 minutes", "watermarked-order-amount", sink, checkpoint, arrivals)
 
 
-def stream_sliding_order_amount(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
+def stream_sliding_order_amount(
+    spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None, arrivals: str | None = None
+) -> DataFrame:
     """Order count and amount per 15-minute window sliding every 5 minutes, with a
-    30-minute watermark."""
-    return _order_amounts(spark, root, "15 minutes", "5 minutes", "30 minutes", "sliding-order-amount", sink, checkpoint)
+    30-minute watermark; ``arrivals`` as for the watermarked amounts."""
+    return _order_amounts(spark, root, "15 minutes", "5 minutes", "30 minutes", "sliding-order-amount", sink, checkpoint, arrivals)

@@ -181,3 +181,25 @@ def test_topic_jobs_rerun_on_checkpoint_add_nothing(spark, tmp_path, data_dir):
     counts = {r.status: r.message_count for r in streams.stream_order_status_counts(spark, data_dir, str(tmp_path / "s"), str(tmp_path / "s_ck")).collect()}
     rerun = {r.status: r.message_count for r in streams.stream_order_status_counts(spark, data_dir, str(tmp_path / "s"), str(tmp_path / "s_ck")).collect()}
     assert counts == rerun
+
+
+def test_order_amounts_over_arrival_files(spark, tmp_path):
+    # made-up orders arriving in four files. The watermark moved by one batch is
+    # applied from the batch after next, so the 10:05 row still counts and the 10:06
+    # row, one batch later, is dropped.
+    folder = str(tmp_path / "arrivals")
+    batches = [
+        [(1, "2024-01-01 10:00:00", 5), (2, "2024-01-01 10:20:00", 7)],
+        [(3, "2024-01-01 11:00:00", 1)],
+        [(4, "2024-01-01 10:05:00", 100)],
+        [(5, "2024-01-01 10:06:00", 1000), (6, "2024-01-01 11:10:00", None)],
+    ]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "order_id long, t string, amount int").select(
+            "order_id", F.to_timestamp("t").alias("order_date"), F.lit(1).cast("bigint").alias("order_customer_id"),
+            F.lit("COMPLETE").alias("order_status"), "amount",
+        )
+        df.coalesce(1).write.parquet(f"{folder}/arrival={i}")
+    late = streams.stream_watermarked_order_amount(spark, "", str(tmp_path / "w"), str(tmp_path / "w_ck"), arrivals=folder)
+    got = {r.window_start.strftime("%H:%M"): (r.order_count, r.total_amount) for r in late.collect()}
+    assert got == {"10:00": (2, 105), "10:15": (1, 7), "11:00": (2, 1)}
