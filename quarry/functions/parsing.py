@@ -46,13 +46,15 @@ def decimal_number(text: Column | str, type_: str = "double") -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(type_))
 
 
-def strict_date(text: Column | str, fmt: str, shape: str | None = None) -> Column:
-    """Strict calendar date (``Feb 30`` is null).
+def strict_date(text: Column | str, fmt: str | list[str], shape: str | None = None) -> Column:
+    """Strict calendar date (``Feb 30`` is null). ``fmt`` is one pattern or a list
+    tried in order.
 
     ``shape`` is an optional regex the whole text must also match, for rules the
     pattern letters cannot state (Spark parses month names case-insensitively)."""
     t = as_col(text)
-    parsed = F.try_to_date(t, fmt)
+    formats = [fmt] if isinstance(fmt, str) else list(fmt)
+    parsed = F.coalesce(*[F.try_to_date(t, f) for f in formats]) if len(formats) > 1 else F.try_to_date(t, formats[0])
     return parsed if shape is None else F.when(t.rlike(shape), parsed)
 
 

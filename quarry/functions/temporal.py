@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.parsing import as_col, strict_timestamp
+from quarry.functions.parsing import as_col, strict_date, strict_timestamp
 
 # 'yyyy-M-d H:m:s' with one- or two-digit month, day, hour, minute and second.
 LOOSE_DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
@@ -29,8 +29,12 @@ def day_epoch(ts: Column | str) -> Column:
 
 
 def add_month(df: DataFrame, ts: str, number: str = "month_num", name: str = "month_name") -> DataFrame:
-    """Add the month number (1-12) and English month name of a timestamp."""
+    """Add the month number (1-12) and English month name of a timestamp, or of
+    timestamp text ``yyyy-M-d H:m:s`` / ``yyyy-M-d`` (padded or not; invalid text
+    gives nulls)."""
     t = F.col(ts)
+    if dict(df.dtypes)[ts] == "string":
+        t = F.coalesce(loose_datetime(t), F.to_timestamp(strict_date(t, "yyyy-M-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$")))
     return df.withColumns({number: F.month(t), name: F.date_format(t, "MMMM")})
 
 

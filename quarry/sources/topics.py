@@ -77,10 +77,15 @@ def publish_keyed(df: DataFrame, key: str, value: Column, topic: str) -> DataFra
     return df.select(int_key(F.col(key)).alias("key"), value.alias("value"), F.lit(topic).alias("topic"))
 
 
-def archive_topic(records: DataFrame, table: str, format: str = "parquet") -> DataFrame:
-    """Overwrite an archive table partitioned by the topic partition."""
+def archive_topic(records: DataFrame, table: str, format: str = "parquet", keep_copy: str | None = None) -> DataFrame:
+    """Overwrite an archive table partitioned by the topic partition. With
+    ``keep_copy`` the partition number is also kept as a data column of that name
+    (a partition column moves to the end of the table and is read from folder names).
+    Parquet by default: CSV turns empty text into null and trims spaces."""
     from quarry.sources.sinks import ensure_database
 
+    if keep_copy:
+        records = records.withColumn(keep_copy, F.col("partition"))
     spark = records.sparkSession
     if "." in table:
         ensure_database(spark, table.split(".", 1)[0])

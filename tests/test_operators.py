@@ -216,3 +216,24 @@ def test_top_k_per_group_matches_single_phase(spark):
 def test_broadcast_bound_is_by_size(spark):
     small = spark.range(10)
     assert joins.is_bounded(small) and not joins.is_bounded(spark.range(1000), max_bytes=100)
+
+
+def test_month_from_unpadded_text_and_date_formats(spark):
+    # made-up log times, padded and unpadded, one impossible
+    df = spark.createDataFrame([("2015-5-21 10:00:00",), ("2016-03-07",), ("2016-13-07 08:01:02",)], "t string")
+    got = [(r.month_num, r.month_name) for r in add_month(df, "t").collect()]
+    assert got == [(5, "May"), (3, "March"), (None, None)]
+    from quarry.functions.parsing import strict_date
+
+    dates = spark.createDataFrame([("Jan 5 2023",), ("2023-01-06",), ("Feb 30 2023",)], "t string")
+    parsed = [str(r[0]) for r in dates.select(strict_date("t", ["MMM d yyyy", "yyyy-MM-dd"])).collect()]
+    assert parsed == ["2023-01-05", "2023-01-06", "None"]
+
+
+def test_archive_keeps_partition_copy(spark):
+    from quarry.sources.topics import archive_topic
+
+    # made-up topic records
+    df = spark.createDataFrame([(b"k", "v", "orders", 1, 5)], "key binary, value string, topic string, partition int, offset long")
+    back = archive_topic(df, "quarry_archive_test.records", keep_copy="source_partition")
+    assert back.columns[-1] == "partition" and back.collect()[0].source_partition == 1
