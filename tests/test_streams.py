@@ -24,7 +24,7 @@ def _write_text(folder, name, lines):
 
 
 def test_word_count_survives_restart(spark, tmp_path):
-    # made-up phrase files arriving in two rounds
+    # made-up phrase files arriving in two waves
     src = str(tmp_path / "in")
     sink, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     _write_text(src, "a.txt", ["Spark spark", "", "  big  data "])
@@ -154,7 +154,7 @@ def _order_json(folder, name, rows):
 
 
 def test_filter_order_files_restart_writes_no_row_twice(spark, tmp_path):
-    # made-up order files arriving in two rounds, with a padded status and a repeat
+    # made-up order files arriving in two waves, with a padded status and a repeat
     src, sink, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     row = {"order_id": 1, "order_date": "2024-01-01T10:00:00.123456Z", "order_customer_id": 5, "order_status": "COMPLETE", "amount": 3}
     _order_json(src, "a.json", [row, dict(row, order_id=2, order_status=" COMPLETE ")])
