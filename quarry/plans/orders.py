@@ -35,7 +35,10 @@ def clean_orders(spark: SparkSession, root: str) -> DataFrame:
         order_by=["order_id"],
     )
     out = add_row_id(one.drop("order_id"), "row_id")
-    return out.orderBy("order_day_epoch").select("order_day_epoch", "order_customer_id", "order_status", "amount", "row_id")
+    # the customer as a second sort key lets the range partitioner split a day that
+    # holds a large share of all orders over several tasks
+    ordered = out.orderBy("order_day_epoch", "order_customer_id")
+    return ordered.select("order_day_epoch", "order_customer_id", "order_status", "amount", "row_id")
 
 
 def complete_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.functions.parsing import decimal_number, field, split_fields, whole_integer
+from quarry.functions.parsing import field, split_fields, whole_integer
 
 # ---------------------------------------------------------------- path readers
 
@@ -142,7 +142,6 @@ def _field_names(schema: StructType | str) -> list[str]:
 
 
 __all__ = [
-    "decimal_number",
     "parse_delimited",
     "parse_json_lines",
     "parse_pattern",
@@ -153,6 +152,7 @@ __all__ = [
     "read_lines",
     "read_pattern",
     "read_table",
+    "run_sql",
     "typed",
 ]
 
