@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,9 +87,20 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids present below ``folder``, from the file listing (no job)."""
+    files = read_batches(spark, folder).inputFiles()
+    found = {re.search(rf"/{BATCH}=([0-9]+)/", f) for f in files}
+    return sorted(int(m.group(1)) for m in found if m)
+
+
 def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
     """Current result of an update-mode stream: for each key, the row of the newest
-    batch that emitted it (nulls in keys compare equal)."""
+    batch that emitted it (nulls in keys compare equal). With a single batch its rows
+    are the result as they are."""
+    ids = batch_ids(spark, folder)
+    if len(ids) == 1:
+        return spark.read.parquet(f"{folder}/{BATCH}={ids[0]}")
     rows = read_batches(spark, folder)
     cols = [c for c in rows.columns if c != BATCH and c not in keys]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_row"))
@@ -96,10 +108,10 @@ def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFr
 
 
 def latest_result(spark: SparkSession, folder: str) -> DataFrame:
-    """Current result of a complete-mode stream: the rows of the newest batch."""
-    rows = read_batches(spark, folder)
-    newest = rows.agg(F.max(BATCH).alias("_m"))
-    return rows.join(F.broadcast(newest), rows[BATCH] == newest["_m"]).drop(BATCH, "_m")
+    """Current result of a complete-mode stream: the newest batch's rows, read
+    alone."""
+    ids = batch_ids(spark, folder)
+    return spark.read.parquet(f"{folder}/{BATCH}={ids[-1]}")
 
 
 def append_to_table(df: DataFrame, table: str, checkpoint: str, trigger: str | None = "once") -> StreamingQuery:
