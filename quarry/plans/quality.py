@@ -88,3 +88,54 @@ SELECT country, count(DISTINCT invoice_no)::BIGINT AS credit_notes, count(*)::BI
        sum(quantity::DECIMAL(18,0) * round(unit_price::DECIMAL(38,10), 2))::DECIMAL(18,2) AS value
 FROM invoice_lines WHERE starts_with(invoice_no, 'C') GROUP BY country
 """
+
+
+# Release year at the end of a title: "Name (1999)".
+TITLE_YEAR_PATTERN = r"\(([0-9]{4})\)\s*$"
+
+
+def ratings_by_release_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per release year (from a title ending in ``(yyyy)``; null when a title has
+    none or the movie is unknown): movies rated, ratings and mean rating.
+
+    Ratings are aggregated per movie first; the per-movie rows are then joined to the
+    titles (one row per movie) and rolled up per year."""
+    ratings = input_table(spark, root, "movie_ratings")
+    movies = input_table(spark, root, "movies").select(
+        "movie_id", F.regexp_extract("title", TITLE_YEAR_PATTERN, 1).alias("_y")
+    )
+    per_movie = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    joined = per_movie.join(movies, "movie_id", "left")
+    year = F.when(F.col("_y") != "", F.col("_y").cast("int")).alias("release_year")
+    return joined.groupBy(year).agg(
+        F.count(F.lit(1)).alias("movies"),
+        F.sum("n").cast("bigint").alias("ratings"),
+        (F.sum("s") / F.sum("n")).alias("avg_rating"),
+    )
+
+
+RATINGS_BY_RELEASE_YEAR_SQL = r"""
+WITH m AS (
+  SELECT movie_id, nullif(regexp_extract(title, '\(([0-9]{4})\)\s*$', 1), '')::INTEGER AS y FROM movies),
+r AS (SELECT movie_id, count(*) AS n, sum(rating) AS s FROM movie_ratings GROUP BY movie_id)
+SELECT m.y AS release_year, count(*)::BIGINT AS movies, sum(r.n)::BIGINT AS ratings, sum(r.s) / sum(r.n) AS avg_rating
+FROM r LEFT JOIN m ON r.movie_id = m.movie_id GROUP BY 1
+"""
+
+
+def normalized_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Order records per status after trimming spaces and upper-casing (null stays
+    null), with how many of them were stored in another spelling."""
+    orders = input_table(spark, root, "order_records")
+    canonical = F.upper(F.trim(F.col("order_status")))
+    return orders.groupBy(canonical.alias("status")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("order_status") != canonical).alias("respelled"),
+    )
+
+
+NORMALIZED_STATUS_COUNTS_SQL = """
+SELECT upper(trim(order_status)) AS status, count(*)::BIGINT AS orders,
+       count(*) FILTER (WHERE order_status <> upper(trim(order_status)))::BIGINT AS respelled
+FROM order_records GROUP BY 1
+"""
