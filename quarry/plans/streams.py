@@ -32,7 +32,7 @@ from quarry.streaming.sinks import (
     start_batches,
     start_complete,
 )
-from quarry.streaming.sources import stream_json, stream_lines, stream_parquet, stream_table
+from quarry.streaming.sources import stream_json, stream_lines, stream_parquet, stream_table, stream_topic
 from quarry.streaming.messaging import start_two_outputs, stream_dead_letters
 
 # How far behind the newest broker time a redelivered record may arrive and still be
@@ -55,7 +55,7 @@ def topic_stream(spark: SparkSession, root: str, topic: str, delay: str = REDELI
 
     Copies are recognised within ``delay`` of broker time (a redelivered copy carries
     the same timestamp), so the dedupe state is bounded by the watermark."""
-    frame = stream_parquet(spark, root, "order_messages.parquet").where(F.col("topic") == topic)
+    frame = stream_topic(spark, root, topic, glob="order_messages.parquet")
     once = frame.withWatermark("timestamp", delay).dropDuplicates(["topic", "partition", "offset", "timestamp"])
     return once.select("key", F.decode("value", "UTF-8").alias("value"), "topic", "partition", "offset", "timestamp")
 
