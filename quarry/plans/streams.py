@@ -288,12 +288,27 @@ def _schema(df: DataFrame):
     return df.schema
 
 
-def stream_impression_click_join(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None, delay: str = "30 minutes") -> DataFrame:
+def stream_impression_click_join(
+    spark: SparkSession,
+    root: str,
+    sink: str | None = None,
+    checkpoint: str | None = None,
+    delay: str = "30 minutes",
+    within: str | None = None,
+) -> DataFrame:
     """Impressions joined to clicks by id alone (30-minute watermarks); each pair of
-    an impression row and a click row is one output row."""
+    an impression row and a click row is one output row.
+
+    Matching by id alone keeps both sides' rows in state for the life of the query
+    (the watermarks only drop late rows). ``within`` adds a time bound (click within
+    that long after the impression), which lets the watermark evict state."""
     sink, checkpoint = _where(spark, "impression-click-join", sink, checkpoint)
     imps, clicks = _ad_streams(spark, root, None)
-    pairs = stream_inner_join(imps, clicks, imps["impression_id"] == clicks["click_id"], "impression_time", "click_time", delay)
+    if within is None:
+        cond = imps["impression_id"] == clicks["click_id"]
+    else:
+        cond = interval_condition("impression_id", "click_id", "impression_time", "click_time", within)
+    pairs = stream_inner_join(imps, clicks, cond, "impression_time", "click_time", delay)
     out = pairs.select("impression_id", "impression_time", "campaign_name", "click_time")
     run(start(out, checkpoint, "append", sink, "parquet", "once"))
     return spark.read.parquet(sink)
