@@ -62,10 +62,11 @@ LEFT JOIN movies m ON r.movie_id = m.movie_id
 """
 
 
-def approx_median_rating(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+def approx_median_rating(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
     """Approximate median rating per movie with its exact rating count. The quantile
     sketch is merged across tasks, so its memory does not grow with a movie's ratings;
-    rank error is at most 1 / ``accuracy`` of the movie's count."""
+    rank error is at most 1 / ``accuracy`` of the movie's count (0.1% by default, well
+    inside a 1% tolerance, with a tenth of the default sketch size per movie)."""
     ratings = input_table(spark, root, "movie_ratings")
     return ratings.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("rating_count"),
