@@ -203,3 +203,25 @@ def test_order_amounts_over_arrival_files(spark, tmp_path):
     late = streams.stream_watermarked_order_amount(spark, "", str(tmp_path / "w"), str(tmp_path / "w_ck"), arrivals=folder)
     got = {r.window_start.strftime("%H:%M"): (r.order_count, r.total_amount) for r in late.collect()}
     assert got == {"10:00": (2, 105), "10:15": (1, 7), "11:00": (2, 1)}
+
+
+def test_windowed_stream_equals_batch_over_several_batches(spark, tmp_path):
+    # made-up card transactions arriving in three files, one per trigger, out of order
+    folder = str(tmp_path / "tx")
+    chunks = [
+        [("2024-03-01 00:00:01", 5), ("2024-03-01 00:00:09", 7)],
+        [("2024-03-01 00:00:03", 1), ("2024-03-01 00:00:30", 2)],
+        [("2024-03-01 00:00:04", 100), ("2024-03-01 00:00:08", 3)],
+    ]
+    for i, rows in enumerate(chunks):
+        spark.createDataFrame(rows, "t string, amount int").select(
+            F.to_timestamp("t").alias("transaction_dt"), "amount"
+        ).coalesce(1).write.parquet(f"{folder}/arrival={i}")
+    from quarry.streaming.aggregates import window_total
+
+    stream = stream_parquet(spark, folder, max_files=1).drop("arrival")
+    run(start_batches(window_total(stream, "transaction_dt", "amount", name="total"), str(tmp_path / "o"), str(tmp_path / "ck"), "update"))
+    got = {r.window_start: r.total for r in latest_rows(spark, str(tmp_path / "o"), ["window_start", "window_end"]).collect()}
+    batch = window_total(spark.read.parquet(folder), "transaction_dt", "amount", name="total")
+    assert got == {r.window_start: r.total for r in batch.collect()}
+    assert len(got) > 3
