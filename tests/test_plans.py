@@ -65,3 +65,53 @@ def test_no_python_evaluation(spark, data_dir, module, name):
     df = getattr(importlib.import_module(f"quarry.plans.{module}"), name)(spark, data_dir)
     p = plan(df)
     assert "EvalPython" not in p and "PythonUDF" not in p
+
+
+def test_bucketed_tables_join_without_shuffle(spark):
+    from quarry.sources.sinks import write_bucketed
+
+    # made-up orders and payments, bucketed alike on the join key
+    orders = spark.range(2000).selectExpr("id AS order_id", "id % 7 AS status")
+    payments = spark.range(2000).selectExpr("id AS order_id", "id * 2 AS amount")
+    left = write_bucketed(orders, "quarry_bucket_join.orders", "order_id", 4)
+    right = write_bucketed(payments, "quarry_bucket_join.payments", "order_id", 4)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = left.join(right, "order_id")
+        assert joined.count() == 2000
+        assert "Exchange" not in plan(joined)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_adaptive_execution_splits_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # made-up orders where one customer places a third of all orders
+        orders = spark.range(30000).select(
+            F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("customer_id"), F.col("id").alias("order_id")
+        )
+        customers = spark.range(30000).select(F.col("id").alias("customer_id"), (F.col("id") % 50).alias("state"))
+        joined = orders.join(customers, "customer_id")
+        assert len(joined.collect()) == 30000
+        final = joined._jdf.queryExecution().executedPlan().toString()
+        assert "isSkew=true" in final or "skew=true" in final.lower()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
