@@ -13,12 +13,13 @@ ColumnLike = Column | str
 
 def project(df: DataFrame, *exprs: ColumnLike) -> DataFrame:
     """Select by column name, ``Column`` object or SQL expression text."""
-    cols = [F.expr(e) if isinstance(e, str) and not _is_name(df, e) else (F.col(e) if isinstance(e, str) else e) for e in exprs]
-    return df.select(*cols)
+    return df.select(*[_as_column(df, e) for e in exprs])
 
 
-def _is_name(df: DataFrame, text: str) -> bool:
-    return text in df.columns or text == "*"
+def _as_column(df: DataFrame, e: ColumnLike) -> Column:
+    if not isinstance(e, str):
+        return e
+    return F.col(e) if e in df.columns or e == "*" else F.expr(e)
 
 
 def filter_rows(df: DataFrame, predicate: ColumnLike | Callable[[DataFrame], Column]) -> DataFrame:

@@ -127,8 +127,7 @@ def parse_json_lines(lines: DataFrame, schema: StructType | str, text: str = "va
     parsed = F.from_json(F.col(text), schema_with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     out = lines.select(*keep, parsed.alias("_rec"))
     out = out.where(F.col("_rec").isNotNull() & F.col("_rec._corrupt").isNull())
-    names = [f for f in _field_names(schema)]
-    return out.select(*keep, *[F.col(f"_rec.{n}").alias(n) for n in names])
+    return out.select(*keep, *[F.col(f"_rec.{n}").alias(n) for n in _field_names(schema)])
 
 
 def _with_corrupt(schema: StructType | str) -> StructType:
