@@ -100,6 +100,26 @@ def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None =
     return out.select(*[F.col(c) for c in keys], *[F.col(f"_best.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
+def clean_orders(
+    df: DataFrame,
+    id: str = "order_id",
+    date: str = "order_date",
+    customer: str = "order_customer_id",
+    day: str = "order_day_epoch",
+    row_id: str = "row_id",
+) -> DataFrame:
+    """Order rows with the date as the epoch seconds of its UTC day, one row per
+    customer and day (the lowest ``id`` wins), ``id`` dropped, a generated row id
+    added, sorted by day (and customer, so a day holding a large share of the rows is
+    split over several range partitions)."""
+    from quarry.functions.temporal import day_epoch
+
+    rest = [c for c in df.columns if c not in (id, date, customer)]
+    staged = df.select(day_epoch(date).alias(day), customer, id, *rest)
+    one = dedupe(staged, [day, customer], order_by=[id]).drop(id)
+    return add_row_id(one, row_id).orderBy(day, customer)
+
+
 def sort_rows(df: DataFrame, *keys: ColumnLike) -> DataFrame:
     """Global sort (range-partitioned); ascending by name, or any ``Column`` order."""
     return df.orderBy(*keys)

@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.temporal import add_epochs, day_epoch
+from quarry.functions.temporal import add_epochs
 from quarry.operators.aggregates import collect_by_key, count_where
 from quarry.operators.joins import maybe_broadcast
-from quarry.operators.relational import add_row_id, conform, dedupe, take_rows
+from quarry.operators.relational import clean_orders as clean_order_rows
+from quarry.operators.relational import conform, take_rows
 from quarry.sources.tables import input_table
 
 # The order record type.
@@ -28,17 +29,8 @@ def clean_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders with the date as the epoch seconds of its UTC day, one order per
     customer and day (the lowest order id wins), order id dropped, a generated row id
     added, sorted by day."""
-    orders = _orders(spark, root).withColumn("order_day_epoch", day_epoch("order_date"))
-    one = dedupe(
-        orders.select("order_day_epoch", "order_customer_id", "order_id", "order_status", "amount"),
-        ["order_day_epoch", "order_customer_id"],
-        order_by=["order_id"],
-    )
-    out = add_row_id(one.drop("order_id"), "row_id")
-    # the customer as a second sort key lets the range partitioner split a day that
-    # holds a large share of all orders over several tasks
-    ordered = out.orderBy("order_day_epoch", "order_customer_id")
-    return ordered.select("order_day_epoch", "order_customer_id", "order_status", "amount", "row_id")
+    out = clean_order_rows(_orders(spark, root))
+    return out.select("order_day_epoch", "order_customer_id", "order_status", "amount", "row_id")
 
 
 def complete_orders(spark: SparkSession, root: str) -> DataFrame:
