@@ -237,3 +237,14 @@ def test_archive_keeps_partition_copy(spark):
     df = spark.createDataFrame([(b"k", "v", "orders", 1, 5)], "key binary, value string, topic string, partition int, offset long")
     back = archive_topic(df, "quarry_archive_test.records", keep_copy="source_partition")
     assert back.columns[-1] == "partition" and back.collect()[0].source_partition == 1
+
+
+def test_clean_orders_operator(spark):
+    # made-up orders: two on the same customer and day, one with a time of day
+    df = spark.createDataFrame(
+        [(1, "2021-02-17 00:00:00", 7, "CLOSED"), (2, "2021-02-17 13:45:00", 7, "COMPLETE"), (3, "2021-02-18 00:00:00", 7, "NEW"), (4, None, None, "X")],
+        "order_id long, d string, order_customer_id long, order_status string",
+    ).select("order_id", F.to_timestamp("d").alias("order_date"), "order_customer_id", "order_status")
+    rows = relational.clean_orders(df).collect()
+    assert [(r.order_day_epoch, r.order_status) for r in rows] == [(None, "X"), (1613520000, "CLOSED"), (1613606400, "NEW")]
+    assert "order_id" not in rows[0].asDict() and len({r.row_id for r in rows}) == 3

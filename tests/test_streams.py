@@ -225,3 +225,74 @@ def test_windowed_stream_equals_batch_over_several_batches(spark, tmp_path):
     batch = window_total(spark.read.parquet(folder), "transaction_dt", "amount", name="total")
     assert got == {r.window_start: r.total for r in batch.collect()}
     assert len(got) > 3
+
+
+def _ad_tables(root, impressions, clicks):
+    os.makedirs(root, exist_ok=True)
+    utc = pa.timestamp("us", tz="UTC")
+    pq.write_table(
+        pa.table(
+            {
+                "impression_id": [i for i, _, _ in impressions],
+                "impression_time": pa.array([t for _, t, _ in impressions], utc),
+                "campaign_name": [c for _, _, c in impressions],
+            }
+        ),
+        f"{root}/ad_impressions.parquet",
+    )
+    pq.write_table(
+        pa.table({"click_id": [i for i, _ in clicks], "click_time": pa.array([t for _, t in clicks], utc)}),
+        f"{root}/ad_clicks.parquet",
+    )
+
+
+def _closing(spark, folder):
+    far = dt.datetime(2200, 1, 1)
+    spark.createDataFrame([(streams.END_OF_STREAM, far, None)], "impression_id string, impression_time timestamp, campaign_name string").write.parquet(f"{folder}/impressions")
+    spark.createDataFrame([(streams.END_OF_STREAM + "click", far)], "click_id string, click_time timestamp").write.parquet(f"{folder}/clicks")
+    return folder
+
+
+def test_click_attribution_interval_ends(spark, tmp_path):
+    # made-up impressions and clicks: 15 minutes later matches, 16 minutes does not
+    t0 = dt.datetime(2024, 5, 6, 10, 0)
+    m = dt.timedelta(minutes=1)
+    root = str(tmp_path / "ads")
+    _ad_tables(
+        root,
+        [("a", t0, "c1"), ("b", t0, "c1"), ("c", t0 + 2 * m, None)],
+        [("a", t0 + 15 * m), ("b", t0 + 16 * m), ("a", t0 + 3 * m), ("z", t0)],
+    )
+    closing = _closing(spark, str(tmp_path / "closing"))
+    got = streams.stream_click_attribution(spark, root, str(tmp_path / "o"), str(tmp_path / "ck"), closing=closing)
+    rows = sorted((r.impression_id, None if r.click_time is None else int((r.click_time - t0).total_seconds() // 60)) for r in got.collect())
+    assert rows == [("a", 3), ("a", 15), ("b", None), ("c", None)]
+    pairs = streams.stream_impression_click_join(spark, root, str(tmp_path / "p"), str(tmp_path / "p_ck"))
+    assert sorted((r.impression_id, r.click_time.minute) for r in pairs.collect()) == [("a", 3), ("a", 15), ("b", 16)]
+
+
+def test_card_enrichment_drops_unknown_cards(spark, tmp_path):
+    # made-up cards: one transaction refers to no member
+    root = str(tmp_path / "cards")
+    os.makedirs(root)
+    utc = pa.timestamp("us", tz="UTC")
+    t = dt.datetime(2024, 3, 1, 12, 0)
+    pq.write_table(
+        pa.table({
+            "card_id": pa.array([1, 1, 2, 9], pa.int64()), "amount": pa.array([10, 10, 5, 7], pa.int32()),
+            "postcode": pa.array([None, 1, 2, 3], pa.int32()), "pos_id": pa.array([1, 1, 2, 3], pa.int64()),
+            "transaction_dt": pa.array([t, t, t, t], utc),
+        }),
+        f"{root}/card_transactions.parquet",
+    )
+    pq.write_table(
+        pa.table({
+            "card_id": pa.array([1, 2], pa.int64()), "member_id": pa.array([100, 100], pa.int64()),
+            "card_issue_date": pa.array([t, t], utc), "country": ["DE", "DE"], "state": [None, "BY"],
+        }),
+        f"{root}/card_members.parquet",
+    )
+    out = streams.stream_card_enrichment(spark, root, str(tmp_path / "o"), str(tmp_path / "ck"))
+    assert sorted((r.card_id, r.member_id, r.amount) for r in out.collect()) == [(1, 100, 10), (1, 100, 10), (2, 100, 5)]
+    spend = streams.stream_card_spend_by_state(spark, root, str(tmp_path / "s"), str(tmp_path / "s_ck"))
+    assert sorted((r.state or "", r.tx_count, r.total_amount) for r in spend.collect()) == [("", 2, 20), ("BY", 1, 5)]
