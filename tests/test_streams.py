@@ -296,3 +296,36 @@ def test_card_enrichment_drops_unknown_cards(spark, tmp_path):
     assert sorted((r.card_id, r.member_id, r.amount) for r in out.collect()) == [(1, 100, 10), (1, 100, 10), (2, 100, 5)]
     spend = streams.stream_card_spend_by_state(spark, root, str(tmp_path / "s"), str(tmp_path / "s_ck"))
     assert sorted((r.state or "", r.tx_count, r.total_amount) for r in spend.collect()) == [("", 2, 20), ("BY", 1, 5)]
+
+
+def test_sliding_order_amount_matches_brute_force(spark, tmp_path):
+    # made-up orders in two arrival files, one with a null amount; nothing is late
+    folder = str(tmp_path / "arrivals")
+    batches = [
+        [(1, "2024-01-01 10:00:00", 5), (2, "2024-01-01 10:07:30", 7), (3, "2024-01-01 10:14:59", None)],
+        [(4, "2024-01-01 10:20:00", 1), (5, None, 9)],
+    ]
+    rows = []
+    for i, chunk in enumerate(batches):
+        rows += chunk
+        df = spark.createDataFrame(chunk, "order_id long, t string, amount int").select(
+            "order_id", F.to_timestamp("t").alias("order_date"), F.lit(1).cast("bigint").alias("order_customer_id"),
+            F.lit("COMPLETE").alias("order_status"), "amount",
+        )
+        df.coalesce(1).write.parquet(f"{folder}/arrival={i}")
+    got = {
+        r.window_start: (r.order_count, r.total_amount)
+        for r in streams.stream_sliding_order_amount(spark, "", str(tmp_path / "o"), str(tmp_path / "ck"), arrivals=folder).collect()
+    }
+    want: dict = {}
+    for _, t, amount in rows:
+        if t is None:
+            continue
+        ts = dt.datetime.fromisoformat(t)
+        minute = ts.hour * 60 + ts.minute
+        for start in range(minute - minute % 5 - 10, minute + 1, 5):
+            if start <= minute < start + 15:
+                key = ts.replace(hour=start // 60, minute=start % 60, second=0)
+                n, s = want.get(key, (0, None))
+                want[key] = (n + 1, s if amount is None else (s or 0) + amount)
+    assert got == want
