@@ -490,3 +490,12 @@ def stream_sliding_order_amount(
     """Order count and amount per 15-minute window sliding every 5 minutes, with a
     30-minute watermark; ``arrivals`` as for the watermarked amounts."""
     return _order_amounts(spark, root, "15 minutes", "5 minutes", "30 minutes", "sliding-order-amount", sink, checkpoint, arrivals)
+
+
+# Read from the table, all orders arrive in one micro-batch, so none is behind the
+# watermark when it is aggregated: the windows then hold every dated order.
+STREAM_WATERMARKED_ORDER_AMOUNT_SQL = STREAM_TUMBLING_ORDER_AMOUNT_SQL
+
+STREAM_SLIDING_ORDER_AMOUNT_SQL = _sliding_sql(
+    "order_records", "order_date", 900, 300, "", "count(*)::BIGINT AS order_count, sum(amount)::BIGINT AS total_amount"
+)
