@@ -139,3 +139,80 @@ SELECT upper(trim(order_status)) AS status, count(*)::BIGINT AS orders,
        count(*) FILTER (WHERE order_status <> upper(trim(order_status)))::BIGINT AS respelled
 FROM order_records GROUP BY 1
 """
+
+
+# What the input tables guarantee: columns that are never null, a first column
+# whose values never repeat, and key columns whose equal values mark copies of one
+# record.
+TABLE_PROMISES = {
+    "invoice_lines": {"filled": ["country", "invoice_date", "invoice_no", "quantity", "stock_code", "unit_price"]},
+    "order_records": {"filled": ["order_id"]},
+    "order_messages": {"filled": ["offset", "partition", "timestamp", "topic"], "copies": ["offset", "partition", "topic"]},
+    "movie_ratings": {"filled": ["movie_id", "rated_at", "rating", "user_id"]},
+    "movies": {"filled": ["movie_id"], "unique": "movie_id"},
+    "server_logs": {"filled": []},
+    "shop_customers": {"filled": ["customer_id"], "unique": "customer_id"},
+    "card_members": {"filled": ["card_id", "member_id"], "unique": "card_id"},
+    "card_transactions": {"filled": ["amount", "card_id", "transaction_dt"]},
+    "ad_impressions": {"filled": ["impression_id", "impression_time"]},
+    "ad_clicks": {"filled": ["click_id", "click_time"]},
+    "landed_lines": {"filled": ["line_no", "path", "value"], "unique": ["path", "line_no"]},
+}
+
+
+def promise_checks(df: DataFrame, table: str, promise: dict) -> DataFrame:
+    """One aggregate pass over ``df``: per promise, the number of violations
+    (null cells, repeated key values, keys whose rows differ)."""
+    checks = []
+    for c in promise.get("filled", []):
+        checks.append(("not_null", c, F.count_if(F.col(c).isNull())))
+    unique = promise.get("unique")
+    if unique:
+        keys = [unique] if isinstance(unique, str) else list(unique)
+        checks.append(("unique", ",".join(keys), F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))))
+    copies = promise.get("copies")
+    if copies:
+        whole = F.count_distinct(F.struct(*[F.col(c) for c in df.columns]))
+        checks.append(("copies_identical", ",".join(copies), whole - F.count_distinct(F.struct(*copies))))
+    if not checks:
+        return df.sparkSession.createDataFrame([], "table string, check string, columns string, violations bigint")
+    row = df.agg(*[e.cast("bigint").alias(f"c{i}") for i, (_, _, e) in enumerate(checks)])
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(k).alias("check"), F.lit(c).alias("columns"), F.col(f"c{i}").alias("violations")) for i, (k, c, _) in enumerate(checks)])
+    )
+    return row.select(stacked.alias("r")).select(F.lit(table).alias("table"), "r.check", "r.columns", "r.violations")
+
+
+def table_promise_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of every input table's promises, one row per table and check;
+    zero means the promise holds over the whole table."""
+    out = None
+    for table, promise in TABLE_PROMISES.items():
+        part = promise_checks(input_table(spark, root, table), table, promise)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _promise_sql() -> str:
+    parts = []
+    for table, promise in TABLE_PROMISES.items():
+        for c in promise.get("filled", []):
+            parts.append(f"SELECT '{table}' AS \"table\", 'not_null' AS \"check\", '{c}' AS columns, count(*) FILTER (WHERE \"{c}\" IS NULL)::BIGINT AS violations FROM {table}")
+        unique = promise.get("unique")
+        if unique:
+            keys = [unique] if isinstance(unique, str) else list(unique)
+            cols = ", ".join(f'"{k}"' for k in keys)
+            parts.append(
+                f"SELECT '{table}', 'unique', '{','.join(keys)}', (count(*) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {table})))::BIGINT FROM {table}"
+            )
+        copies = promise.get("copies")
+        if copies:
+            cols = ", ".join(f'"{k}"' for k in copies)
+            parts.append(
+                f"SELECT '{table}', 'copies_identical', '{','.join(copies)}', "
+                f"((SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {table})))::BIGINT"
+            )
+    return "\nUNION ALL\n".join(parts) + "\n"
+
+
+TABLE_PROMISE_VIOLATIONS_SQL = _promise_sql()
