@@ -156,7 +156,7 @@ def stream_order_status_counts(spark: SparkSession, root: str, sink: str | None
     status = field(split_fields("value", ","), 3)
     counts = records.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("message_count"))
     run(start_complete(counts, sink, checkpoint))
-    return latest_result(spark, sink)
+    return latest_result(spark, sink, counts.schema)
 
 
 STREAM_ORDER_STATUS_COUNTS_SQL = _TOPIC_SQL.format(topic="orders") + """
@@ -216,7 +216,7 @@ def stream_card_spend_by_state(spark: SparkSession, root: str, sink: str | None
         aggs=(F.count(F.lit(1)).alias("tx_count"), F.sum("amount").cast("bigint").alias("total_amount")),
     )
     run(start_batches(spend, sink, checkpoint, "update"))
-    return latest_rows(spark, sink, ["window_start", "window_end", "state"])
+    return latest_rows(spark, sink, ["window_start", "window_end", "state"], spend.schema)
 
 
 STREAM_CARD_ENRICHMENT_SQL = _ENRICHED_SQL + "SELECT * FROM e\n"
@@ -233,7 +233,7 @@ def stream_window_count(spark: SparkSession, root: str, sink: str | None = None,
     sink, checkpoint = _where(spark, "card-window-count", sink, checkpoint)
     counts = window_count(stream_table(spark, root, "card_transactions"), "transaction_dt", "10 seconds", "4 seconds", name="tx_count")
     run(start_batches(counts, sink, checkpoint, "update"))
-    return latest_rows(spark, sink, ["window_start", "window_end"])
+    return latest_rows(spark, sink, ["window_start", "window_end"], counts.schema)
 
 
 def stream_window_total(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
@@ -242,7 +242,7 @@ def stream_window_total(spark: SparkSession, root: str, sink: str | None = None,
     tx = stream_table(spark, root, "card_transactions").withColumn("amount", F.col("amount").cast("bigint"))
     totals = window_total(tx, "transaction_dt", "amount", "10 seconds", "4 seconds", name="total_amount")
     run(start_batches(totals, sink, checkpoint, "update"))
-    return latest_rows(spark, sink, ["window_start", "window_end"])
+    return latest_rows(spark, sink, ["window_start", "window_end"], totals.schema)
 
 
 STREAM_WINDOW_COUNT_SQL = _sliding_sql("card_transactions", "transaction_dt", 10, 4, "", "count(*)::BIGINT AS tx_count")
@@ -256,7 +256,7 @@ def stream_window_word_count(spark: SparkSession, root: str, sink: str | None =
     usable = logs.where(F.col("level").isNotNull() & F.col("ts").isNotNull())
     counts = window_count(usable, "ts", "10 seconds", "4 seconds", by=("level",), name="level_count")
     run(start_batches(counts, sink, checkpoint, "update"))
-    return latest_rows(spark, sink, ["window_start", "window_end", "level"])
+    return latest_rows(spark, sink, ["window_start", "window_end", "level"], counts.schema)
 
 
 STREAM_WINDOW_WORD_COUNT_SQL = _sliding_sql(
@@ -368,7 +368,7 @@ def stream_campaign_clicks(spark: SparkSession, root: str, sink: str | None = No
         stream_parquet(spark, f"{sink}/pairs"), "impression_time", "1 hour", by=("campaign_name",), aggs=(F.count(F.lit(1)).alias("clicks"),)
     )
     run(start_batches(counts, f"{sink}/windows", f"{checkpoint}/windows", "update"))
-    return latest_rows(spark, f"{sink}/windows", ["window_start", "window_end", "campaign_name"])
+    return latest_rows(spark, f"{sink}/windows", ["window_start", "window_end", "campaign_name"], counts.schema)
 
 
 STREAM_CAMPAIGN_CLICKS_SQL = """
@@ -408,7 +408,7 @@ def stream_word_count(spark: SparkSession, folder: str, sink: str | None = None,
     sink, checkpoint = _where(spark, "word-count", sink, checkpoint)
     counts = word_counts(stream_lines(spark, folder, max_files=max_files))
     run(start_complete(counts, sink, checkpoint))
-    return latest_result(spark, sink)
+    return latest_result(spark, sink, counts.schema)
 
 
 def stream_filter_order_files(spark: SparkSession, folder: str, sink: str | None = None, checkpoint: str | None = None, max_files: int = 17) -> DataFrame:
@@ -427,7 +427,7 @@ def stream_running_order_count(spark: SparkSession, folder: str, sink: str | Non
     orders = stream_json(spark, folder, ORDER_SCHEMA, max_files)
     count = running_count(orders, F.col("order_status") == "COMPLETE", "complete_orders")
     run(start_complete(count, sink, checkpoint))
-    return latest_result(spark, sink)
+    return latest_result(spark, sink, count.schema)
 
 
 # ---------------------------------------------------------------- order amounts per window
@@ -460,7 +460,7 @@ def _order_amounts(
         aggs=(F.count(F.lit(1)).alias("order_count"), F.sum("amount").cast("bigint").alias("total_amount")),
     )
     run(start_batches(amounts, sink, checkpoint, "update"))
-    return latest_rows(spark, sink, ["window_start", "window_end"])
+    return latest_rows(spark, sink, ["window_start", "window_end"], amounts.schema)
 
 
 def stream_tumbling_order_amount(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:

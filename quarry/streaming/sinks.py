@@ -15,7 +15,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
 
@@ -88,17 +90,23 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_ids(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids present below ``folder``, from the file listing (no job)."""
-    files = read_batches(spark, folder).inputFiles()
+    """Batch ids present below ``folder``, from the file listing (no job); none when
+    the stream has not written a batch yet."""
+    try:
+        files = read_batches(spark, folder).inputFiles()
+    except AnalysisException:
+        return []
     found = {re.search(rf"/{BATCH}=([0-9]+)/", f) for f in files}
     return sorted(int(m.group(1)) for m in found if m)
 
 
-def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
+def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Current result of an update-mode stream: for each key, the row of the newest
     batch that emitted it (nulls in keys compare equal). With a single batch its rows
-    are the result as they are."""
+    are the result as they are; with none, an empty frame of ``schema``."""
     ids = batch_ids(spark, folder)
+    if not ids and schema is not None:
+        return spark.createDataFrame([], schema)
     if len(ids) == 1:
         return spark.read.parquet(f"{folder}/{BATCH}={ids[0]}")
     rows = read_batches(spark, folder)
@@ -107,10 +115,12 @@ def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFr
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def latest_result(spark: SparkSession, folder: str) -> DataFrame:
+def latest_result(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """Current result of a complete-mode stream: the newest batch's rows, read
-    alone."""
+    alone; with no batch yet, an empty frame of ``schema``."""
     ids = batch_ids(spark, folder)
+    if not ids and schema is not None:
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{folder}/{BATCH}={ids[-1]}")
 
 

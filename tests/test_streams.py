@@ -329,3 +329,10 @@ def test_sliding_order_amount_matches_brute_force(spark, tmp_path):
                 n, s = want.get(key, (0, None))
                 want[key] = (n + 1, s if amount is None else (s or 0) + amount)
     assert got == want
+
+
+def test_word_count_of_an_empty_folder_is_empty(spark, tmp_path):
+    src = tmp_path / "empty"
+    src.mkdir()
+    out = streams.stream_word_count(spark, str(src), str(tmp_path / "o"), str(tmp_path / "ck"))
+    assert out.columns == ["word", "word_count"] and out.count() == 0
