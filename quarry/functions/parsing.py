@@ -131,6 +131,15 @@ def expand_json(df, col: str, schema, keep_corrupt: bool = False):
     return df.select(*rest, parsed.alias("_json")).select(*rest, "_json.*")
 
 
+def is_one_json_object(text: Column | str) -> Column:
+    """True when the text is exactly one JSON object. Spark's JSON parser stops after
+    the first value, so trailing text or a second value is caught by reading the text
+    wrapped in brackets, which must give exactly one element."""
+    t = as_col(text)
+    one = F.size(F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>")) == 1
+    return F.coalesce(one & F.json_object_keys(t).isNotNull(), F.lit(False))
+
+
 def json_string(text: Column) -> Column:
     """The JSON string literal of a text column (quotes on, JSON escapes); null stays
     null. Spark's JSON writer does the escaping."""

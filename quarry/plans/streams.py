@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.parsing import field, split_fields
+from quarry.functions.parsing import field, is_one_json_object, split_fields
 from quarry.functions.temporal import loose_datetime
 from quarry.plans.ads import ATTRIBUTION_WINDOW
 from quarry.plans.ingest import quote_checks
@@ -111,7 +111,7 @@ def parse_dead_letters(letters: DataFrame, text: str = "value") -> DataFrame:
     """Dead-letter JSON text parsed into ``timestamp, data, error``; text that is
     not a JSON object holding these three keys is dropped."""
     keys = F.json_object_keys(F.col(text))
-    has_keys = F.coalesce(
+    has_keys = is_one_json_object(text) & F.coalesce(
         F.array_contains(keys, "timestamp") & F.array_contains(keys, "data") & F.array_contains(keys, "error"), F.lit(False)
     )
     parsed = F.from_json(F.col(text), DEAD_LETTER_SCHEMA)

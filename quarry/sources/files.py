@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.functions.parsing import field, split_fields, whole_integer
+from quarry.functions.parsing import field, is_one_json_object, split_fields, whole_integer
 
 # ---------------------------------------------------------------- path readers
 
@@ -125,8 +125,9 @@ def parse_json_lines(lines: DataFrame, schema: StructType | str, text: str = "va
     dropped (``DROPMALFORMED`` semantics); missing fields are null."""
     schema_with_corrupt = _with_corrupt(schema)
     parsed = F.from_json(F.col(text), schema_with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    out = lines.select(*keep, parsed.alias("_rec"))
-    out = out.where(F.col("_rec").isNotNull() & F.col("_rec._corrupt").isNull())
+    whole = is_one_json_object(text)
+    out = lines.select(*keep, parsed.alias("_rec"), whole.alias("_whole"))
+    out = out.where(F.col("_whole") & F.col("_rec").isNotNull() & F.col("_rec._corrupt").isNull())
     return out.select(*keep, *[F.col(f"_rec.{n}").alias(n) for n in _field_names(schema)])
 
 

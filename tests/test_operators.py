@@ -248,3 +248,14 @@ def test_clean_orders_operator(spark):
     rows = relational.clean_orders(df).collect()
     assert [(r.order_day_epoch, r.order_status) for r in rows] == [(None, "X"), (1613520000, "CLOSED"), (1613606400, "NEW")]
     assert "order_id" not in rows[0].asDict() and len({r.row_id for r in rows}) == 3
+
+
+def test_json_lines_must_be_one_whole_object(spark):
+    # made-up JSON lines, most of them malformed on purpose
+    values = [
+        '{"id":1} x', '{"id":2}{"id":3}', '[{"id":4}]', '{"id":5,"n":"7"}', '{"id":6,"n":7.5}',
+        '  {"id":8}  ', "null", '{"id":11,"n":3}', '{"id":12', '{"id":13},{"id":14}', '"str"', "",
+    ]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    got = sorted(tuple(r) for r in files.parse_json_lines(df, "id long, n long").collect())
+    assert got == [(8, None), (11, 3)]

@@ -110,6 +110,7 @@ def test_dead_letter_parsing_drops_non_objects(spark):
         '{"timestamp":"t","error":"bad_price"}',
         "[1, 2]",
         "not json",
+        '{"timestamp":"t","data":"x","error":"e"} trailing',
     ]
     df = spark.createDataFrame([(t,) for t in texts], "value string")
     got = [tuple(r) for r in streams.parse_dead_letters(df).collect()]
