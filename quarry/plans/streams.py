@@ -22,9 +22,16 @@ from quarry.plans.orders import ORDER_SCHEMA
 from quarry.session import scratch_path, unique_name
 from quarry.sources.sinks import TIMESTAMP_FORMAT
 from quarry.streaming.aggregates import running_count, window_count, window_total, windowed, word_counts
-from quarry.streaming.joins import interval_condition, stream_enrich, stream_inner_join, stream_interval_join
+from quarry.streaming.joins import (
+    interval_condition,
+    start_batch_enrichment,
+    stream_enrich,
+    stream_inner_join,
+    stream_interval_join,
+)
 from quarry.streaming.sinks import (
     append_to_table,
+    batch_ids,
     latest_result,
     latest_rows,
     run,
@@ -187,21 +194,32 @@ GROUP BY _s{sel_by}
 """
 
 
+ENRICHED_COLUMNS = [
+    "card_id", "amount", "postcode", "pos_id", "transaction_dt", "member_id", "card_issue_date", "country", "state",
+]
+
+
+def _members(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/card_members.parquet")
+
+
 def enriched_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Card transactions as a stream joined to the static member table."""
+    """Card transactions as a stream joined to the static member table (inside the
+    streaming plan; the member table is broadcast when proven small)."""
     tx = stream_table(spark, root, "card_transactions")
-    members = spark.read.parquet(f"{root.rstrip('/')}/card_members.parquet")
-    joined = stream_enrich(tx, members, "card_id", "inner")
-    return joined.select(
-        "card_id", "amount", "postcode", "pos_id", "transaction_dt", "member_id", "card_issue_date", "country", "state"
-    )
+    return stream_enrich(tx, _members(spark, root), "card_id", "inner").select(*ENRICHED_COLUMNS)
 
 
 def stream_card_enrichment(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Streaming card transactions joined to card members, appended to a sink."""
+    """Streaming card transactions joined to card members and appended to a sink,
+    one folder per micro-batch. Each batch is joined as a batch job, so adaptive
+    execution picks the join and splits a card that makes many of the transactions."""
     sink, checkpoint = _where(spark, "card-enrichment", sink, checkpoint)
-    run(start(enriched_transactions(spark, root), checkpoint, "append", sink, "parquet", "once"))
-    return spark.read.parquet(sink)
+    tx = stream_table(spark, root, "card_transactions")
+    run(start_batch_enrichment(tx, _members(spark, root), "card_id", sink, checkpoint, "inner", ENRICHED_COLUMNS))
+    if not batch_ids(spark, sink):
+        return spark.createDataFrame([], tx.join(_members(spark, root), "card_id").select(*ENRICHED_COLUMNS).schema)
+    return spark.read.parquet(sink).select(*ENRICHED_COLUMNS)
 
 
 def stream_card_spend_by_state(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:

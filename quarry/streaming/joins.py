@@ -51,3 +51,33 @@ def stream_interval_join(
     evicted once the watermark passes. For an outer join the null row of an
     unmatched left row is emitted when the watermark passes its time bound."""
     return left.withWatermark(left_ts, delay).join(right.withWatermark(right_ts, delay), condition, how)
+
+
+def start_batch_enrichment(
+    stream: DataFrame,
+    dim: DataFrame,
+    on: str,
+    folder: str,
+    checkpoint: str,
+    how: str = "inner",
+    columns: list[str] | None = None,
+    trigger: str | None = "once",
+):
+    """Join each micro-batch of ``stream`` to the static ``dim`` as a batch job and
+    write it under ``<folder>/batch_id=<id>`` (a whole-folder overwrite, so a retried
+    batch replaces its own output).
+
+    Inside ``foreachBatch`` the join runs with adaptive execution: the static side is
+    broadcast when the run-time sizes allow it, and otherwise a key holding a large
+    share of a batch is split over several tasks, which a join inside the streaming
+    plan cannot do."""
+    from quarry.streaming.sinks import BATCH, _trigger
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        joined = batch.join(dim, on, how)
+        if columns:
+            joined = joined.select(*columns)
+        joined.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, trigger).start()

@@ -295,6 +295,7 @@ def test_card_enrichment_drops_unknown_cards(spark, tmp_path):
     )
     out = streams.stream_card_enrichment(spark, root, str(tmp_path / "o"), str(tmp_path / "ck"))
     assert sorted((r.card_id, r.member_id, r.amount) for r in out.collect()) == [(1, 100, 10), (1, 100, 10), (2, 100, 5)]
+    assert streams.stream_card_enrichment(spark, root, str(tmp_path / "o"), str(tmp_path / "ck")).count() == 3
     spend = streams.stream_card_spend_by_state(spark, root, str(tmp_path / "s"), str(tmp_path / "s_ck"))
     assert sorted((r.state or "", r.tx_count, r.total_amount) for r in spend.collect()) == [("", 2, 20), ("BY", 1, 5)]
 
