@@ -40,7 +40,7 @@ from quarry.streaming.sinks import (
     start_complete,
 )
 from quarry.streaming.sources import stream_json, stream_lines, stream_parquet, stream_table, stream_topic
-from quarry.streaming.messaging import start_two_outputs, stream_dead_letters
+from quarry.streaming.messaging import record_outcomes, stream_dead_letters
 
 # How far behind the newest broker time a redelivered record may arrive and still be
 # recognised as a copy; older state is evicted.
@@ -74,12 +74,16 @@ def quote_dead_letter_streams(records: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def quote_dead_letters(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Validate quote records as a stream; failures go to a dead-letter folder as
-    JSON with their reason, valid quotes to their own folder, both from one query
-    (one read and one dedupe of the topic). Returns the dead letters."""
+    """Validate quote records as a stream. One query reads and deduplicates the topic
+    once and appends every record to a file sink partitioned by outcome:
+    ``outcome=dead_letter`` holds the JSON dead letters with their reason (the error
+    folder), ``outcome=valid`` the typed quotes. Returns the dead letters."""
     sink, checkpoint = _where(spark, "quote-dead-letters", sink, checkpoint)
-    run(start_two_outputs(topic_stream(spark, root, "quotes"), quote_dead_letter_streams, sink, checkpoint))
-    return spark.read.parquet(f"{sink}/dead_letters").drop("batch_id")
+    checks, typed = quote_checks("value")
+    outcomes = record_outcomes(topic_stream(spark, root, "quotes"), checks, typed)
+    run(start(outcomes, checkpoint, "append", sink, "parquet", "once", partition_by=["outcome"]))
+    letters = spark.read.parquet(sink).where(F.col("outcome") == "dead_letter")
+    return letters.select("partition", "offset", "error", "dead_letter")
 
 
 _TOPIC_SQL = """
@@ -126,12 +130,12 @@ def parse_dead_letters(letters: DataFrame, text: str = "value") -> DataFrame:
 
 
 def dead_letters_to_table(spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None, letters: str | None = None) -> DataFrame:
-    """Stream dead-letter JSON records (from ``letters``, a dead-letter folder of
-    ``quote_dead_letters``; produced first when not given) into a catalog table."""
+    """Stream dead-letter JSON records (from ``letters``, the sink folder of
+    ``quote_dead_letters``, read through its commit log; produced first when not
+    given) into a catalog table."""
     if letters is None:
-        out, _ = _where(spark, "quote-dead-letters", None, None)
-        quote_dead_letters(spark, root, out)
-        letters = f"{out}/dead_letters"
+        letters, _ = _where(spark, "quote-dead-letters", None, None)
+        quote_dead_letters(spark, root, letters)
     table = table or f"{unique_name('quarry')}.dead_letters"
     database = table.split(".", 1)[0] if "." in table else None
     if database:
@@ -139,7 +143,7 @@ def dead_letters_to_table(spark: SparkSession, root: str, table: str | None = No
 
         ensure_database(spark, database)
     _, checkpoint = _where(spark, "dead-letters-table", None, checkpoint)
-    stream = stream_parquet(spark, letters).select(F.col("dead_letter").alias("value"))
+    stream = stream_parquet(spark, letters).where(F.col("outcome") == "dead_letter").select(F.col("dead_letter").alias("value"))
     run(append_to_table(parse_dead_letters(stream), table, checkpoint))
     return spark.table(table)
 

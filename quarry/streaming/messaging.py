@@ -41,6 +41,29 @@ def stream_dead_letters(
     return valid, dead
 
 
+def record_outcomes(
+    records: DataFrame,
+    checks: Sequence[tuple[str, Column]],
+    typed: dict[str, Column],
+    keep: Sequence[str] = ("partition", "offset"),
+    outcome: str = "outcome",
+) -> DataFrame:
+    """Every record once, with ``outcome`` 'valid' or 'dead_letter': valid rows carry
+    the typed fields, dead letters ``error`` and the JSON ``dead_letter``. Written
+    partitioned by ``outcome``, one query feeds both outputs through one file sink
+    (exactly once, append only, safe to consume as a stream)."""
+    staged = records.select(*keep, "timestamp", "value", *[e.alias(n) for n, e in typed.items()])
+    checked = with_errors(staged, checks)
+    ok = F.col("error").isNull()
+    return checked.select(
+        *keep,
+        *[F.when(ok, F.col(n)).alias(n) for n in typed],
+        F.col("error"),
+        F.when(~ok, dead_letter()).alias("dead_letter"),
+        F.when(ok, F.lit("valid")).otherwise(F.lit("dead_letter")).alias(outcome),
+    )
+
+
 def start_two_outputs(
     records: DataFrame,
     split,

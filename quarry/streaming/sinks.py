@@ -30,13 +30,17 @@ def start(
     format: str = "parquet",
     trigger: str | None = None,
     name: str | None = None,
+    partition_by: Sequence[str] = (),
     **options: str,
 ) -> StreamingQuery:
     """Start ``df`` into a file sink at ``sink`` with output ``mode`` and a checkpoint.
 
     ``trigger`` is ``None`` for Spark's default, ``"once"`` to process what is
-    available now and stop, or an interval such as ``"5 seconds"``."""
+    available now and stop, or an interval such as ``"5 seconds"``. ``partition_by``
+    writes one sub-folder per value of those columns."""
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).format(format).options(**options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
     writer = _trigger(writer, trigger)

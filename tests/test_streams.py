@@ -175,9 +175,9 @@ def test_topic_jobs_rerun_on_checkpoint_add_nothing(spark, tmp_path, data_dir):
     n = streams.quote_dead_letters(spark, data_dir, sink, ck).count()
     assert streams.quote_dead_letters(spark, data_dir, sink, ck).count() == n
     table = "quarry_stream_test.dead_letters"
-    stored = streams.dead_letters_to_table(spark, data_dir, table, str(tmp_path / "t_ck"), letters=f"{sink}/dead_letters").count()
+    stored = streams.dead_letters_to_table(spark, data_dir, table, str(tmp_path / "t_ck"), letters=sink).count()
     assert stored == n
-    again = streams.dead_letters_to_table(spark, data_dir, table, str(tmp_path / "t_ck"), letters=f"{sink}/dead_letters").count()
+    again = streams.dead_letters_to_table(spark, data_dir, table, str(tmp_path / "t_ck"), letters=sink).count()
     assert again == n
     counts = {r.status: r.message_count for r in streams.stream_order_status_counts(spark, data_dir, str(tmp_path / "s"), str(tmp_path / "s_ck")).collect()}
     rerun = {r.status: r.message_count for r in streams.stream_order_status_counts(spark, data_dir, str(tmp_path / "s"), str(tmp_path / "s_ck")).collect()}
