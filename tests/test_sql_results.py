@@ -29,7 +29,7 @@ PAIRS = _pairs()
 
 @pytest.fixture(scope="module")
 def cons():
-    return {f: duck(sf_dir(f)) for f in ("sf0.001", "sf0.01", "odd")}
+    return {f: duck(sf_dir(f)) for f in ("sf0.01", "odd")}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
