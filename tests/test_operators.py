@@ -259,3 +259,14 @@ def test_json_lines_must_be_one_whole_object(spark):
     df = spark.createDataFrame([(v,) for v in values], "value string")
     got = sorted(tuple(r) for r in files.parse_json_lines(df, "id long, n long").collect())
     assert got == [(8, None), (11, 3)]
+
+
+def test_window_word_count(spark):
+    # made-up lines with event times
+    from quarry.streaming.aggregates import window_word_count
+
+    df = spark.createDataFrame(
+        [("2024-01-01 00:00:01", "a b"), ("2024-01-01 00:00:05", "a"), ("2024-01-01 00:00:30", "")], "t string, value string"
+    ).select(F.to_timestamp("t").alias("t"), "value")
+    got = sorted((r.window_start.second, r.word, r.word_count) for r in window_word_count(df, "t").collect())
+    assert got == [(0, "a", 2), (0, "b", 1), (4, "a", 1), (52, "a", 1), (52, "b", 1), (56, "a", 2), (56, "b", 1)]
