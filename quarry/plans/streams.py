@@ -40,7 +40,7 @@ from quarry.streaming.sinks import (
     start_complete,
 )
 from quarry.streaming.sources import stream_json, stream_lines, stream_parquet, stream_table, stream_topic
-from quarry.streaming.messaging import record_outcomes, stream_dead_letters
+from quarry.streaming.messaging import record_outcomes
 
 # How far behind the newest broker time a redelivered record may arrive and still be
 # recognised as a copy; older state is evicted.
@@ -67,12 +67,6 @@ def topic_stream(spark: SparkSession, root: str, topic: str, delay: str = REDELI
     return once.select("key", F.decode("value", "UTF-8").alias("value"), "topic", "partition", "offset", "timestamp")
 
 
-def quote_dead_letter_streams(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid, dead_letters)`` of quote records: ``company,MMM d yyyy,price``."""
-    checks, typed = quote_checks("value")
-    return stream_dead_letters(records, checks, typed)
-
-
 def quote_dead_letters(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Validate quote records as a stream. One query reads and deduplicates the topic
     once and appends every record to a file sink partitioned by outcome:

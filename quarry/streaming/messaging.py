@@ -64,33 +64,6 @@ def record_outcomes(
     )
 
 
-def start_two_outputs(
-    records: DataFrame,
-    split,
-    sink: str,
-    checkpoint: str,
-    names: tuple[str, str] = ("valid", "dead_letters"),
-    trigger_once: bool = True,
-) -> StreamingQuery:
-    """One streaming query, two outputs: each micro-batch is split by ``split`` (a
-    function returning two frames) and both parts are written under
-    ``<sink>/<name>/batch_id=<id>``, whole-folder overwrites, so a retried batch
-    replaces its own output and the source is read and deduplicated once."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, part in zip(names, split(batch)):
-                part.write.mode("overwrite").parquet(f"{sink}/{name}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
 def stream_route(records: DataFrame, match: Column, on_match: str, otherwise: str, out: str = "target_topic") -> DataFrame:
     """Add the target topic of each record by a rule; key and value unchanged."""
     return records.withColumn(out, F.when(F.coalesce(match, F.lit(False)), F.lit(on_match)).otherwise(F.lit(otherwise)))

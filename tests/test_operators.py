@@ -270,3 +270,23 @@ def test_window_word_count(spark):
     ).select(F.to_timestamp("t").alias("t"), "value")
     got = sorted((r.window_start.second, r.word, r.word_count) for r in window_word_count(df, "t").collect())
     assert got == [(0, "a", 2), (0, "b", 1), (4, "a", 1), (52, "a", 1), (52, "b", 1), (56, "a", 2), (56, "b", 1)]
+
+
+def test_dead_letter_split(spark):
+    # made-up quote records, two of them invalid on purpose
+    from quarry.plans.ingest import quote_checks
+    from quarry.streaming.messaging import record_outcomes, stream_dead_letters
+
+    recs = spark.createDataFrame(
+        [(0, 1, dt.datetime(2024, 1, 2, 3, 4, 5, 678000), "ACME,Jan 5 2023,1.5"), (0, 2, dt.datetime(2024, 1, 2), 'A"B,Feb 30 2023,1'),
+         (1, 3, dt.datetime(2024, 1, 2), "ZEN,Mar 1 2023,x")],
+        "partition int, offset long, timestamp timestamp, value string",
+    )
+    checks, typed = quote_checks()
+    valid, dead = stream_dead_letters(recs, checks, typed)
+    assert [(r.offset, r.company, r.price) for r in valid.collect()] == [(1, "ACME", 1.5)]
+    letters = {r.offset: (r.error, r.dead_letter) for r in dead.collect()}
+    assert letters[2] == ("bad_date", '{"timestamp":"2024-01-02 00:00:00.000","data":"A\\"B,Feb 30 2023,1","error":"bad_date"}')
+    assert letters[3][0] == "bad_price"
+    outcomes = sorted((r.offset, r.outcome) for r in record_outcomes(recs, checks, typed).collect())
+    assert outcomes == [(1, "valid"), (2, "dead_letter"), (3, "dead_letter")]
