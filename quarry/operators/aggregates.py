@@ -133,21 +133,38 @@ def pivot_counts(df: DataFrame, row: str, col: str, values: Sequence[object] | N
     return out
 
 
-def collect_by_key(df: DataFrame, key: str, value: str, list_name: str = "values", count_name: str = "count") -> DataFrame:
+def collect_by_key(
+    df: DataFrame,
+    key: str,
+    value: str,
+    list_name: str = "values",
+    count_name: str = "count",
+    chunk: Column | None = None,
+) -> DataFrame:
     """Sorted list of the non-null values of each key, repeats kept, and its length;
     a key whose values are all null gets an empty list and 0.
 
-    Repeated values are counted first (a partial aggregate), so each group's list is
-    built from distinct values with their multiplicity and expanded at the end; the
-    output row of a key is as large as its list, which the result requires."""
-    counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    Repeated values are counted first (a partial aggregate), so lists are built from
+    distinct values with their multiplicity. With ``chunk``, an expression that
+    never decreases as ``value`` increases (the month of a date, say), each
+    (key, chunk) list is sorted in its own task and the chunks are then joined end to
+    end in chunk order, so a key holding a large share of the rows is not sorted by
+    one task. The output row of a key is as large as its list, which the result
+    requires."""
+    chunk_col = chunk if chunk is not None else F.lit(0)
+    counted = df.groupBy(F.col(key), chunk_col.alias("_chunk"), F.col(value)).agg(F.count(F.lit(1)).alias("_n"))
     present = F.col(value).isNotNull()
-    lists = counted.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.when(present, F.struct(F.col(value).alias("v"), F.col("_n").alias("n"))))).alias("_vn"),
-        F.coalesce(F.sum(F.when(present, F.col("_n"))), F.lit(0)).cast("bigint").alias(count_name),
+    pairs = F.sort_array(F.collect_list(F.when(present, F.struct(F.col(value).alias("v"), F.col("_n").alias("n")))))
+    per_chunk = counted.groupBy(key, "_chunk").agg(
+        F.flatten(F.transform(pairs, lambda x: F.array_repeat(x["v"], x["n"].cast("int")))).alias("_part"),
+        F.sum(F.when(present, F.col("_n"))).alias("_cnt"),
+    )
+    parts = F.sort_array(F.collect_list(F.struct(F.col("_chunk").alias("c"), F.col("_part").alias("p"))))
+    lists = per_chunk.groupBy(key).agg(
+        F.flatten(F.transform(parts, lambda x: x["p"])).alias(list_name),
+        F.coalesce(F.sum("_cnt"), F.lit(0)).cast("bigint").alias(count_name),
     )
-    expanded = F.flatten(F.transform(F.col("_vn"), lambda x: F.array_repeat(x["v"], x["n"].cast("int"))))
-    return lists.select(key, expanded.alias(list_name), count_name)
+    return lists
 
 
 def salted_count(df: DataFrame, key: str, salts: int = 17, name: str = "count") -> DataFrame:

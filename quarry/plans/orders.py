@@ -124,7 +124,8 @@ FROM order_records o FULL OUTER JOIN shop_customers c ON o.order_customer_id = c
 def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
     """Sorted order dates of each customer (repeats kept) and how many are dated."""
     orders = _orders(spark, root).where(F.col("order_customer_id").isNotNull())
-    return collect_by_key(orders, "order_customer_id", "order_date", "order_dates", "dated_orders")
+    month = F.date_trunc("month", F.col("order_date"))
+    return collect_by_key(orders, "order_customer_id", "order_date", "order_dates", "dated_orders", chunk=month)
 
 
 CUSTOMER_ORDER_HISTORY_SQL = """

@@ -290,3 +290,14 @@ def test_dead_letter_split(spark):
     assert letters[3][0] == "bad_price"
     outcomes = sorted((r.offset, r.outcome) for r in record_outcomes(recs, checks, typed).collect())
     assert outcomes == [(1, "valid"), (2, "dead_letter"), (3, "dead_letter")]
+
+
+def test_collect_by_key_in_chunks_keeps_order(spark):
+    # made-up order dates for two customers, unsorted, with repeats and a null
+    rows = [(1, "2024-03-05"), (1, "2024-01-09"), (1, "2024-03-01"), (1, "2024-01-09"), (1, None), (2, None), (1, "2023-12-31")]
+    df = spark.createDataFrame(rows, "k long, d string").select("k", F.to_date("d").alias("d"))
+    chunked = agg.collect_by_key(df, "k", "d", "dates", "n", chunk=F.trunc("d", "month"))
+    plain = agg.collect_by_key(df, "k", "d", "dates", "n")
+    got = {r.k: ([str(x) for x in r.dates], r.n) for r in chunked.collect()}
+    assert got == {1: (["2023-12-31", "2024-01-09", "2024-01-09", "2024-03-01", "2024-03-05"], 5), 2: ([], 0)}
+    assert got == {r.k: ([str(x) for x in r.dates], r.n) for r in plain.collect()}
