@@ -70,7 +70,8 @@ def start_batch_enrichment(
     Inside ``foreachBatch`` the join runs with adaptive execution: the static side is
     broadcast when the run-time sizes allow it, and otherwise a key holding a large
     share of a batch is split over several tasks, which a join inside the streaming
-    plan cannot do."""
+    plan cannot do. Read the folder as a batch: a retried batch rewrites its folder
+    under new file names, so a file stream over it could see those rows twice."""
     from quarry.streaming.sinks import BATCH, _trigger
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -71,7 +71,8 @@ def run(query: StreamingQuery) -> StreamingQuery:
 
 def start_batches(df: DataFrame, folder: str, checkpoint: str, mode: str = "update", trigger: str | None = "once", name: str | None = None) -> StreamingQuery:
     """Write each micro-batch into ``folder/batch_id=<id>`` (update or append mode), a
-    whole-folder overwrite, so a retried batch replaces its own output."""
+    whole-folder overwrite, so a retried batch replaces its own output. Read the
+    folder as a batch (``latest_rows``, ``latest_result``), not as a file stream."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
