@@ -115,3 +115,32 @@ def test_adaptive_execution_splits_a_hot_key(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def _streamed_plan(df, tmp_path) -> str:
+    import contextlib
+    import io
+
+    query = df.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        query.explain()
+    return out.getvalue()
+
+
+def test_interval_join_state_is_cleaned_by_watermark(spark, data_dir, tmp_path):
+    from quarry.plans import streams
+    from quarry.streaming.joins import interval_condition, stream_interval_join
+
+    imps, clicks = streams._ad_streams(spark, data_dir, None)
+    cond = interval_condition("impression_id", "click_id", "impression_time", "click_time", "15 minutes")
+    p = _streamed_plan(stream_interval_join(imps, clicks, cond, "impression_time", "click_time"), tmp_path)
+    assert "state cleanup [ left value predicate" in p and "right value predicate" in p
+
+
+def test_redelivery_dedupe_is_bounded_by_watermark(spark, data_dir, tmp_path):
+    from quarry.plans import streams
+
+    p = _streamed_plan(streams.topic_stream(spark, data_dir, "orders"), tmp_path)
+    assert "StreamingDeduplicate" in p and "EventTimeWatermark" in p and "timestamp" in p.split("StreamingDeduplicate")[1].split("]")[0]
