@@ -105,21 +105,64 @@ def batch_ids(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(m.group(1)) for m in found if m)
 
 
+SNAPSHOT = "upto"
+
+
+def _snapshot_folder(folder: str) -> str:
+    return f"{folder.rstrip('/')}.snapshots"
+
+
+def _snapshot_ids(spark: SparkSession, folder: str) -> list[int]:
+    try:
+        files = spark.read.parquet(_snapshot_folder(folder)).inputFiles()
+    except AnalysisException:
+        return []
+    found = {re.search(rf"/{SNAPSHOT}=([0-9]+)/", f) for f in files}
+    return sorted(int(m.group(1)) for m in found if m)
+
+
 def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Current result of an update-mode stream: for each key, the row of the newest
-    batch that emitted it (nulls in keys compare equal). With a single batch its rows
-    are the result as they are; with none, an empty frame of ``schema``."""
+    batch that emitted it (nulls in keys compare equal). Starts from the newest
+    snapshot written by ``compact_batches`` and reads only the batches after it. With
+    a single batch its rows are the result as they are; with none, an empty frame of
+    ``schema``."""
     ids = batch_ids(spark, folder)
-    if not ids and schema is not None:
+    snaps = _snapshot_ids(spark, folder)
+    upto = snaps[-1] if snaps else -1
+    newer = [i for i in ids if i > upto]
+    if upto < 0 and not ids and schema is not None:
         return spark.createDataFrame([], schema)
-    if len(ids) == 1:
+    if upto < 0 and len(ids) == 1:
         return spark.read.parquet(f"{folder}/{BATCH}={ids[0]}")
-    rows = read_batches(spark, folder)
+    if upto >= 0 and not newer:
+        return spark.read.parquet(f"{_snapshot_folder(folder)}/{SNAPSHOT}={upto}")
+    parts = []
+    if upto >= 0:
+        parts.append(spark.read.parquet(f"{_snapshot_folder(folder)}/{SNAPSHOT}={upto}").withColumn(BATCH, F.lit(upto)))
+    if newer:
+        paths = [f"{folder}/{BATCH}={i}" for i in newer]
+        parts.append(spark.read.option("basePath", folder).parquet(*paths).withColumn(BATCH, F.col(BATCH).cast("int")))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     cols = [c for c in rows.columns if c != BATCH and c not in keys]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
+def compact_batches(spark: SparkSession, folder: str, keys: Sequence[str]) -> str | None:
+    """Write the current result of an update-mode sink as a snapshot next to it
+    (``<folder>.snapshots/upto=<last batch>``), so later reads skip the batches it
+    covers. Batch folders are left in place; the snapshot is a whole-folder write,
+    so repeating it is harmless."""
+    ids = batch_ids(spark, folder)
+    if not ids:
+        return None
+    current = latest_rows(spark, folder, keys)
+    target = f"{_snapshot_folder(folder)}/{SNAPSHOT}={ids[-1]}"
+    current.write.mode("overwrite").parquet(target)
+    return target
+
+
 def latest_result(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """Current result of a complete-mode stream: the newest batch's rows, read
     alone; with no batch yet, an empty frame of ``schema``."""

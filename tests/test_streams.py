@@ -338,3 +338,27 @@ def test_word_count_of_an_empty_folder_is_empty(spark, tmp_path):
     src.mkdir()
     out = streams.stream_word_count(spark, str(src), str(tmp_path / "o"), str(tmp_path / "ck"))
     assert out.columns == ["word", "word_count"] and out.count() == 0
+
+
+def test_compacted_sink_reads_the_same(spark, tmp_path):
+    # made-up events in three arrival files; the result is read before and after
+    # compaction, and after one more batch
+    from quarry.streaming.sinks import compact_batches
+
+    src, out, ck = str(tmp_path / "events"), str(tmp_path / "o"), str(tmp_path / "ck")
+    _events(spark, src, [("2024-01-01 10:00:00", 1), ("2024-01-01 10:20:00", 2)])
+    schema = spark.read.parquet(src).schema
+
+    def run_once():
+        stream = stream_parquet(spark, src, schema=schema)
+        agg = windowed(stream, "ts", "15 minutes", aggs=(F.sum("amount").alias("total"),))
+        run(start_batches(agg, out, ck, "update"))
+        return {r.window_start.strftime("%H:%M"): r.total for r in latest_rows(spark, out, ["window_start", "window_end"]).collect()}
+
+    run_once()
+    _events(spark, src, [("2024-01-01 10:05:00", 10)])
+    before = run_once()
+    assert compact_batches(spark, out, ["window_start", "window_end"]).endswith("upto=1")
+    assert {r.window_start.strftime("%H:%M"): r.total for r in latest_rows(spark, out, ["window_start", "window_end"]).collect()} == before
+    _events(spark, src, [("2024-01-01 10:16:00", 100)])
+    assert run_once() == {"10:00": 11, "10:15": 102}
