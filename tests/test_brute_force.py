@@ -140,3 +140,58 @@ def test_parse_order_messages(spark, folder):
         for r in messages.parse_order_messages(spark, sf_dir(folder)).collect()
     }
     assert got == want
+
+
+def _trim(text):
+    return text.strip("".join(chr(i) for i in range(33)))
+
+
+def _number_unit(raw):
+    parts = raw.split(" ")
+    return parts[0], (parts[1] if len(parts) > 1 else "")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_normalize_sales_extract(spark, folder):
+    from quarry.plans.ingest import EXTRACT_FIELDS
+
+    lines = landed(folder)
+    lines = lines[lines.path.str.startswith("extract/") & (lines.line_no > 1)]
+    want = {}
+    for path, line_no, value in zip(lines.path, lines.line_no, lines.value):
+        f = value.split(";")
+        if len(f) < 42:
+            continue
+        row = {}
+        for i, name in enumerate(EXTRACT_FIELDS):
+            raw, text = f[i], _trim(f[i])
+            if name in ("booking_date", "first_registration"):
+                m = re.fullmatch(r"([0-9]{2})\.([0-9]{2})\.([0-9]{4})", text)
+                try:
+                    row[name] = dt.date(int(m.group(3)), int(m.group(2)), int(m.group(1))) if m else None
+                except ValueError:
+                    row[name] = None
+            elif name == "mileage":
+                row[name] = int(text) if INTEGER.fullmatch(text) and -(2**31) <= int(text) < 2**31 else None
+            elif name == "units":
+                number, unit = _number_unit(raw)
+                head = re.match(r"[^,.]*", number).group(0)
+                row["units"] = int(head) if INTEGER.fullmatch(head) and -(2**31) <= int(head) < 2**31 else None
+                row["units_unit"] = unit
+            elif name == "revenue":
+                number, unit = _number_unit(raw)
+                plain = number.replace(".", "").replace(",", ".")
+                amount = None
+                if DECIMAL.fullmatch(plain):
+                    amount = decimal.Decimal(plain).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+                    amount = amount if abs(amount) < decimal.Decimal("10000000") else None
+                row["revenue"] = amount
+                row["revenue_currency"] = unit
+            else:
+                row[name] = text
+        want[(path, line_no)] = row
+    got = {}
+    for r in ingest.normalize_sales_extract(spark, sf_dir(folder)).collect():
+        d = r.asDict()
+        got[(d.pop("path"), d.pop("line_no"))] = d
+    assert got == want
