@@ -195,3 +195,49 @@ def test_normalize_sales_extract(spark, folder):
         d = r.asDict()
         got[(d.pop("path"), d.pop("line_no"))] = d
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_players_json_load(spark, folder):
+    import collections as c
+    import json
+
+    lines = landed(folder)
+    want = c.Counter()
+    longs, texts = ("player_id", "age", "team_id"), ("player_name", "role", "country")
+    for value in lines[lines.path.str.startswith("players/")].value:
+        try:
+            record = json.loads(value)
+        except ValueError:
+            continue
+        if not isinstance(record, dict):
+            continue
+        if any(record.get(k) is not None and type(record[k]) is not int for k in longs):
+            continue
+        row = []
+        for name in ("player_id", "player_name", "age", "role", "team_id", "country"):
+            v = record.get(name)
+            row.append(v if v is None or name in longs or isinstance(v, str) else json.dumps(v))
+        want[tuple(row)] += 1
+    got = c.Counter(tuple(r) for r in ingest.players_json_load(spark, sf_dir(folder)).collect())
+    assert got == want
+
+
+def _as_long(text):
+    return int(text) if INTEGER.fullmatch(text) and -(2**63) <= int(text) < 2**63 else None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_parse_order_text(spark, folder):
+    lines = landed(folder)
+    want = {}
+    for path, line_no, value in zip(lines.path, lines.line_no, lines.value):
+        if not path.startswith("orders/"):
+            continue
+        m = re.fullmatch(r"(\S+) (\S+)\t(\S+),(\S+)", value)
+        if not m:
+            want[(path, line_no)] = (False, None, None, None)
+            continue
+        want[(path, line_no)] = (True, _as_long(m.group(1)), _as_long(m.group(3)), m.group(4))
+    got = {(r.path, r.line_no): (r.matched, r.order_id, r.customer_id, r.order_status) for r in ingest.parse_order_text(spark, sf_dir(folder)).collect()}
+    assert got == want
