@@ -1,5 +1,6 @@
 """Further reports over the same inputs: top customers per country, rating activity
-per year, repeated order records and credit notes."""
+per year and per release year, credit notes, repeated order records, normalised
+order statuses and a check of every input table's guarantees."""
 
 from __future__ import annotations
 
