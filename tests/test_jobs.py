@@ -236,3 +236,16 @@ def test_topic_merge_is_idempotent(spark, data_dir):
     first = messages.topic_archive_merge(spark, data_dir)
     again = first.unionByName(messages.read_order_topic(spark, data_dir)).distinct()
     assert sorted(spark_rows(first)) == sorted(spark_rows(again))
+
+
+def test_route_orders_writes_both_topics(spark, data_dir, tmp_path):
+    import os
+
+    sink = str(tmp_path / "routed")
+    routed = messages.route_orders_by_status(spark, data_dir, sink)
+    folders = sorted(d for d in os.listdir(sink) if d.startswith("topic="))
+    assert folders == ["topic=closed_orders", "topic=completed_orders"]
+    back = spark.read.parquet(sink)
+    assert back.count() == routed.count()
+    closed = back.where(F.col("topic") == "closed_orders").select(F.decode("value", "UTF-8").alias("v"))
+    assert closed.where(~F.col("v").rlike("^[^,]*,[^,]*,[^,]*,COMPLETE(,.*)?$")).count() == 0
