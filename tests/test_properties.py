@@ -99,3 +99,35 @@ def test_amount_and_quantity_rules(spark, texts):
         assert r.q == plain_quantity(r.t), r.t
         parts = (r.t or "").split(" ")
         assert r.u == (parts[1] if r.t is not None and len(parts) > 1 else ("" if r.t is not None else ""))
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 50), st.integers(0, 5)), max_size=60),
+    st.integers(min_value=1, max_value=4),
+    st.integers(min_value=1, max_value=7),
+)
+def test_two_phase_top_k_equals_one_phase(spark, rows, k, buckets):
+    from pyspark.sql import Window
+
+    from quarry.operators.relational import top_k_per_group
+
+    df = spark.createDataFrame([(g, i, v) for i, (g, _, v) in enumerate(rows)], "g string, id long, v long")
+    got = sorted(tuple(r) for r in top_k_per_group(df, ["g"], "v", k, ties=["id"], buckets=buckets).select("g", "rank", "id").collect())
+    w = Window.partitionBy("g").orderBy(F.col("v").desc(), F.col("id"))
+    want = sorted(tuple(r) for r in df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select("g", "rank", "id").collect())
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 3), st.one_of(st.none(), st.integers(0, 400))), max_size=40))
+def test_chunked_lists_equal_plain_lists(spark, rows):
+    from quarry.operators.aggregates import collect_by_key
+
+    df = spark.createDataFrame(rows, "k long, d long")
+    chunked = {r.k: (r.vals, r.n) for r in collect_by_key(df, "k", "d", "vals", "n", chunk=F.floor(F.col("d") / 37)).collect()}
+    want = {}
+    for k, d in rows:
+        vals, n = want.get(k, ([], 0))
+        want[k] = (sorted(vals + ([d] if d is not None else [])), n + (d is not None))
+    assert chunked == want
