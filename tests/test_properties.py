@@ -131,3 +131,19 @@ def test_chunked_lists_equal_plain_lists(spark, rows):
         vals, n = want.get(k, ([], 0))
         want[k] = (sorted(vals + ([d] if d is not None else [])), n + (d is not None))
     assert chunked == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([1, 2, None]), st.integers(0, 9), st.sampled_from(["x", "y", None])), max_size=30))
+def test_dedupe_keeps_the_lowest_order_row(spark, rows):
+    from quarry.operators.relational import dedupe
+
+    df = spark.createDataFrame(rows, "k long, o long, s string")
+    got = {r.k: (r.o, r.s) for r in dedupe(df, ["k"], order_by=["o", "s"]).collect()}
+    want = {}
+    for k, o, s in rows:
+        best = want.get(k)
+        # nulls sort first in ascending order, as in Spark
+        if best is None or (o, s is not None, s or "") < (best[0], best[1] is not None, best[1] or ""):
+            want[k] = (o, s)
+    assert got == want
