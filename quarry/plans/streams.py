@@ -220,14 +220,19 @@ def stream_card_enrichment(spark: SparkSession, root: str, sink: str | None = No
     return spark.read.parquet(sink).select(*ENRICHED_COLUMNS)
 
 
-def stream_card_spend_by_state(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
+def stream_card_spend_by_state(
+    spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None, delay: str | None = None
+) -> DataFrame:
     """Hourly spend and transactions per member state from the enriched stream,
-    emitted as windows change."""
+    emitted as windows change. Without ``delay`` every late transaction still counts
+    and window state is kept for the life of the query; with a ``delay`` (such as
+    "2 hours") windows behind the watermark are finalised and leave the state store."""
     sink, checkpoint = _where(spark, "card-spend-by-state", sink, checkpoint)
     spend = windowed(
         enriched_transactions(spark, root),
         "transaction_dt",
         "1 hour",
+        delay=delay,
         by=("state",),
         aggs=(F.count(F.lit(1)).alias("tx_count"), F.sum("amount").cast("bigint").alias("total_amount")),
     )

@@ -362,3 +362,10 @@ def test_compacted_sink_reads_the_same(spark, tmp_path):
     assert {r.window_start.strftime("%H:%M"): r.total for r in latest_rows(spark, out, ["window_start", "window_end"]).collect()} == before
     _events(spark, src, [("2024-01-01 10:16:00", 100)])
     assert run_once() == {"10:00": 11, "10:15": 102}
+
+
+def test_spend_by_state_with_a_lateness_bound(spark, data_dir, tmp_path):
+    unbounded = streams.stream_card_spend_by_state(spark, data_dir, str(tmp_path / "a"), str(tmp_path / "a_ck"))
+    bounded = streams.stream_card_spend_by_state(spark, data_dir, str(tmp_path / "b"), str(tmp_path / "b_ck"), delay="2 hours")
+    # read as one micro-batch, no transaction is behind the watermark
+    assert sorted(map(tuple, bounded.collect()), key=repr) == sorted(map(tuple, unbounded.collect()), key=repr)
