@@ -7,7 +7,7 @@ a penalty for each language in it (half the logarithm of the number of words).""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -108,27 +108,28 @@ def infer_batches(model: dict[str, np.ndarray]) -> Callable[[Iterator[pa.RecordB
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.stack([model[lang] for lang in sorted(model)], 1) if model else np.zeros((BUCKETS, 0), np.float32)
         for batch in batches:
-            found = [infer(texts, table) for texts in chunks(batch.column(batch.num_columns - 1))]
+            found = [infer(texts, table) for texts in chunks(batch.column(1))]
             shares = np.concatenate([np.zeros((0, table.shape[1]), np.float32), *found])
             shares = np.concatenate([shares, np.where(shares.sum(1) > 0, -1, 0)[:, None]], 1)
             top = shares.argmax(1)
             kept = [[(names[k], float(row[k])) for k in np.argsort(-row) if row[k] > 0] for row in shares]
-            columns = [*batch.columns[:-1], pa.array(names[top], pa.string()), pa.array(shares.max(1).clip(0, 1), pa.float64())]
+            columns = [batch.column(0), pa.array(names[top], pa.string()), pa.array(shares.max(1).clip(0, 1), pa.float64())]
             mixtures = pa.array(kept, pa.map_(pa.string(), pa.float64()))
-            yield pa.RecordBatch.from_arrays([*columns, mixtures], [*batch.schema.names[:-1], "lang_pred", "score", "languages"])
+            yield pa.RecordBatch.from_arrays([*columns, mixtures], ["carried", "lang_pred", "score", "languages"])
 
     return run
 
 
-def identify_languages(docs: DataFrame, model: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``lang_pred`` (the largest proportion), ``score`` (that
-    proportion) and ``languages`` (proportion of each language in the chosen set).
+def identify_languages(docs: DataFrame, model: dict[str, np.ndarray], text_col: str = "text", carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """One row per document: the columns in ``carry``, then ``lang_pred`` (the largest
+    proportion), ``score`` (that proportion) and ``languages`` (proportion of each language
+    in the chosen set).
 
     Each row is judged by its own text. A text that is null or has no letter is ``und``
     with score 0, as is every text when nothing was learned."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double, languages map<string,double>"
-    return rows.mapInArrow(infer_batches(model), schema).withColumnRenamed("id", id_col)
+    rows = docs.select(F.struct(*carry).alias("carried"), F.col(text_col).alias("text"))
+    schema = f"carried {rows.schema['carried'].dataType.simpleString()}, lang_pred string, score double, languages map<string,double>"
+    return rows.mapInArrow(infer_batches(model), schema).select("carried.*", "lang_pred", "score", "languages")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
