@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,8 @@ WINDOW_WORDS = 13
 TRIPLE = 3
 EARLIEST = -(2**63)
 
-WINDOWS = "shard int, settled boolean, id array<long>, text_hash array<long>, start array<int>, hash array<long>"
+RUNS = "shard int, settled boolean, id array<long>, text_hash array<long>, start array<int>, count array<int>, hash array<long>"
+SHARDS_PER_PARTITION = 2
 SPANS = "id long, text_hash long, start int, end int"
 
 
@@ -38,6 +40,10 @@ def repeats(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return later
 
 
+def as_lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values))
+
+
 def deal_windows(size: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,33 +64,41 @@ def deal_windows(size: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]],
                 shard = (anchor % np.uint64(shards)).astype(np.int32)
                 for settled, chosen in ((True, np.flatnonzero(later)), (False, np.flatnonzero(~later))):
                     chosen = chosen[np.argsort(shard[chosen], kind="stable")]
-                    present, offsets = np.unique(shard[chosen], return_index=True)
-                    offsets = pa.array(np.append(offsets, len(chosen)).astype(np.int32))
-                    lists = (ids[chosen], all_hashes[done + doc[chosen]], start[chosen], hashes[chosen].view(np.int64))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(present), pa.array(np.full(len(present), settled)), *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in lists)],
-                        ["shard", "settled", "id", "text_hash", "start", "hash"],
-                    )
+                    # neighbouring windows of one shard travel as a run: where it starts and how many they are
+                    new = np.flatnonzero((np.diff(at[chosen], prepend=-9) != 1) | (np.diff(shard[chosen], prepend=-1) != 0))
+                    count = np.diff(new, append=len(chosen)).astype(np.int32)
+                    top = chosen[new]
+                    present, runs = np.unique(shard[top], return_index=True)
+                    columns = [as_lists(x[top], runs) for x in (ids, all_hashes[done + doc], start)] + [as_lists(count, runs)]
+                    columns.append(as_lists(hashes[chosen].view(np.int64), np.append(new, len(chosen))[runs]) if not settled else pa.array([[]] * len(present), pa.list_(pa.int64())))
+                    names = ["shard", "settled", "id", "text_hash", "start", "count", "hash"]
+                    yield pa.RecordBatch.from_arrays([pa.array(present), pa.array(np.full(len(present), settled)), *columns], names)
 
     return run
 
 
+def each_window(runs: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Id, text hash and start of every window in the runs."""
+    ids, text_hash, start, count = map(np.concatenate, zip(*runs))
+    within = np.arange(count.sum(), dtype=np.int32) - np.repeat(np.cumsum(count) - count, count).astype(np.int32)
+    return np.repeat(ids, count), np.repeat(text_hash, count), np.repeat(start, count) + within
+
+
 def match_windows(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Repeated windows of the shards in one partition, as spans of words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [
-            (np.repeat(b.column("settled").to_numpy(zero_copy_only=False), b.column("id").value_lengths().to_numpy()), *(b.column(c).flatten().to_numpy() for c in ("id", "text_hash", "start", "hash")))
-            for b in batches
-        ]
-        if not parts:
+        settled_runs, open_runs, hashes = [], [], []
+        for batch in batches:
+            settled = batch.column("settled")
+            for runs, chosen in ((settled_runs, batch.filter(settled)), (open_runs, batch.filter(pc.invert(settled)))):
+                runs.append([chosen.column(c).flatten().to_numpy() for c in ("id", "text_hash", "start", "count")])
+                hashes.append(chosen.column("hash").flatten().to_numpy())
+        if not hashes:
             return
-        settled, ids, text_hash, start, hashes = map(np.concatenate, zip(*parts))
-        del parts
-        found = settled.copy()
-        open_ = np.flatnonzero(~settled)
-        found[open_] = repeats(hashes[open_], ids[open_])
-        ids, text_hash, start = ids[found], text_hash[found], start[found]
+        settled_windows, (ids, text_hash, start) = each_window(settled_runs), each_window(open_runs)
+        later = repeats(np.concatenate(hashes), ids)
+        ids, text_hash, start = (np.concatenate([a, b[later]]) for a, b in zip(settled_windows, (ids, text_hash, start)))
         order = np.lexsort((start, text_hash, ids))
         ids, text_hash, start = ids[order], text_hash[order], start[order]
         new = np.ones(len(ids), bool)
@@ -123,11 +137,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     smaller id. Words are runs without ASCII white space, compared as they are. Repeats
     inside a document, or between rows with the same id, stay; a row without an id counts as
     the earliest. Null and empty texts have no words. Memory per task follows from the
-    number of shuffle partitions, which is also the number of shards."""
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    number of shuffle partitions, which sets the number of shards."""
+    shards = SHARDS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = row_key(id_col, text_col)
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(EARLIEST)).alias("id"), key["text_hash"].alias("text_hash"), F.col(text_col).alias("text"))
-    dealt = texts.mapInArrow(deal_windows(size, shards), WINDOWS).repartition(shards, "shard")
+    dealt = texts.mapInArrow(deal_windows(size, shards), RUNS).repartition(shards, "shard")
     spans = dealt.mapInArrow(match_windows(size), SPANS)
     spans = spans.groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     joined = texts.join(spans, ["id", "text_hash"], "left").select("id", "text", "spans")
