@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.rows import row_key, saved
+from quarry.llm.rows import row_key, saved, without_rows
 from quarry.sources.tables import input_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -103,7 +103,7 @@ def remove_contaminated(
 ) -> DataFrame:
     """The documents that hold no n-gram of any benchmark item, all columns unchanged."""
     hits = ngram_hits(docs, benchmark_ngrams(items, item_id, item_text, length), id_col, text_col).select("row")
-    return docs.join(hits, row_key(id_col, text_col).eqNullSafe(F.col("row")), "left_anti")
+    return without_rows(docs, hits, id_col, text_col)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

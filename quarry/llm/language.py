@@ -110,10 +110,9 @@ def infer_batches(model: dict[str, np.ndarray]) -> Callable[[Iterator[pa.RecordB
         for batch in batches:
             found = [infer(texts, table) for texts in chunks(batch.column(1))]
             shares = np.concatenate([np.zeros((0, table.shape[1]), np.float32), *found])
-            shares = np.concatenate([shares, np.where(shares.sum(1) > 0, -1, 0)[:, None]], 1)
-            top = shares.argmax(1)
+            top = np.where(shares.any(1), shares.argmax(1) if shares.shape[1] else 0, len(names) - 1)
             kept = [[(names[k], float(row[k])) for k in np.argsort(-row) if row[k] > 0] for row in shares]
-            columns = [batch.column(0), pa.array(names[top], pa.string()), pa.array(shares.max(1).clip(0, 1), pa.float64())]
+            columns = [batch.column(0), pa.array(names[top], pa.string()), pa.array(shares.max(1, initial=0).clip(0, 1), pa.float64())]
             mixtures = pa.array(kept, pa.map_(pa.string(), pa.float64()))
             yield pa.RecordBatch.from_arrays([*columns, mixtures], ["carried", "lang_pred", "score", "languages"])
 

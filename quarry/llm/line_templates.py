@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.rows import row_key, saved
+from quarry.llm.rows import free_name, row_key, saved
 from quarry.sources.tables import input_table
 
 LEADING_TOKENS = 3
@@ -78,10 +78,11 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     No document goes: one whose lines all recur is left with an empty text. Null texts stay
     null. Rows equal in id and text count as one document and lose the same lines."""
-    drops = recurring_lines(docs, id_col, text_col, recurs_in).select(F.col("row").alias("_row"), F.col("dropped").alias("_dropped"))
-    joined = docs.join(drops, row_key(id_col, text_col).eqNullSafe(F.col("_row")), "left")
-    text = F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(without_lines(F.col(text_col), F.col("_dropped")))
-    count = F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")).cast("long")
+    drops = recurring_lines(docs, id_col, text_col, recurs_in)
+    row, lines = free_name(docs, "recurring_row"), free_name(docs, "recurring_lines")
+    joined = docs.join(drops.toDF(row, lines), row_key(id_col, text_col).eqNullSafe(F.col(row)), "left")
+    text = F.when(F.col(lines).isNull(), F.col(text_col)).otherwise(without_lines(F.col(text_col), F.col(lines)))
+    count = F.when(F.col(lines).isNull(), 0).otherwise(F.size(lines)).cast("long")
     return joined.select(*(text.alias(c) if c == text_col else F.col(c) for c in docs.columns), count.alias("n_dropped"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.graphs import connected_components
-from quarry.llm.rows import row_key, saved
+from quarry.llm.rows import row_key, saved, without_rows
 from quarry.llm.shingles import mix, slices, window_hashes, word_hashes, word_spans
 from quarry.sources.tables import input_table
 
@@ -27,6 +27,7 @@ RECALL = 0.9999
 MOST_HASHES = 128
 GROUP_WEIGHT = 2_000_000  # n-grams compared in one task, each text counting TEXT_WEIGHT more
 TEXT_WEIGHT = 500
+BROADCAST_TEXTS = 500_000  # identifiers of candidate texts, about 50 MB; more are joined by shuffle
 
 
 def choose_bands(similarity: float, recall: float, most_hashes: int = MOST_HASHES) -> tuple[int, int]:
@@ -148,6 +149,7 @@ def near_duplicates(
     blocks = groups.groupBy("root").agg(F.ceil(weight / group_weight).cast("int").alias("blocks"))
     placed = groups.join(saved(blocks, "blocks"), "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     placed = saved(placed.select("first", "node", "copies", "root", "block", "blocks"), "placed")
+    placed = F.broadcast(placed) if placed.count() <= BROADCAST_TEXTS else placed
     sets = texts.join(placed, F.col("row").eqNullSafe(F.col("first"))).select("text", "node", "copies", "root", "block", "blocks")
     sets = sets.mapInArrow(attach_ngrams(size), "node long, copies long, root long, block int, blocks int, ngrams array<long>")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -168,8 +170,8 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One document of each class, the one with the smallest id; all columns unchanged."""
-    dropped = near_duplicates(docs, id_col, text_col, similarity).where(~F.col("kept")).select(F.col("row").alias("_row"))
-    return docs.join(dropped, row_key(id_col, text_col).eqNullSafe(F.col("_row")), "left_anti")
+    dropped = near_duplicates(docs, id_col, text_col, similarity).where(~F.col("kept")).select("row")
+    return without_rows(docs, dropped, id_col, text_col)
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
