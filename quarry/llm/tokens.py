@@ -65,7 +65,7 @@ class FragmentEncoder:
     def encode(self, text: str | None) -> tuple[bytes, str]:
         """Token ids as 32-bit integers, and the text they decode to."""
         pieces = [p for p in (text or "").replace("\n", " ").split(" ") if p]
-        new = set(pieces) - self.ids.keys()
+        new = {piece for piece in pieces if piece not in self.ids}
         if len(self.ids) + len(new) > CACHED_PIECES:
             self.ids.clear()
             self.decoded.clear()
