@@ -18,7 +18,8 @@ from quarry.llm.codepoints import character_table, chunks, code_points, held_out
 from quarry.sources.tables import input_table
 
 BUCKETS = 1 << 14  # trigrams are hashed, so a model has this size whatever the corpus
-ROUNDS = 12
+ROUNDS = 8
+REFINING_ROUNDS = 3
 UNKNOWN = "und"
 
 
@@ -68,16 +69,17 @@ def language_model(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return model
 
 
-def mixture(likelihood: np.ndarray, text: np.ndarray, starts: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Language proportions of each text by expectation-maximisation within its ``allowed``
-    languages, and the log-likelihood reached. ``likelihood``: words by languages."""
-    words = np.diff(starts, append=len(likelihood))[:, None]
-    share = allowed / allowed.sum(1, keepdims=True)
-    for _ in range(ROUNDS):
-        joint = likelihood * share[text]
-        share = np.add.reduceat(joint / (joint.sum(1, keepdims=True) + 1e-30), starts) / words
-    reached = np.log((likelihood * share[text]).sum(1) + 1e-30)
-    return share, np.add.reduceat(reached, starts)
+def mixture(likelihood: np.ndarray, sizes: np.ndarray, share: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Language proportions of each text by expectation-maximisation from the proportions
+    ``share`` (a language at zero stays out), and the log-likelihood of those before the last
+    step. ``likelihood``: languages by words; ``sizes``: words of each text."""
+    starts = np.cumsum(sizes) - sizes
+    for _ in range(rounds):
+        joint = likelihood * np.repeat(share, sizes, 1)
+        total = joint.sum(0) + np.float32(1e-30)
+        share = np.add.reduceat(joint / total, starts, 1) / sizes
+        share = (share / (share.sum(0) + 1e-30)).astype(np.float32)
+    return share, np.add.reduceat(np.log(total), starts)
 
 
 def infer(texts: list[str], table: np.ndarray) -> np.ndarray:
@@ -86,19 +88,20 @@ def infer(texts: list[str], table: np.ndarray) -> np.ndarray:
     buckets, first, text = trigrams(texts)
     if not len(first) or not table.shape[1]:
         return shares
-    words = np.add.reduceat(table[buckets], first)
-    likelihood = np.exp(words - words.max(1, keepdims=True))
-    present, starts, text = np.unique(text, return_index=True, return_inverse=True)
-    penalty = 0.5 * np.log(np.diff(starts, append=len(text)) + 1)
-    share, reached = mixture(likelihood, text, starts, np.ones((len(present), table.shape[1]), np.float32))
-    best, score = share, reached - penalty * table.shape[1]
-    rank = np.argsort(np.argsort(-share, kind="stable"), kind="stable")
-    for size in range(table.shape[1] - 1, 0, -1):
-        share, reached = mixture(likelihood, text, starts, (rank < size).astype(np.float32))
+    words = np.add.reduceat(np.take(table.T, buckets, 1), first, 1)
+    likelihood = np.exp(words - words.max(0))
+    present, sizes = np.unique(text, return_counts=True)
+    penalty, count = 0.5 * np.log(sizes + 1), table.shape[1]
+    whole, reached = mixture(likelihood, sizes, np.full((count, len(present)), 1 / count, np.float32), ROUNDS)
+    best, score = whole, reached - penalty * count
+    rank = np.argsort(np.argsort(-whole, 0, kind="stable"), 0, kind="stable")
+    for size in range(count - 1, 0, -1):
+        start = np.where(rank < size, whole + np.float32(1e-6), 0)
+        share, reached = mixture(likelihood, sizes, start / start.sum(0), REFINING_ROUNDS)
         better = reached - penalty * size > score
         score = np.where(better, reached - penalty * size, score)
-        best = np.where(better[:, None], share, best)
-    shares[present] = best
+        best = np.where(better, share, best)
+    shares[present] = best.T
     return shares
 
 
