@@ -21,16 +21,23 @@ CONSTANT_SHARE = 0.6  # of a leaf's lines that agree on a token, and of a templa
 FIELD = "<*>"
 
 
-def masked(line: Column) -> Column:
-    """The line with single blanks, and a field in place of every token with a digit."""
-    line = F.trim(F.when(line.rlike(r"[\t\r\f\x0B]|  "), F.regexp_replace(line, r"[\s\x0B]+", " ")).otherwise(line))
+def single_blanks(line: Column) -> Column:
+    uneven = line.contains("  ") | line.contains("\t") | line.contains("\r")
+    return F.trim(F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
+
+
+def with_fields(line: Column) -> Column:
+    """A field in place of every token that holds a digit."""
     return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(line)
 
 
 def tree_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line that is long enough to be a template: ``row, line_no, line, leaf``."""
-    lines = docs.select(row_key(id_col, text_col).alias("row"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", masked(F.col("line")))
+    """Every line that is long enough to be a template: ``row, line_no, line, leaf``.
+
+    Lines are rewritten inside the array, before they become rows, so that filters on them
+    don't repeat the work."""
+    lines = F.transform(F.transform(F.split(text_col, "\n"), single_blanks), with_fields)
+    lines = docs.select(row_key(id_col, text_col).alias("row"), F.posexplode(lines).alias("line_no", "line"))
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     return lines.where(tokens >= SHORTEST).withColumn("leaf", F.xxhash64(tokens, F.substring_index("line", " ", LEADING_TOKENS)))
 

@@ -31,6 +31,7 @@ class FragmentEncoder:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         self.whole = Tokenizer.from_str(definition)
+        self.normalizer, self.pre_tokenizer = self.whole.normalizer, self.whole.pre_tokenizer
         suffix = spec["model"]["end_of_word_suffix"]
         plain = spec | {"added_tokens": [], "normalizer": None, "pre_tokenizer": None}
         self.word_end = Tokenizer.from_str(json.dumps(plain))
@@ -49,7 +50,7 @@ class FragmentEncoder:
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
-                for word, _ in self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(part)):
+                for word, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(part)):
                     ids += self.encode_word(word)
         return ids
 
