@@ -1,93 +1,101 @@
 """Byte-pair encoding of whole documents by forced-boundary splitting.
 
 Two neighbouring bytes that stand side by side in no vocabulary token can never be merged,
-so a cut between them is certain. White space occurs in no token of the vocabulary, which
-gives the coarse cuts; inside a piece between them, the table of joined byte pairs gives
-the rest. Every fragment is encoded on its own and the token ids are put together again."""
+so a cut between them is certain. White space occurs in no token of such a vocabulary, and
+its word pattern sets the other cuts. The fragments between are encoded on their own, each
+distinct one once, and the token ids are put together again."""
 
 from __future__ import annotations
 
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quarry.llm.codepoints import chunks
 from quarry.sources.tables import input_table
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_PIECES = 200_000  # per Python worker; the cache starts afresh beyond it
+CACHED_FRAGMENTS = 200_000  # per Python worker; the cache starts afresh beyond it
 
 
 class FragmentEncoder:
     """Encodes as the tokenizer of ``definition`` (its JSON) does without adding special
-    tokens. For BPE vocabularies with a word-end suffix that drop white space."""
+    tokens. For BPE vocabularies with word-end marks that drop white space."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        self.whole = Tokenizer.from_str(definition)
-        self.normalizer, self.pre_tokenizer = self.whole.normalizer, self.whole.pre_tokenizer
-        suffix = spec["model"]["end_of_word_suffix"]
-        plain = spec | {"added_tokens": [], "normalizer": None, "pre_tokenizer": None}
-        self.word_end = Tokenizer.from_str(json.dumps(plain))
-        self.word_part = Tokenizer.from_str(json.dumps(plain | {"model": spec["model"] | {"end_of_word_suffix": None}}))
-        tokens = [token.removesuffix(suffix) for token in spec["model"]["vocab"]]
-        self.joined = {token[i : i + 2] for token in tokens for i in range(len(token) - 1)}
-        self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        vocabulary, mark = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        self.normalizer = Tokenizer.from_str(definition).normalizer
+        self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        bytes_only = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        by_blank = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytes_only]}
+        plain = spec | {"added_tokens": [], "normalizer": None, "pre_tokenizer": by_blank, "truncation": None, "padding": None}
+        self.fragments = Tokenizer.from_str(json.dumps(plain))
+        self.names = {token: name for name, token in vocabulary.items()}
+        self.last = np.zeros(max(self.names) + 1, bool)
+        self.last[[token for name, token in vocabulary.items() if name.endswith(mark)]] = True
+        self.special = {token["content"]: (np.int32(token["id"]).tobytes(), token["content"]) for token in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.ids: dict[str, bytes] = {}
-        self.decoded: dict[str, str] = {}
+        self.known = dict(self.special)
 
-    def encode_piece(self, piece: str) -> list[int]:
-        """Token ids of a piece of text without blanks, special tokens included."""
-        ids: list[int] = []
-        for part in self.special_pattern.split(piece):
+    def split(self, text: str) -> list[str]:
+        """Fragments of a text in order, special tokens among them."""
+        found: list[str] = []
+        for part in self.special_pattern.split(text) if "<|" in text else [text]:
             if part in self.special:
-                ids.append(self.special[part])
-            elif part:
-                for word, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(part)):
-                    ids += self.encode_word(word)
-        return ids
-
-    def encode_word(self, word: str) -> list[int]:
-        """Cut a word (one character per byte) where no token can reach across."""
-        cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined), len(word)]
-        ids: list[int] = []
-        for start, end in zip(cuts, cuts[1:]):
-            model = self.word_end if end == len(word) else self.word_part
-            ids += model.encode(word[start:end], add_special_tokens=False).ids
-        return ids
-
-    def encode(self, text: str | None) -> tuple[bytes, str]:
-        """Token ids as 32-bit integers, and the text they decode to."""
-        pieces = [p for p in (text or "").replace("\n", " ").split(" ") if p]
-        new = {piece for piece in pieces if piece not in self.ids}
-        if len(self.ids) + len(new) > CACHED_PIECES:
-            self.ids.clear()
-            self.decoded.clear()
-            new = set(pieces)
-        for piece in new:
-            ids = self.encode_piece(piece)
-            self.ids[piece] = np.array(ids, np.int32).tobytes()
-            self.decoded[piece] = self.whole.decode(ids, skip_special_tokens=False)
-        return b"".join(map(self.ids.__getitem__, pieces)), " ".join(filter(None, map(self.decoded.__getitem__, pieces)))
+                found.append(part)
+            else:
+                # the tokenizer lower-cases a sigma without regard to its place; all else is as in Python
+                plain = unicodedata.normalize("NFC", part).lower() if "Σ" not in part else self.normalizer.normalize_str(part)
+                found += self.pattern.findall(plain)
+        return found
+
+    def learn(self, fragments: list[str]) -> None:
+        """Encode new fragments in one call, set apart by blanks: a word-end mark ends each."""
+        ids = np.array(self.fragments.encode(" ".join(fragments), add_special_tokens=False).ids, np.int32)
+        names, packed, start = [self.names[token] for token in ids.tolist()], ids.tobytes(), 0
+        for fragment, end in zip(fragments, (np.flatnonzero(self.last[ids]) + 1).tolist()):
+            self.known[fragment] = packed[4 * start : 4 * end], " ".join(names[start:end])
+            start = end
+
+    def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
+        """For each text its token ids, as 32-bit integers, and the text they decode to."""
+        encoded = []
+        for text in texts:
+            fragments = self.split(text)
+            new = list({fragment for fragment in fragments if fragment not in self.known})
+            if len(self.known) + len(new) > CACHED_FRAGMENTS:
+                self.known = dict(self.special)
+                new = list(set(fragments) - self.special.keys())
+            if new:
+                self.learn(new)
+            pairs = [self.known[fragment] for fragment in fragments]
+            encoded.append((b"".join([ids for ids, _ in pairs]), " ".join([name for _, name in pairs])))
+        return encoded
 
 
 def encode_batches(definition: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = FragmentEncoder(definition)
         for batch in batches:
-            encoded = [encoder.encode(text.as_py()) for text in batch.column(1)]
-            offsets = np.cumsum([0, *(len(ids) // 4 for ids, _ in encoded)], dtype=np.int32)
-            values = pa.array(np.frombuffer(b"".join(ids for ids, _ in encoded), np.int32))
-            tokens = pa.ListArray.from_arrays(pa.array(offsets), values)
-            decoded = pa.array([text for _, text in encoded], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), tokens, decoded], ["id", "tokens", "decoded"])
+            done = 0
+            for texts in chunks(batch.column(1)):
+                encoded = encoder.encode(texts)
+                offsets = np.cumsum([0, *(len(ids) // 4 for ids, _ in encoded)], dtype=np.int32)
+                values = pa.array(np.frombuffer(b"".join([ids for ids, _ in encoded]), np.int32))
+                tokens = pa.ListArray.from_arrays(pa.array(offsets), values)
+                columns = [batch.column(0)[done : done + len(texts)], tokens, pa.array([text for _, text in encoded], pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "tokens", "decoded"])
+                done += len(texts)
 
     return run
 

@@ -112,9 +112,9 @@ def test_tokens_match_the_tokenizer(documents, texts):
     for i, text in enumerate(texts):
         ids = whole.encode(text or "", add_special_tokens=False).ids
         assert (got[i]["tokens"], got[i]["decoded"]) == (ids, whole.decode(ids, skip_special_tokens=False))
-    for text in ["<|endoftext|>don't<|startoftext|>!!", "İΣς ẛ̣ a\x1cb\x85c", "é́ ½ ٣ 😀👩‍👩‍👧 你好"]:
+    for text in ["<|endoftext|>don't<|startoftext|>!!", "İΣς ẛ̣ a\x1cb\x85c", "é́ ½ ٣ 😀👩‍👩‍👧 你好", "don't\n<|endoftext|> é " * 900]:
         ids = whole.encode(text, add_special_tokens=False).ids
-        assert encoder.encode(text)[1] == whole.decode(ids, skip_special_tokens=False)
+        assert encoder.encode([text])[0][1] == whole.decode(ids, skip_special_tokens=False)
 
 
 # Addresses and numbers below are made up for the test.
