@@ -2,41 +2,33 @@
 function callable from SQL.
 
 Prefer SQL-bodied functions (``register_sql_function``): the analyzer inlines
-them, so they stay JVM-side inside whole-stage codegen. A Python function becomes
-an Arrow-batched pandas UDF, never a row-at-a-time one.
+them, so they stay JVM-side inside whole-stage codegen. A Python function is called
+row by row in a Python worker, with Arrow batches between it and the JVM.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def vectorized(fn: Callable[..., object], return_type: str) -> Callable[..., Column]:
-    """Wrap a per-value Python function as an Arrow-batched pandas UDF. Nulls reach
-    ``fn`` as ``None`` and its ``None`` results become null."""
-
-    def batch(*series: pd.Series) -> pd.Series:
-        frame = pd.concat(series, axis=1)
-        return pd.Series(
-            [fn(*[None if pd.isna(v) else v for v in row]) for row in frame.itertuples(index=False, name=None)],
-            dtype=object,
-        )
-
-    return F.pandas_udf(batch, return_type)
+def python_function(fn: Callable[..., object], return_type: str) -> Callable[..., Column]:
+    """A Python function as a column function. Values travel in Arrow batches and keep
+    their type (large integers beside nulls, NaN); ``fn`` runs once per row and gets nulls
+    as ``None``."""
+    return F.udf(fn, return_type, useArrow=True)
 
 
 def apply_function(df: DataFrame, name: str, fn: Callable[..., object], return_type: str, *cols: str) -> DataFrame:
     """Add column ``name`` computed by the user's scalar function over ``cols``."""
-    return df.withColumn(name, vectorized(fn, return_type)(*[F.col(c) for c in cols]))
+    return df.withColumn(name, python_function(fn, return_type)(*[F.col(c) for c in cols]))
 
 
 def register_function(spark: SparkSession, name: str, fn: Callable[..., object], return_type: str) -> Callable[..., Column]:
     """Register a Python scalar function under ``name`` for SQL and ``expr`` use."""
-    return spark.udf.register(name, vectorized(fn, return_type))
+    return spark.udf.register(name, python_function(fn, return_type))
 
 
 def register_sql_function(spark: SparkSession, name: str, params: str, return_type: str, body: str) -> None:

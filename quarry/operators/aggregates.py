@@ -94,7 +94,8 @@ def average_by_key(df: DataFrame, key: str, value: str, truncate: bool = True, n
     """Mean of ``value`` per key; ``truncate`` gives the floor of sum / count as a
     whole number, computed from exact integer sums."""
     if truncate:
-        mean = F.floor(F.sum(value).cast("decimal(38,0)") / F.count(value)).cast("bigint")
+        total, count = F.sum(value).cast("decimal(38,0)"), F.count(value).cast("decimal(20,0)")
+        mean = F.call_function("div", total - F.pmod(total, count), F.nullif(count, F.lit(0))).cast("bigint")
     else:
         mean = F.avg(value)
     return df.groupBy(key).agg(mean.alias(name))

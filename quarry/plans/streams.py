@@ -39,12 +39,11 @@ from quarry.streaming.sinks import (
     start_batches,
     start_complete,
 )
-from quarry.streaming.sources import stream_json, stream_lines, stream_parquet, stream_table, stream_topic
+from quarry.streaming.sources import stream_json, stream_lines, stream_parquet, stream_table, stream_topic, table_pattern
 from quarry.streaming.messaging import record_outcomes
 
-# How far behind the newest broker time a redelivered record may arrive and still be
-# recognised as a copy; older state is evicted.
-REDELIVERY_DELAY = "1 hour"
+# Clicks reach the stream up to two hours late.
+CLICK_DELAY = "2 hours"
 # Impression id of the end-of-stream marker rows that close the click streams.
 END_OF_STREAM = "__end_of_stream__"
 
@@ -57,13 +56,19 @@ def _where(spark: SparkSession, name: str, sink: str | None, checkpoint: str | N
 # ---------------------------------------------------------------- topics
 
 
-def topic_stream(spark: SparkSession, root: str, topic: str, delay: str = REDELIVERY_DELAY) -> DataFrame:
+def topic_stream(spark: SparkSession, root: str, topic: str, redelivered_within: str | None = None) -> DataFrame:
     """Records of ``topic`` as a stream, each (partition, offset) once, value as text.
 
-    Copies are recognised within ``delay`` of broker time (a redelivered copy carries
-    the same timestamp), so the dedupe state is bounded by the watermark."""
-    frame = stream_topic(spark, root, topic, glob="order_messages.parquet")
-    once = frame.withWatermark("timestamp", delay).dropDuplicates(["topic", "partition", "offset", "timestamp"])
+    No record is lost, however late it comes. By default a copy is recognised whenever it
+    arrives, so the ids seen are kept for the life of the query. ``redelivered_within``
+    bounds that state by arrival time: copies that arrive later than this after the first
+    one pass as new records."""
+    frame = stream_topic(spark, table_pattern(root, "order_messages"), topic)
+    ids = ["topic", "partition", "offset"]
+    if redelivered_within:
+        once = frame.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", redelivered_within).dropDuplicatesWithinWatermark(ids)
+    else:
+        once = frame.dropDuplicates(ids)
     return once.select("key", F.decode("value", "UTF-8").alias("value"), "topic", "partition", "offset", "timestamp")
 
 
@@ -375,15 +380,16 @@ def stream_click_attribution(
     return spark.read.parquet(sink)
 
 
-def stream_campaign_clicks(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None, within: str = ATTRIBUTION_WINDOW) -> DataFrame:
-    """Hourly attributed clicks per campaign (windows on impression time).
+def stream_campaign_clicks(spark: SparkSession, root: str, sink: str | None = None, checkpoint: str | None = None, within: str = ATTRIBUTION_WINDOW, delay: str = CLICK_DELAY) -> DataFrame:
+    """Hourly attributed clicks per campaign (windows on impression time). Rows up to
+    ``delay`` behind the newest one are joined.
 
     Two chained queries: the interval join appends matched pairs to a folder, and a
     second stream over that folder counts pairs per window and campaign."""
     sink, checkpoint = _where(spark, "campaign-clicks", sink, checkpoint)
     imps, clicks = _ad_streams(spark, root, None)
     cond = interval_condition("impression_id", "click_id", "impression_time", "click_time", within)
-    pairs = stream_interval_join(imps, clicks, cond, "impression_time", "click_time", "30 minutes", "inner")
+    pairs = stream_interval_join(imps, clicks, cond, "impression_time", "click_time", delay, "inner")
     run(start(pairs.select("impression_time", "campaign_name"), f"{checkpoint}/pairs", "append", f"{sink}/pairs", "parquet", "once"))
     counts = windowed(
         stream_parquet(spark, f"{sink}/pairs"), "impression_time", "1 hour", by=("campaign_name",), aggs=(F.count(F.lit(1)).alias("clicks"),)

@@ -28,9 +28,16 @@ def stream_parquet(spark: SparkSession, folder: str, glob: str | None = None, ma
     return reader.parquet(folder)
 
 
+def table_pattern(root: str, name: str) -> str:
+    """Path of a raw table, written as a pattern with a single match. A stream accepts a
+    pattern for a single file as well as for a folder of part files, to which more may come."""
+    return f"{root.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Raw table ``name`` of the data folder ``root`` read as a stream."""
-    return stream_parquet(spark, root, f"{name}.parquet", max_files)
+    """Raw table ``name`` of the data folder ``root`` read as a stream: one file, or a
+    folder whose new files are picked up."""
+    return stream_parquet(spark, table_pattern(root, name), max_files=max_files)
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None, glob: str | None = None) -> DataFrame:

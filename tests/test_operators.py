@@ -301,3 +301,16 @@ def test_collect_by_key_in_chunks_keeps_order(spark):
     got = {r.k: ([str(x) for x in r.dates], r.n) for r in chunked.collect()}
     assert got == {1: (["2023-12-31", "2024-01-09", "2024-01-09", "2024-03-01", "2024-03-05"], 5), 2: ([], 0)}
     assert got == {r.k: ([str(x) for x in r.dates], r.n) for r in plain.collect()}
+
+
+def test_integer_mean_is_the_floor_of_exact_sums(spark):
+    near_three = spark.range(3_000_000).select(F.lit(1).alias("age"), F.when(F.col("id") == 0, 2).otherwise(3).alias("friends"))
+    assert agg.average_by_key(near_three, "age", "friends").first().avg == 2
+    below_zero = spark.createDataFrame([(1, -1), (1, -2), (2, None)], "age int, friends int")
+    assert {r.age: r.avg for r in agg.average_by_key(below_zero, "age", "friends").collect()} == {1: -2, 2: None}
+
+
+def test_python_functions_keep_large_integers_and_nan(spark):
+    rows = spark.createDataFrame([(9007199254740993, float("nan")), (None, 1.0)], "n long, x double").coalesce(1)
+    assert [r.m for r in apply_function(rows, "m", lambda n: n, "long", "n").collect()] == [9007199254740993, None]
+    assert [r.m for r in apply_function(rows, "m", lambda x: str(x), "string", "x").collect()] == ["nan", "1.0"]

@@ -142,5 +142,5 @@ def test_interval_join_state_is_cleaned_by_watermark(spark, data_dir, tmp_path):
 def test_redelivery_dedupe_is_bounded_by_watermark(spark, data_dir, tmp_path):
     from quarry.plans import streams
 
-    p = _streamed_plan(streams.topic_stream(spark, data_dir, "orders"), tmp_path)
-    assert "StreamingDeduplicate" in p and "EventTimeWatermark" in p and "timestamp" in p.split("StreamingDeduplicate")[1].split("]")[0]
+    p = _streamed_plan(streams.topic_stream(spark, data_dir, "orders", redelivered_within="1 hour"), tmp_path)
+    assert "StreamingDeduplicateWithinWatermark" in p

@@ -369,3 +369,13 @@ def test_spend_by_state_with_a_lateness_bound(spark, data_dir, tmp_path):
     bounded = streams.stream_card_spend_by_state(spark, data_dir, str(tmp_path / "b"), str(tmp_path / "b_ck"), delay="2 hours")
     # read as one micro-batch, no transaction is behind the watermark
     assert sorted(map(tuple, bounded.collect()), key=repr) == sorted(map(tuple, unbounded.collect()), key=repr)
+
+
+def test_topic_delivered_partition_by_partition_loses_nothing(spark, data_dir, tmp_path):
+    topic = spark.read.parquet(f"{data_dir}/order_messages.parquet").where("topic = 'orders'")
+    folder, sink, checkpoint = str(tmp_path / "order_messages.parquet"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    for partition in range(3, -1, -1):
+        topic.where(F.col("partition") == partition).coalesce(1).write.mode("append").parquet(folder)
+        copied = streams.stream_topic_ingest(spark, str(tmp_path), sink, checkpoint)
+    assert copied.count() == copied.select("partition", "offset").distinct().count()
+    assert copied.count() == topic.select("partition", "offset").distinct().count()
