@@ -24,7 +24,7 @@ from quarry.llm.codepoints import chunks
 from quarry.sources.tables import input_table
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_FRAGMENTS = 200_000  # per Python worker; the cache starts afresh beyond it
+CACHED_FRAGMENTS = 150_000  # per Python worker, and as many again from before
 
 
 class FragmentEncoder:
@@ -46,6 +46,7 @@ class FragmentEncoder:
         self.special = {token["content"]: (np.int32(token["id"]).tobytes(), token["content"]) for token in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.known = dict(self.special)
+        self.older: dict[str, tuple[bytes, str]] = {}
 
     def split(self, text: str) -> list[str]:
         """Fragments of a text in order, special tokens among them."""
@@ -68,16 +69,21 @@ class FragmentEncoder:
             start = end
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
-        """For each text its token ids, as 32-bit integers, and the text they decode to."""
+        """For each text its token ids, as 32-bit integers, and the text they decode to.
+
+        New fragments of all texts are encoded together. A full cache is set aside and a new
+        one begun; fragments still in use move over."""
+        split = [self.split(text) for text in texts]
+        new = set().union(*split).difference(self.known)
+        if len(self.known) + len(new) > CACHED_FRAGMENTS:
+            self.older, self.known = self.known, dict(self.special)
+            new = set().union(*split).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((fragment, self.older[fragment]) for fragment in again)
+        if len(new) > len(again):
+            self.learn(list(new - again))
         encoded = []
-        for text in texts:
-            fragments = self.split(text)
-            new = list({fragment for fragment in fragments if fragment not in self.known})
-            if len(self.known) + len(new) > CACHED_FRAGMENTS:
-                self.known = dict(self.special)
-                new = list(set(fragments) - self.special.keys())
-            if new:
-                self.learn(new)
+        for fragments in split:
             pairs = [self.known[fragment] for fragment in fragments]
             encoded.append((b"".join([ids for ids, _ in pairs]), " ".join([name for _, name in pairs])))
         return encoded
