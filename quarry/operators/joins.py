@@ -87,7 +87,8 @@ def lookup(
     found = F.coalesce(F.map_contains_key(table, k), F.lit(False))
     value = F.element_at(table, k)
     if not strict:
-        return df.where(found).withColumn(out, value)
+        # a plain list of keys reaches the file scan as a pushed filter; the map does not
+        return df.where(k.isin(*pairs[::2])).withColumn(out, value)
     missing = F.raise_error(F.concat(F.lit("key not in lookup map: "), F.coalesce(k.cast("string"), F.lit("null"))))
     return df.withColumn(out, F.when(found, value).otherwise(missing.cast(value_type)))
 

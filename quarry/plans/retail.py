@@ -95,13 +95,19 @@ FROM weekly
 
 def country_month_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue, distinct invoices, distinct customers and returned lines per
-    country."""
-    lines = _lines(spark, root)
-    return lines.groupBy("country", month_start("invoice_date").alias("month")).agg(
-        F.sum(line_value("quantity", "unit_price")).cast("decimal(18,2)").alias("revenue"),
+    country.
+
+    Lines are summed per invoice and customer first, so the distinct counts see one row
+    for each of those instead of every line."""
+    invoices = _lines(spark, root).groupBy("country", month_start("invoice_date").alias("month"), "invoice_no", "customer_id").agg(
+        F.sum(line_value("quantity", "unit_price")).alias("value"),
+        F.count_if(F.col("quantity") < 0).alias("returned"),
+    )
+    return invoices.groupBy("country", "month").agg(
+        F.sum("value").cast("decimal(18,2)").alias("revenue"),
         F.count_distinct("invoice_no").alias("invoices"),
         F.count_distinct("customer_id").alias("customers"),
-        F.count_if(F.col("quantity") < 0).alias("returned_lines"),
+        F.sum("returned").alias("returned_lines"),
     )
 
 
