@@ -3,8 +3,9 @@
 A line's leaf in the tree is given by its number of tokens and its leading tokens; tokens
 that hold a digit are variable from the start. Inside a leaf, positions where the lines
 disagree are variable fields too. Lines that fit the leaf's template are the same line with
-other values. Templates that recur across documents are dropped everywhere but in the first
-document that has them, so no content is lost altogether."""
+other values. Lines too short for a template are compared as they are. What recurs across
+documents is dropped everywhere but in the first document that has it, so no content is
+lost altogether."""
 
 from __future__ import annotations
 
@@ -15,7 +16,7 @@ from quarry.llm.rows import free_name, row_key, saved
 from quarry.sources.tables import input_table
 
 LEADING_TOKENS = 3
-SHORTEST = 3
+TEMPLATE_TOKENS = 3  # a shorter template could match unrelated lines
 RECURS_IN = 10
 CONSTANT_SHARE = 0.6  # of a leaf's lines that agree on a token, and of a template's positions that are constant
 FIELD = "<*>"
@@ -31,15 +32,18 @@ def with_fields(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(line)
 
 
-def tree_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line that is long enough to be a template: ``row, line_no, line, leaf``.
+def document_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every line that is not empty: ``row, line_no, exact, line, leaf``. ``line`` has
+    fields, ``exact`` identifies the line as it is. Lines too short for a template have no leaf.
 
     Lines are rewritten inside the array, before they become rows, so that filters on them
     don't repeat the work."""
-    lines = F.transform(F.transform(F.split(text_col, "\n"), single_blanks), with_fields)
-    lines = docs.select(row_key(id_col, text_col).alias("row"), F.posexplode(lines).alias("line_no", "line"))
+    both = lambda line: F.struct(F.xxhash64(line).alias("exact"), with_fields(line).alias("line"))
+    lines = F.transform(F.transform(F.split(text_col, "\n"), single_blanks), both)
+    lines = docs.select(row_key(id_col, text_col).alias("row"), F.posexplode(lines).alias("line_no", "found")).select("row", "line_no", "found.*")
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    return lines.where(tokens >= SHORTEST).withColumn("leaf", F.xxhash64(tokens, F.substring_index("line", " ", LEADING_TOKENS)))
+    leaf = F.when(tokens >= TEMPLATE_TOKENS, F.xxhash64(tokens, F.substring_index("line", " ", LEADING_TOKENS)))
+    return lines.where("line != ''").withColumn("leaf", leaf)
 
 
 def leaf_templates(lines: DataFrame) -> DataFrame:
@@ -55,19 +59,26 @@ def leaf_templates(lines: DataFrame) -> DataFrame:
     return templates.where(constant >= CONSTANT_SHARE * F.size("template"))
 
 
-def recurring_lines(docs: DataFrame, id_col: str, text_col: str, recurs_in: int) -> DataFrame:
-    """Lines to drop: ``row, dropped`` with the sorted numbers of each document's lines."""
-    every = tree_lines(docs, id_col, text_col)
+def named_templates(every: DataFrame, recurs_in: int) -> DataFrame:
+    """The lines that can recur as a template: ``row, line_no, name``, equal for equal templates."""
     leaves = saved(every.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= recurs_in).select("leaf"), "template-leaves")
-    found = saved(every.join(leaves, "leaf").withColumn("hash", F.xxhash64("line")), "template-lines")
+    found = saved(every.join(leaves, "leaf").select("row", "line_no", "leaf", "line", F.xxhash64("line").alias("hash")), "template-lines")
     lines = found.groupBy("leaf", "hash").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("line"))
     fits = F.forall(F.zip_with(F.split("line", " "), "template", lambda t, p: (p == FIELD) | (t == p)), lambda same: same)
     template = F.when(F.coalesce(fits, F.lit(False)), F.xxhash64("template")).otherwise(F.col("hash"))
-    named = saved(lines.join(leaf_templates(lines), "leaf", "left").select("leaf", "hash", template.alias("template")), "template-names")
-    uses = found.select("row", "line_no", "leaf", "hash").join(named, ["leaf", "hash"])
-    documents = uses.select("leaf", "template", "row").distinct().groupBy("leaf", "template")
+    named = saved(lines.join(leaf_templates(lines), "leaf", "left").select("leaf", "hash", F.xxhash64("leaf", template).alias("name")), "template-names")
+    return found.select("row", "line_no", "leaf", "hash").join(named, ["leaf", "hash"]).select("row", "line_no", "name")
+
+
+def recurring_lines(docs: DataFrame, id_col: str, text_col: str, recurs_in: int) -> DataFrame:
+    """Lines to drop: ``row, dropped`` with the sorted numbers of each document's lines."""
+    every = saved(document_lines(docs, id_col, text_col), "document-lines")
+    exact = every.where(F.col("leaf").isNull()).select("row", "line_no", F.col("exact").alias("name"))
+    often = saved(exact.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= recurs_in).select("name"), "exact-names")
+    uses = saved(exact.join(often, "name").select("row", "line_no", "name").union(named_templates(every, recurs_in)), "line-uses")
+    documents = uses.select("name", "row").distinct().groupBy("name")
     recurring = documents.agg(F.count(F.lit(1)).alias("docs"), F.min("row").alias("first")).where(F.col("docs") >= recurs_in)
-    later = uses.join(saved(recurring, "templates"), ["leaf", "template"]).where(F.col("row") != F.col("first"))
+    later = uses.join(saved(recurring, "recurring-names"), "name").where(F.col("row") != F.col("first"))
     return later.groupBy("row").agg(F.array_sort(F.collect_set("line_no")).alias("dropped"))
 
 

@@ -105,6 +105,16 @@ def test_recurring_lines_stay_only_in_their_first_document(spark, documents, tex
     assert [r["text"] for r in line_templates.drop_recurring_lines(fields).orderBy("doc_id").collect()].count("") in (0, 14)
 
 
+def dropped_lines(spark, lines):
+    """How many lines go, each line being a document."""
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    return line_templates.drop_recurring_lines(docs).agg(F.sum("n_dropped")).first()[0]
+
+
+def test_short_lines_recur_as_they_are(spark):
+    assert dropped_lines(spark, [f"Read more\nShare\n\nchapter {i}" for i in range(12)]) == 22
+
+
 def test_tokens_match_the_tokenizer(documents, texts):
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
     got = by_id(tokens.encode_documents(documents))
