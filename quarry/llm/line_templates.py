@@ -3,8 +3,8 @@
 A line's leaf in the tree is given by its number of tokens and its leading tokens; tokens
 that hold a digit are variable from the start. Inside a leaf, positions where the lines
 disagree are variable fields too. Lines that fit the leaf's template are the same line with
-other values. Lines too short for a template are compared as they are. What recurs across
-documents is dropped everywhere but in the first document that has it, so no content is
+other values. Lines too short for a template are compared as they are, and so are long ones, where
+one repetition is enough. What recurs across documents is dropped everywhere but in the first document that has it, so no content is
 lost altogether."""
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from quarry.sources.tables import input_table
 LEADING_TOKENS = 3
 TEMPLATE_TOKENS = 3  # a shorter template could match unrelated lines
 RECURS_IN = 10
+LONG_LINE = 80  # characters, about 13 words; equal lines of this length are copies, not chance
 CONSTANT_SHARE = 0.6  # of a leaf's lines that agree on a token, and of a template's positions that are constant
 FIELD = "<*>"
 
@@ -33,12 +34,12 @@ def with_fields(line: Column) -> Column:
 
 
 def document_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line that is not empty: ``row, line_no, exact, line, leaf``. ``line`` has
-    fields, ``exact`` identifies the line as it is. Lines too short for a template have no leaf.
+    """Every line that is not empty: ``row, line_no, exact, long, line, leaf``. ``line``
+    has fields, ``exact`` identifies the line as it is. Lines too short for a template have no leaf.
 
     Lines are rewritten inside the array, before they become rows, so that filters on them
     don't repeat the work."""
-    both = lambda line: F.struct(F.xxhash64(line).alias("exact"), with_fields(line).alias("line"))
+    both = lambda line: F.struct(F.xxhash64(line).alias("exact"), (F.length(line) >= LONG_LINE).alias("long"), with_fields(line).alias("line"))
     lines = F.transform(F.transform(F.split(text_col, "\n"), single_blanks), both)
     lines = docs.select(row_key(id_col, text_col).alias("row"), F.posexplode(lines).alias("line_no", "found")).select("row", "line_no", "found.*")
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
@@ -73,11 +74,13 @@ def named_templates(every: DataFrame, recurs_in: int) -> DataFrame:
 def recurring_lines(docs: DataFrame, id_col: str, text_col: str, recurs_in: int) -> DataFrame:
     """Lines to drop: ``row, dropped`` with the sorted numbers of each document's lines."""
     every = saved(document_lines(docs, id_col, text_col), "document-lines")
-    exact = every.where(F.col("leaf").isNull()).select("row", "line_no", F.col("exact").alias("name"))
-    often = saved(exact.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= recurs_in).select("name"), "exact-names")
-    uses = saved(exact.join(often, "name").select("row", "line_no", "name").union(named_templates(every, recurs_in)), "line-uses")
-    documents = uses.select("name", "row").distinct().groupBy("name")
-    recurring = documents.agg(F.count(F.lit(1)).alias("docs"), F.min("row").alias("first")).where(F.col("docs") >= recurs_in)
+    least = F.when(F.col("long"), min(2, recurs_in)).otherwise(recurs_in)
+    exact = every.where(F.col("long") | F.col("leaf").isNull()).select("row", "line_no", F.col("exact").alias("name"), least.alias("least"))
+    often = saved(exact.groupBy("name", "least").agg(F.count(F.lit(1)).alias("n")).where("n >= least").select("name"), "exact-names")
+    templates = named_templates(every, recurs_in).withColumn("least", F.lit(recurs_in))
+    uses = saved(exact.join(often, "name").select("row", "line_no", "name", "least").union(templates), "line-uses")
+    documents = uses.select("name", "least", "row").distinct().groupBy("name", "least")
+    recurring = documents.agg(F.count(F.lit(1)).alias("docs"), F.min("row").alias("first")).where("docs >= least").select("name", "first")
     later = uses.join(saved(recurring, "recurring-names"), "name").where(F.col("row") != F.col("first"))
     return later.groupBy("row").agg(F.array_sort(F.collect_set("line_no")).alias("dropped"))
 
@@ -92,7 +95,8 @@ def without_lines(text: Column, dropped: Column) -> Column:
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", recurs_in: int = RECURS_IN) -> DataFrame:
     """The documents without the lines whose template occurs in ``recurs_in`` documents or
-    more, all columns kept, and ``n_dropped`` more. The first document, by id, keeps them.
+    more, and without long lines that an earlier document has; all columns kept, and
+    ``n_dropped`` more. The first document, by id, keeps them.
 
     No document goes: one whose lines all recur is left with an empty text. Null texts stay
     null. Rows equal in id and text count as one document and lose the same lines."""

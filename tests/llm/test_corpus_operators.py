@@ -95,11 +95,15 @@ def test_repeated_passages_match_a_scan(documents, texts):
 
 def test_recurring_lines_stay_only_in_their_first_document(spark, documents, texts):
     got = by_id(line_templates.drop_recurring_lines(documents))
+    earlier = set()
     for i, text in enumerate(texts):
         first = 19 - 3  # the first of the fifteen texts with the recurring line
         lines = None if text is None else text.split("\n")
         if i > first and lines and "All rights are reserved 2019" in lines:
             lines.remove("All rights are reserved 2019")
+        if lines:
+            lines = [line for line in lines if len(line) < line_templates.LONG_LINE or line not in earlier]
+            earlier.update(lines)
         assert got[i]["text"] == (None if lines is None else "\n".join(lines))
     fields = spark.createDataFrame([(i, f"Dear {'abcdefghijklmno'[i]}x you have new mail from us") for i in range(15)], "doc_id long, text string")
     assert [r["text"] for r in line_templates.drop_recurring_lines(fields).orderBy("doc_id").collect()].count("") in (0, 14)
@@ -115,6 +119,11 @@ def test_short_lines_recur_as_they_are(spark):
     assert dropped_lines(spark, [f"Read more\nShare\n\nchapter {i}" for i in range(12)]) == 22
 
 
+def test_long_lines_go_from_the_second_document_on(spark):
+    passage = "The harbour was closed for the winter, and nobody in town could say when the first ship would come back."
+    assert dropped_lines(spark, [f"{passage}\nIt was cold.", f"It was cold.\n{passage}", passage.replace("first", "1st"), passage.replace("first", "2nd")]) == 1
+
+
 def test_tokens_match_the_tokenizer(documents, texts):
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
     got = by_id(tokens.encode_documents(documents))
