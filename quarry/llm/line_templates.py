@@ -3,7 +3,7 @@
 A line's leaf in the tree is given by its number of tokens and its leading tokens; tokens
 that hold a digit are variable from the start. Inside a leaf, positions where the lines
 disagree are variable fields too. Lines that fit the leaf's template are the same line with
-other values. Lines too short for a template are compared as they are, and so are long ones, where
+other values; the rest of the leaf is divided further and can have templates of its own. Lines too short for a template are compared as they are, and so are long ones, where
 one repetition is enough. What recurs across documents is dropped everywhere but in the first document that has it, so no content is
 lost altogether."""
 
@@ -19,7 +19,7 @@ LEADING_TOKENS = 3
 TEMPLATE_TOKENS = 3  # a shorter template could match unrelated lines
 RECURS_IN = 10
 LONG_LINE = 80  # characters, about 13 words; equal lines of this length are copies, not chance
-CONSTANT_SHARE = 0.6  # of a leaf's lines that agree on a token, and of a template's positions that are constant
+CONSTANT_SHARE = 0.6  # of a group's distinct lines that agree on a token, and of a template's positions that are constant
 FIELD = "<*>"
 
 
@@ -47,28 +47,52 @@ def document_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.where("line != ''").withColumn("leaf", leaf)
 
 
-def leaf_templates(lines: DataFrame) -> DataFrame:
-    """The template of each leaf: ``leaf, template`` (tokens and fields). ``lines`` has each
-    distinct line once with its number of occurrences ``n``. Leaves whose lines have too
-    little in common have none."""
-    tokens = lines.select("leaf", "n", F.posexplode(F.split("line", " ")).alias("at", "token"))
-    votes = tokens.groupBy("leaf", "at", "token").agg(F.sum("n").alias("n"))
-    places = votes.groupBy("leaf", "at").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("total"))
+def group_templates(lines: DataFrame) -> DataFrame:
+    """One template for each group of distinct lines: ``group, template, at``. The template
+    is null where the lines have too little in common. ``at`` is the position to divide the
+    group by: of those where lines differ, the one with the fewest different tokens."""
+    tokens = lines.select("group", F.posexplode(F.split("line", " ")).alias("at", "token"))
+    votes = tokens.groupBy("group", "at", "token").agg(F.count(F.lit(1)).alias("n"))
+    places = votes.groupBy("group", "at").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
     token = F.when(F.col("top.n") >= CONSTANT_SHARE * F.col("total"), F.col("top.token")).otherwise(FIELD)
-    templates = places.groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", token.alias("token")))), lambda p: p["token"]).alias("template"))
+    template = F.transform(F.array_sort(F.collect_list(F.struct("at", token.alias("token")))), lambda p: p["token"])
+    found = places.groupBy("group").agg(template.alias("template"), F.min(F.when(F.col("kinds") > 1, F.struct("kinds", "at"))).alias("fewest"))
     constant = F.size(F.filter("template", lambda t: t != FIELD))
-    return templates.where(constant >= CONSTANT_SHARE * F.size("template"))
+    return found.select("group", F.when(constant >= CONSTANT_SHARE * F.size("template"), F.col("template")).alias("template"), F.col("fewest.at").alias("at"))
+
+
+def fitted_lines(lines: DataFrame, recurs_in: int) -> DataFrame | None:
+    """The distinct lines that fit a template with others: ``leaf, hash, template``.
+
+    Each pass settles the lines that fit their group's template and divides the others.
+    Groups with fewer lines than a template must have are left out. A group is divided at
+    each position once at most, so the passes end."""
+    settled, rest = None, lines.withColumn("group", F.col("leaf"))
+    while True:
+        groups = rest.groupBy("group").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("lines"))
+        rest = saved(rest.join(groups.where((F.col("n") >= recurs_in) & (F.col("lines") > 1)).select("group"), "group"), "template-groups")
+        if rest.isEmpty():
+            return settled
+        tokens = F.split("line", " ")
+        fits = F.forall(F.zip_with(tokens, "template", lambda t, p: (p == FIELD) | (t == p)), lambda same: same)
+        judged = saved(rest.join(group_templates(rest), "group").withColumn("fits", F.coalesce(fits, F.lit(False))), "judged-lines")
+        fitting = judged.where("fits").select("leaf", "hash", F.xxhash64("template").alias("template"))
+        settled = fitting if settled is None else settled.union(fitting)
+        part = F.xxhash64("group", "at", F.get(tokens, F.col("at")))
+        rest = judged.where("not fits").select("leaf", "hash", "n", "line", part.alias("group"))
 
 
 def named_templates(every: DataFrame, recurs_in: int) -> DataFrame:
     """The lines that can recur as a template: ``row, line_no, name``, equal for equal templates."""
     leaves = saved(every.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= recurs_in).select("leaf"), "template-leaves")
     found = saved(every.join(leaves, "leaf").select("row", "line_no", "leaf", "line", F.xxhash64("line").alias("hash")), "template-lines")
-    lines = found.groupBy("leaf", "hash").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("line"))
-    fits = F.forall(F.zip_with(F.split("line", " "), "template", lambda t, p: (p == FIELD) | (t == p)), lambda same: same)
-    template = F.when(F.coalesce(fits, F.lit(False)), F.xxhash64("template")).otherwise(F.col("hash"))
-    named = saved(lines.join(leaf_templates(lines), "leaf", "left").select("leaf", "hash", F.xxhash64("leaf", template).alias("name")), "template-names")
-    return found.select("row", "line_no", "leaf", "hash").join(named, ["leaf", "hash"]).select("row", "line_no", "name")
+    lines = saved(found.groupBy("leaf", "hash").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("line")), "distinct-lines")
+    fitted = fitted_lines(lines, recurs_in)
+    named = lines.withColumn("template", F.col("hash")) if fitted is None else lines.join(fitted, ["leaf", "hash"], "left")
+    named = named.select("leaf", "hash", "n", F.xxhash64("leaf", F.coalesce("template", "hash")).alias("name"))
+    often = named.groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= recurs_in).select("name")
+    names = saved(named.join(often, "name").select("leaf", "hash", "name"), "template-names")
+    return found.select("row", "line_no", "leaf", "hash").join(names, ["leaf", "hash"]).select("row", "line_no", "name")
 
 
 def recurring_lines(docs: DataFrame, id_col: str, text_col: str, recurs_in: int) -> DataFrame:

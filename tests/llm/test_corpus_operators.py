@@ -124,6 +124,14 @@ def test_long_lines_go_from_the_second_document_on(spark):
     assert dropped_lines(spark, [f"{passage}\nIt was cold.", f"It was cold.\n{passage}", passage.replace("first", "1st"), passage.replace("first", "2nd")]) == 1
 
 
+def test_templates_of_one_leaf_are_told_apart(spark):
+    values = [f"{a}x" for a in "abcdefghijklmno"]
+    mail = [f"Dear reader you have {value} new mail from us" for value in values]
+    order = [f"Dear reader you can collect {value} at our shop" for value in values]
+    assert dropped_lines(spark, mail) == 14
+    assert dropped_lines(spark, [*mail, *order, *[mail[0]] * 40]) == 14 + 14 + 40
+
+
 def test_tokens_match_the_tokenizer(documents, texts):
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
     got = by_id(tokens.encode_documents(documents))
