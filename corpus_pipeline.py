@@ -5,7 +5,7 @@ Parquet below the session's shared work folder and reads it again for the next s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import remove_contaminated
@@ -17,17 +17,27 @@ from quarry.llm.tokens import encode_documents
 from quarry.sources.tables import input_table
 
 
+def unpacked(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs``, which ``found`` has in the struct ``document``, some of them changed."""
+    return found.select(*(changed.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the corpus teaches; those without any letter go. The
-    language found replaces the given one."""
-    found = identify_languages(docs, language_model(docs), carry=["doc_id", "text", "source", "n_chars"])
-    return found.where(F.col("lang_pred") != UNKNOWN).withColumnRenamed("lang_pred", "lang").select(docs.columns)
+    language found replaces the given one. If no document has a language, none is found, and
+    only those without any letter go."""
+    model = language_model(docs)
+    if not model:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs.select("text", F.struct("*").alias("document")), model, carry=["document"])
+    return unpacked(found.where(F.col("lang_pred") != UNKNOWN), docs, lang=F.col("lang_pred"))
 
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that recur across documents go, except in the first document."""
-    cleaned = drop_recurring_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cleaned = drop_recurring_lines(docs.select("doc_id", "text", F.struct("*").alias("document")))
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return unpacked(cleaned, docs, text=F.col("text"), n_chars=n_chars)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
