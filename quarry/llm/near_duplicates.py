@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.graphs import connected_components
-from quarry.llm.rows import row_key, saved, without_rows
+from quarry.llm.rows import free_name, row_key, saved, without_rows
 from quarry.llm.shingles import mix, slices, window_hashes, word_hashes, word_spans
 from quarry.sources.tables import input_table
 
@@ -169,9 +169,15 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """One document of each class, the one with the smallest id; all columns unchanged."""
-    dropped = near_duplicates(docs, id_col, text_col, similarity).where(~F.col("kept")).select("row")
-    return without_rows(docs, dropped, id_col, text_col)
+    """One document of each class, the one with the smallest id; all columns unchanged. Of
+    rows equal in id and text, one stays."""
+    found = saved(near_duplicates(docs, id_col, text_col, similarity).select("row", "kept"), "kept-rows")
+    repeated = saved(found.where("kept").groupBy("row").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("row"), "repeated-rows")
+    single = without_rows(docs, found.where(~F.col("kept")).select("row").union(repeated), id_col, text_col)
+    key, name = free_name(docs, "row_key"), free_name(docs, "repeated_row")
+    keyed = docs.withColumn(key, row_key(id_col, text_col))
+    again = keyed.join(repeated.toDF(name), F.col(key).eqNullSafe(F.col(name)), "left_semi")
+    return single.union(again.dropDuplicates([key]).drop(key))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

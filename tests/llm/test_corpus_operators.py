@@ -71,6 +71,12 @@ def test_similar_texts_match_all_pairs(documents, texts):
     assert near_duplicates.drop_near_duplicates(documents).count() == len({r["class_id"] for r in got.values()})
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "one two three")] * 3 + [(None, "four five six")] * 2 + [(2, "seven eight nine")]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r["text"] for r in left.collect()) == ["four five six", "one two three", "seven eight nine"]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long").repartition(4)).collect())
