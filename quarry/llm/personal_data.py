@@ -30,8 +30,8 @@ NOT_DIGITS = re.compile(r"[^0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
 
 NEAR_CHARS = 80
-CONTEXTS = 3
 DISCLOSURE = 0.8
+BROADCAST_ROWS = 500_000  # copied texts; more are joined by shuffle
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -99,20 +99,32 @@ def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, ARROW_SPANS), pa.array(nearby, ARROW_NEARBY)], ["row", "spans", "nearby"])
 
 
+def distinct_words(text: Column) -> Column:
+    return F.explode(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")))
+
+
+def small(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def disclosing_terms(docs: DataFrame, nearby: DataFrame, text_col: str, threshold: float) -> DataFrame:
     """Pairs ``entity, term`` where the term gives the entity away.
 
-    Only pairs seen in at least ``CONTEXTS`` different contexts count, so copies of one
-    text are no evidence. Document frequencies of words are counted over the whole corpus."""
-    pairs = nearby.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("both"))
-    pairs = pairs.where(F.col("contexts") >= CONTEXTS)
-    entity = nearby.groupBy("entity").agg(F.count_distinct("row").alias("entity_docs"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(F.col(text_col)), r"[^\p{L}]+"))).alias("term"))
-    term = words.groupBy("term").agg(F.count(F.lit(1)).alias("term_docs"))
-    total = docs.agg(F.count(F.lit(1)).alias("total"))
+    How likely the entity is in a text with the word is estimated as if one more text had
+    the word, and the entity only by chance: this lowers the estimate most for rare words.
+    Copies of a text count once. Frequencies of words are counted over the whole corpus."""
+    texts = docs.select(F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    copies = texts.groupBy("text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    total = copies.agg(F.count(F.lit(1)).alias("total"))
+    weighed = texts.join(small(saved(copies.where("copies > 1"), "copied-texts")), "text_hash", "left")
+    words = weighed.select(distinct_words(F.col("text")).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    term = words.groupBy("term").agg(F.round(F.sum("share"), 3).alias("term_docs"))
+    pairs = nearby.groupBy("entity", "term").agg(F.count_distinct("row.text_hash").alias("both"))
+    entity = nearby.groupBy("entity").agg(F.count_distinct("row.text_hash").alias("entity_docs"))
     known = pairs.join(entity, "entity").join(term, "term").join(F.broadcast(total))
-    shared = F.log(F.col("total") * F.col("both") / (F.col("entity_docs") * F.greatest("term_docs", "both")))
-    return known.where(shared >= threshold * F.log(F.col("total") / F.col("entity_docs"))).select("entity", "term")
+    chance = F.col("entity_docs") / F.col("total")
+    likely = (F.col("both") + chance) / (F.greatest("term_docs", "both") + 1)
+    return known.where((chance < 1) & (F.log(likely / chance) >= -threshold * F.log(chance))).select("entity", "term")
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = DISCLOSURE) -> DataFrame:
