@@ -9,7 +9,9 @@ information content). Words above the threshold are marked as well."""
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +33,7 @@ WORD = re.compile(r"[^\W\d_]{3,}")
 
 NEAR_CHARS = 80
 DISCLOSURE = 0.8
-BROADCAST_ROWS = 500_000  # copied texts; more are joined by shuffle
+BROADCAST_ROWS = 500_000  # terms, or documents with their terms; more are joined by shuffle
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -70,22 +72,31 @@ def entities(text: str) -> list[tuple[str, int, int, str]]:
     return found
 
 
-def nearby_words(text: str, found: list[tuple[str, int, int, str]]) -> Iterator[dict]:
-    """Words close to an entity and outside all of them, with the context they stand in."""
+def outside_words(text: str, found: list[tuple[str, int, int, str]]) -> Iterator[tuple[int, int, str]]:
+    """Whole words that touch no entity: start, end and the word in lower case."""
     taken = sorted((start, end) for _, start, end, _ in found)
+    starts, reached = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
+    for match in WORD.finditer(text):
+        before = bisect_left(starts, match.end())
+        if not before or reached[before - 1] <= match.start():
+            yield match.start(), match.end(), match[0].lower()
+
+
+def nearby_words(text: str, found: list[tuple[str, int, int, str]]) -> list[dict]:
+    """Each entity with the words close to it, every pair once."""
+    words = list(outside_words(text, found)) if found else []
+    starts, ends = [start for start, _, _ in words], [end for _, end, _ in words]
+    pairs = set()
     for kind, start, end, value in found:
-        low, high = max(0, start - NEAR_CHARS), end + NEAR_CHARS
-        near = sorted(span for span in taken if span[0] < high and span[1] > low) if len(taken) < 50 else [(start, end)]
-        context = text[low:high]
-        for match in WORD.finditer(text, low, high):
-            if all(match.end() <= a or match.start() >= b for a, b in near):
-                yield {"entity": f"{kind}:{value}", "term": match[0].lower(), "context": context, "start": match.start(), "end": match.end()}
+        near = words[bisect_right(ends, start - NEAR_CHARS) : bisect_left(starts, end + NEAR_CHARS)]
+        pairs.update((f"{kind}:{value}", word) for _, _, word in near)
+    return [{"entity": entity, "term": term} for entity, term in sorted(pairs)]
 
 
 SPAN = "struct<kind:string,start:int,end:int>"
-NEARBY = "struct<entity:string,term:string,context:string,start:int,end:int>"
+NEARBY = "struct<entity:string,term:string>"
 ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-ARROW_NEARBY = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("context", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+ARROW_NEARBY = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string())]))
 
 
 def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,10 +106,20 @@ def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = value.as_py() or ""
             found = entities(text)
             spans.append([{"kind": kind, "start": start, "end": end} for kind, start, end, _ in found])
-            nearby.append(list(nearby_words(text, found)))
+            nearby.append(nearby_words(text, found))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, ARROW_SPANS), pa.array(nearby, ARROW_NEARBY)], ["row", "spans", "nearby"])
 
 
+def mark_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of each text's disclosing terms, outside its entities."""
+    for batch in batches:
+        marked = []
+        for text, terms in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            wanted = set(terms)
+            marked.append([{"kind": TERM, "start": start, "end": end} for start, end, word in outside_words(text, entities(text)) if word in wanted])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marked, ARROW_SPANS)], ["found", "terms"])
+
+
 def distinct_words(text: Column) -> Column:
     return F.explode(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")))
 
@@ -127,6 +148,17 @@ def disclosing_terms(docs: DataFrame, nearby: DataFrame, text_col: str, threshol
     return known.where((chance < 1) & (F.log(likely / chance) >= -threshold * F.log(chance))).select("entity", "term")
 
 
+def term_spans(docs: DataFrame, terms: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``found, terms``: the spans of these terms in every document that has any."""
+    rows = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    wanted = saved(terms.select("term").distinct(), "distinct-terms")
+    hits = rows.select("row", distinct_words(F.col("text")).alias("term")).join(small(wanted), "term")
+    hits = saved(hits.groupBy(F.col("row").alias("hit")).agg(F.collect_set("term").alias("terms")), "documents-with-terms")
+    texts = rows.join(small(hits), F.col("row").eqNullSafe(F.col("hit"))).select("row", "text", "terms")
+    row_type = rows.schema["row"].dataType.simpleString()
+    return texts.mapInArrow(mark_terms, f"found {row_type}, terms array<{SPAN}>").dropDuplicates(["found"])
+
+
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = DISCLOSURE) -> DataFrame:
     """One row per document: its id and ``spans`` (``kind, start, end``; code points, end
     exclusive) in the order email, ip, card, phone, then term, each by start.
@@ -138,8 +170,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     scanned = saved(rows.mapInArrow(scan, f"row {row_type}, spans array<{SPAN}>, nearby array<{NEARBY}>"), "personal-data")
     nearby = scanned.select("row", F.inline("nearby"))
     terms = saved(disclosing_terms(docs, nearby, text_col, threshold), "disclosing-terms")
-    span = F.struct(F.lit(TERM).alias("kind"), "start", "end")
-    extra = nearby.join(terms, ["entity", "term"]).groupBy(F.col("row").alias("found")).agg(F.array_sort(F.collect_set(span)).alias("terms"))
+    extra = term_spans(docs, terms, id_col, text_col)
     return scanned.join(extra, F.col("row").eqNullSafe(F.col("found")), "left").select(
         F.col("row.id").alias(id_col), F.concat("spans", F.coalesce("terms", F.array().cast(f"array<{SPAN}>"))).alias("spans")
     )

@@ -180,6 +180,21 @@ def test_words_that_reveal_an_entity_are_marked(spark):
     assert texts[9] == rows[9][1]
 
 
+def test_terms_of_rare_entities_are_marked_wherever_they_stand(spark):
+    # Names and addresses are made up for the test.
+    filler = "please greet the others and wait " * 5
+    rows = [(0, f"write to zorblatt at z@mail.example {filler}zorblatt"), (1, f"{filler}zorblatt write")] + [(i, f"{i} write {filler}") for i in range(2, 400)]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string")
+    found = docs.join(personal_data.personal_data(docs).distinct(), "doc_id").where("doc_id < 3").distinct().collect()
+    marked = {r["doc_id"]: [r["text"][s["start"] : s["end"]] for s in r["spans"] if s["kind"] == "term"] for r in found}
+    assert marked == {0: ["zorblatt"] * 2, 1: ["zorblatt"], 2: []}
+
+
+def test_words_near_many_entities_are_whole_and_outside_them():
+    text = " ".join(f"user{'abcdefgh'[i % 8]}@mail.example" for i in range(60)) + " " + "x" * 79 + "yyy"
+    assert {pair["term"] for pair in personal_data.nearby_words(text, personal_data.entities(text))} == {"x" * 79 + "yyy"}
+
+
 def test_page_frames_go_and_articles_stay(spark):
     frame = "<nav><a>Home</a></nav><div class='ad'>Buy {0}</div>{1}<footer>&copy; {0}</footer><script>'</p>'</script>"
     plain = "<div>Our site</div><p>Story {0} &amp; more<br>text</p><div>Contact us</div>"
