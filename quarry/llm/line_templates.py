@@ -47,27 +47,28 @@ def document_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.where("line != ''").withColumn("leaf", leaf)
 
 
-def group_templates(lines: DataFrame) -> DataFrame:
+def group_templates(lines: DataFrame, width: int) -> DataFrame:
     """One template for each group of distinct lines: ``group, template, at``. The template
-    is null where the lines have too little in common. ``at`` is the position to divide the
-    group by: of those where lines differ, the one with the fewest different tokens."""
+    is null where the lines have too little in common. ``at`` has the positions to divide
+    the group by: of those where lines differ, the ``width`` with the fewest different tokens."""
     tokens = lines.select("group", F.posexplode(F.split("line", " ")).alias("at", "token"))
     votes = tokens.groupBy("group", "at", "token").agg(F.count(F.lit(1)).alias("n"))
     places = votes.groupBy("group", "at").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
     token = F.when(F.col("top.n") >= CONSTANT_SHARE * F.col("total"), F.col("top.token")).otherwise(FIELD)
     template = F.transform(F.array_sort(F.collect_list(F.struct("at", token.alias("token")))), lambda p: p["token"])
-    found = places.groupBy("group").agg(template.alias("template"), F.min(F.when(F.col("kinds") > 1, F.struct("kinds", "at"))).alias("fewest"))
+    found = places.groupBy("group").agg(template.alias("template"), F.array_sort(F.collect_list(F.when(F.col("kinds") > 1, F.struct("kinds", "at")))).alias("fewest"))
     constant = F.size(F.filter("template", lambda t: t != FIELD))
-    return found.select("group", F.when(constant >= CONSTANT_SHARE * F.size("template"), F.col("template")).alias("template"), F.col("fewest.at").alias("at"))
+    return found.select("group", F.when(constant >= CONSTANT_SHARE * F.size("template"), F.col("template")).alias("template"), F.slice("fewest.at", 1, width).alias("at"))
 
 
 def fitted_lines(lines: DataFrame, recurs_in: int) -> DataFrame | None:
     """The distinct lines that fit a template with others: ``leaf, hash, template``.
 
     Each pass settles the lines that fit their group's template and divides the others.
-    Groups with fewer lines than a template must have are left out. A group is divided at
-    each position once at most, so the passes end."""
-    settled, rest = None, lines.withColumn("group", F.col("leaf"))
+    Groups with fewer lines than a template must have are left out. Each pass
+    divides at twice as many positions as the one before, so a line of n tokens takes part in
+    about log n passes."""
+    settled, rest, width = None, lines.withColumn("group", F.col("leaf")), 1
     while True:
         groups = rest.groupBy("group").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("lines"))
         rest = saved(rest.join(groups.where((F.col("n") >= recurs_in) & (F.col("lines") > 1)).select("group"), "group"), "template-groups")
@@ -75,11 +76,12 @@ def fitted_lines(lines: DataFrame, recurs_in: int) -> DataFrame | None:
             return settled
         tokens = F.split("line", " ")
         fits = F.forall(F.zip_with(tokens, "template", lambda t, p: (p == FIELD) | (t == p)), lambda same: same)
-        judged = saved(rest.join(group_templates(rest), "group").withColumn("fits", F.coalesce(fits, F.lit(False))), "judged-lines")
+        judged = saved(rest.join(group_templates(rest, width), "group").withColumn("fits", F.coalesce(fits, F.lit(False))), "judged-lines")
         fitting = judged.where("fits").select("leaf", "hash", F.xxhash64("template").alias("template"))
         settled = fitting if settled is None else settled.union(fitting)
-        part = F.xxhash64("group", "at", F.get(tokens, F.col("at")))
+        part = F.xxhash64("group", F.transform("at", lambda at: F.get(tokens, at)))
         rest = judged.where("not fits").select("leaf", "hash", "n", "line", part.alias("group"))
+        width *= 2
 
 
 def named_templates(every: DataFrame, recurs_in: int) -> DataFrame:
