@@ -12,7 +12,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain, compress
+from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,7 @@ from quarry.sources.tables import input_table
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
-CACHED_CHARS = 4_000_000  # characters of known pieces of text per Python worker
+CACHED_CHARS = 3_000_000  # characters of known pieces of text per Python worker
 BLOCK = 1_000_000
 BROADCAST_PAIRS = 2_000_000  # id pairs in several documents, about 100 MB; more are joined by shuffle
 
@@ -66,7 +67,7 @@ def row_products(left: Csr, right: Csr, width: int) -> tuple[np.ndarray, np.ndar
     while low < len(rows):
         high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + BLOCK, "right")))
         part, n = slice(low, high), reach[low:high]
-        at = np.arange(n.sum()) + np.repeat(right.starts[left.columns[part]] - np.cumsum(n) + n, n)
+        at = ragged(right.starts[left.columns[part]], n)
         parts.append(add_up(np.repeat(rows[part], n) * width + right.columns[at], np.repeat(left.values[part], n) * right.values[at]))
         low = high
     if not parts:
@@ -75,13 +76,18 @@ def row_products(left: Csr, right: Csr, width: int) -> tuple[np.ndarray, np.ndar
     return keys // width, keys % width, values
 
 
-# A piece of text aligned: numbers of tokens and groups, the groups in writing, and the id pairs
-# (first id times the size of the second vocabulary, plus the second) with their links.
-Aligned = tuple[int, int, int, str, bytes, bytes]
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places ``start, start + 1, ...`` of all given stretches, one after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
 class Aligner:
-    """Aligns a byte-level BPE tokenizer (its JSON) with a piece model that falls back to bytes."""
+    """Aligns a byte-level BPE tokenizer (its JSON) with a piece model that falls back to bytes.
+
+    Known pieces of text have numbers: under these, ``counts`` holds their tokens of both sides
+    and their groups, ``written`` the groups in writing, and ``starts`` where their id pairs (first
+    id times the size of the second vocabulary, plus the second) begin in ``pairs`` and ``links``.
+    Number 0 stands for pieces that a tokenizer doesn't keep byte by byte."""
 
     def __init__(self, byte_level: str, pieces: bytes):
         self.a = Tokenizer.from_str(byte_level)
@@ -101,29 +107,38 @@ class Aligner:
         self.bytes_b = [
             bytes([int(name[3:5], 16)]) if self.b.is_byte(token) else name.replace("▁", " ").encode() for token, name in enumerate(names)
         ]
-        self.known: dict[str, Aligned | None] = {}
+        self.lengths = [np.array([len(token) for token in side]) for side in (self.bytes_a, self.bytes_b)]
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
         self.size = 0
+        self.counts, self.written, self.starts = np.zeros((1, 3), np.int64), [""], np.zeros(2, np.int64)
+        self.pairs, self.links = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def learn(self, pieces: list[str]) -> None:
-        """Encode and align new pieces of text, each of which starts with a blank."""
-        encoded = [encoding.ids for encoding in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
-        others = self.b.encode([piece[1:] for piece in pieces], num_threads=1)  # the model adds the blank
-        for piece, a, b in zip(pieces, encoded, others):
-            if b"".join([self.bytes_b[t] for t in b]) != piece.encode() or b"".join([self.bytes_a[t] for t in a]) != piece.encode():
-                self.known[piece] = None
-        kept = [piece not in self.known for piece in pieces]
-        if any(kept):
-            aligned = self.align(list(compress(encoded, kept)), list(compress(others, kept)))
-            self.known.update(zip(compress(pieces, kept), aligned))
-        self.size += sum(map(len, pieces))
-
-    def align(self, encoded: list[list[int]], others: list[list[int]]) -> Iterator[Aligned]:
-        """Groups and links of texts that both tokenizers cut."""
-        n_a, n_b = np.array([len(ids) for ids in encoded]), np.array([len(ids) for ids in others])
-        a, b = np.concatenate(encoded).astype(np.int64), np.concatenate(others).astype(np.int64)
-        ends_a = np.cumsum([len(self.bytes_a[t]) for t in a.tolist()])
-        length_b = np.array([len(self.bytes_b[t]) for t in b.tolist()])
-        size, one = int(ends_a[-1]), np.ones(1, np.int64)
+        """Encode and align new pieces of text, each of which starts with a blank. To the first
+        tokenizer, those that end in a letter or sign are one text, which the next blank cuts again."""
+        closed, open_end = [p for p in pieces if not p[-1].isspace()], [p for p in pieces if p[-1].isspace()]
+        pieces, texts = closed + open_end, ["".join(closed)] * bool(closed) + open_end
+        a = np.concatenate([np.array(e.ids, np.int64) for e in self.a.encode_batch_fast(texts, add_special_tokens=False)])
+        b = np.fromiter(chain(*self.b.encode([piece[1:] for piece in pieces], num_threads=1)), np.int64)  # it adds the blank
+        whole = "".join(texts).encode()
+        if all(b"".join(map(side.__getitem__, ids.tolist())) == whole for side, ids in ((self.bytes_a, a), (self.bytes_b, b))):
+            numbers = range(len(self.written), len(self.written) + len(pieces))
+            self.add(a, b, np.cumsum([len(piece.encode()) for piece in pieces]))
+            self.known.update(zip(pieces, numbers))
+            self.size += sum(map(len, pieces))
+        elif len(pieces) == 1:
+            self.known[pieces[0]] = 0
+        else:
+            self.learn(pieces[::2])
+            self.learn(pieces[1::2])
+
+    def add(self, a: np.ndarray, b: np.ndarray, piece_ends: np.ndarray) -> None:
+        """Groups and links of pieces that end at the given bytes of a text, from all its tokens."""
+        ends_a, length_b = np.cumsum(self.lengths[0][a]), self.lengths[1][b]
+        size, one = int(piece_ends[-1]), np.ones(1, np.int64)
         tokens_bytes = Csr(np.append(0, ends_a), np.arange(size), np.broadcast_to(one, size))
         bytes_tokens = Csr(np.arange(size + 1), np.repeat(np.arange(len(b)), length_b), np.broadcast_to(one, size))
         left, right, _ = row_products(tokens_bytes, bytes_tokens, len(b))
@@ -131,62 +146,66 @@ class Aligner:
         group_a, group_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         group_a[left], group_b[right] = group, group
 
-        n_groups = int(group[-1]) + 1
-        text_a = np.repeat(np.arange(len(n_a)), n_a)
-        rows, ids_groups = incidence(text_a * len(self.bytes_a) + a, group_a, n_groups)
+        piece = np.searchsorted(piece_ends, ends_a)
+        rows, ids_groups = incidence(piece * len(self.bytes_a) + a, group_a, int(group[-1]) + 1)
         _, groups_ids = incidence(group_b, b, len(self.bytes_b))
         row, other, links = row_products(ids_groups, groups_ids, len(self.bytes_b))
         pairs = rows[row] % len(self.bytes_a) * len(self.bytes_b) + other
-        cuts = 8 * np.searchsorted(rows[row] // len(self.bytes_a), np.arange(len(n_a) + 1))
-
-        written, packed, links = self.written(a, b, group_a, group_b), pairs.tobytes(), links.tobytes()
-        until = group_a[np.cumsum(n_a) - 1] + 1
-        ends = np.append(0, np.cumsum(n_a + n_b))
-        groups = ["".join(written[low:high])[:-1] for low, high in zip(ends.tolist(), ends[1:].tolist())]
-        spans = list(map(slice, cuts.tolist(), cuts[1:].tolist()))
-        return zip(n_a.tolist(), n_b.tolist(), np.diff(until, prepend=0).tolist(), groups, [packed[s] for s in spans], [links[s] for s in spans])
-
-    @staticmethod
-    def written(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> list[str]:
-        """All tokens, group by group, each with the sign after it: ``a1,a2|b1;``."""
-        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
-        side = np.concatenate([2 * group_a, 2 * group_b + 1])[order]
-        last = np.diff(side, append=-1) != 0
-        signs = np.where(last, 1 + side % 2, 0).tolist()
-        return [f"{token}{',|;'[sign]}" for token, sign in zip(np.concatenate([a, b])[order].tolist(), signs)]
-
-    def texts(self, texts: list[str]) -> list[list[Aligned]]:
-        """The aligned pieces of each text in order; none if the text is empty or a tokenizer
-        doesn't keep it byte by byte."""
+        ends = np.searchsorted(rows[row] // len(self.bytes_a), np.arange(len(piece_ends)), "right")
+        self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
+        self.pairs, self.links = np.concatenate([self.pairs, pairs]), np.concatenate([self.links, links])
+
+        last_a = np.searchsorted(piece, np.arange(len(piece_ends)), "right")
+        last_b = np.searchsorted(np.cumsum(length_b), piece_ends) + 1
+        until = np.stack([last_a, last_b, group_a[last_a - 1] + 1], 1)
+        self.counts = np.concatenate([self.counts, np.diff(until, axis=0, prepend=0)])
+        side = np.concatenate([2 * group_a, 2 * group_b + 1])
+        order = np.argsort(side, kind="stable")
+        signs = np.where(np.diff(side[order], append=-1) != 0, 1 + side[order] % 2, 0).tolist()
+        written = [f"{token}{',|;'[sign]}" for token, sign in zip(np.concatenate([a, b])[order].tolist(), signs)]
+        cuts = (last_a + last_b).tolist()
+        self.written += ["".join(written[low:high])[:-1] for low, high in zip([0, *cuts], cuts)]
+
+    def texts(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """For each text its counts and its groups in writing; for all together the distinct id pairs
+        of each, with their links, and where each text's begin. Nothing is counted for a text that
+        is empty or that a tokenizer changes."""
         if self.size > CACHED_CHARS:
-            self.known, self.size = {}, 0
+            self.forget()
         cut = [CUT.split(" " + text) if text else [] for text in texts]
         new = set().union(*cut).difference(self.known)
         if new:
             self.learn(list(new))
         found = [[self.known[piece] for piece in pieces] for pieces in cut]
-        return [[] if None in pieces else pieces for pieces in found]
+        found = [[] if 0 in numbers else numbers for numbers in found]
+        ends = np.cumsum([0, *map(len, found)])
+        number = np.fromiter(chain(*found), np.int64, int(ends[-1]))
+        counts = np.diff(np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(self.counts[number], 0)])[ends], axis=0)
+        written = [";".join([self.written[n] for n in numbers]) for numbers in found]
+        length = self.starts[number + 1] - self.starts[number]
+        at, space = ragged(self.starts[number], length), len(self.bytes_a) * len(self.bytes_b)
+        text = np.repeat(np.repeat(np.arange(len(texts)), np.diff(ends)), length)
+        keys, links = add_up(text * space + self.pairs[at], self.links[at])
+        return counts, written, keys % space, links, np.searchsorted(keys, np.arange(len(texts) + 1) * space)
+
+
+@lru_cache(1)
+def aligner(byte_level: str, pieces: bytes) -> Aligner:
+    """One for each Python worker, which keeps what it knows from task to task."""
+    return Aligner(byte_level, pieces)
 
 
 def align_batches(byte_level: str, pieces: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(byte_level, pieces)
-        width = len(aligner.bytes_b)
-        space = width * len(aligner.bytes_a)
+        both = aligner(byte_level, pieces)
+        width = len(both.bytes_b)
         for batch in batches:
             done = 0
             for texts in chunks(batch.column(1)):
-                found = aligner.texts(texts)
-                ends = np.cumsum([0, *map(len, found)])
-                n_a, n_b, n_groups, groups, pairs, links = zip(*chain(*found)) if ends[-1] else ((),) * 6
-                counts = [pa.array(np.diff(np.append(0, np.cumsum(n, dtype=np.int64))[ends])) for n in (n_a, n_b, n_groups)]
-                text = np.repeat(np.repeat(np.arange(len(texts)), np.diff(ends)), np.array([len(p) // 8 for p in pairs], np.int64))
-                keys, times = add_up(text * space + np.frombuffer(b"".join(pairs), np.int64), np.frombuffer(b"".join(links), np.int64))
-                starts, pair = np.searchsorted(keys, np.arange(len(texts) + 1) * space).astype(np.int32), keys % space
-                ids = [pa.array((pair // width).astype(np.int32)), pa.array((pair % width).astype(np.int32))]
-                linked = pa.ListArray.from_arrays(pa.array(starts), pa.StructArray.from_arrays([*ids, pa.array(times)], ["a", "b", "links"]))
-                written = pa.array([";".join(groups[low:high]) for low, high in zip(ends.tolist(), ends[1:].tolist())], pa.string())
-                columns = [batch.column(0)[done : done + len(texts)], *counts, written, linked]
+                counts, written, pairs, links, starts = both.texts(texts)
+                fields = [pa.array((pairs // width).astype(np.int32)), pa.array((pairs % width).astype(np.int32)), pa.array(links)]
+                linked = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.StructArray.from_arrays(fields, ["a", "b", "links"]))
+                columns = [batch.column(0)[done : done + len(texts)], *map(pa.array, counts.T), pa.array(written, pa.string()), linked]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_a", "n_b", "n_groups", "groups", "linked"])
                 done += len(texts)
 
