@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "invoice_lines", "order_records", "order_messages", "movie_ratings", "movies", "server_logs",
     "shop_customers", "card_members", "card_transactions", "ad_impressions", "ad_clicks", "landed_lines",
+    "order_deliveries", "card_deliveries", "impression_deliveries", "click_deliveries",
 ]
 
 
