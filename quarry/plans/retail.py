@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.temporal import month_start, week_start
 from quarry.operators.aggregates import invoice_totals, line_value, sales_summary
-from quarry.operators.windows import running_total, trailing_total
+from quarry.operators.windows import count_lower, running_total, trailing_total
 from quarry.sources.tables import input_table
 
 
@@ -127,3 +127,70 @@ def approx_distinct_customers_by_country(spark: SparkSession, root: str, rsd: fl
     tasks: memory per group is fixed by ``rsd``, not by the number of customers)."""
     lines = _lines(spark, root)
     return lines.groupBy("country").agg(F.approx_count_distinct("customer_id", rsd).alias("customers"))
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer with a purchase, scored from 1 (lowest fifth) to 5 by how recently, how
+    often and for how much they bought. Customers with equal values get equal scores."""
+    credit = F.col("invoice_no").startswith("C")
+    customers = (
+        _lines(spark, root).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+            F.max(F.when(~credit, F.col("invoice_date"))).alias("last_purchase"),
+            F.count_distinct(F.when(~credit, F.col("invoice_no"))).alias("invoices"),
+            F.sum(line_value("quantity", "unit_price")).cast("decimal(18,2)").alias("net_value"),
+        ).where("invoices > 0")
+    )
+    scored = customers
+    for value, score in (("last_purchase", "recency_score"), ("invoices", "frequency_score"), ("net_value", "value_score")):
+        ranked = count_lower(customers.select(value), value, "lower").select(F.col(value).alias("ranked"), F.expr("cast(1 + 5 * lower div rows AS int)").alias(score))
+        scored = scored.join(ranked, F.col(value) == F.col("ranked")).drop("ranked")
+    return scored
+
+
+CUSTOMER_RFM_SCORES_SQL = """
+WITH c AS (
+  SELECT customer_id, max(invoice_date) FILTER (NOT starts_with(invoice_no, 'C')) AS last_purchase,
+         count(DISTINCT invoice_no) FILTER (NOT starts_with(invoice_no, 'C'))::BIGINT AS invoices,
+         sum(quantity * unit_price::DECIMAL(18,2))::DECIMAL(18,2) AS net_value
+  FROM invoice_lines WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER ())::INT AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY invoices) - 1) // count(*) OVER ())::INT AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY net_value) - 1) // count(*) OVER ())::INT AS value_score
+FROM c WHERE invoices > 0
+"""
+
+PAIR_SHARE = 1000  # a pair counts when one invoice in this many has both products
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that at least one invoice in a thousand contains together, with how
+    strongly each implies the other.
+
+    A pair can't be more frequent than its products, so rare products go before any pair is
+    formed: what is left has few products, however long an invoice is. The pairs of an invoice come
+    from a join, which Spark can split where one invoice is very long."""
+    sold = _lines(spark, root).where("quantity > 0").select("invoice_no", "stock_code").distinct()
+    total = sold.agg(F.count_distinct("invoice_no")).scalar()
+    common = sold.groupBy("stock_code").agg(F.count(F.lit(1)).alias("sold_in")).where(F.col("sold_in") * PAIR_SHARE >= total)
+    kept = sold.join(common.select("stock_code"), "stock_code", "left_semi")
+    first, second = kept.select("invoice_no", F.col("stock_code").alias("product_a")), kept.select("invoice_no", F.col("stock_code").alias("product_b"))
+    pairs = first.join(second, "invoice_no").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("invoices"))
+    pairs = pairs.where(F.col("invoices") * PAIR_SHARE >= total)
+    for product, count in (("product_a", "in_a"), ("product_b", "in_b")):
+        pairs = pairs.join(common.select(F.col("stock_code").alias(product), F.col("sold_in").alias(count)), product)
+    return pairs.select(
+        "product_a", "product_b", "invoices", (F.col("invoices") / F.col("in_a")).alias("confidence_a"), (F.col("invoices") / F.col("in_b")).alias("confidence_b"),
+        (F.col("invoices") * total / (F.col("in_a") * F.col("in_b"))).alias("lift"),
+    )
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH s AS (SELECT DISTINCT invoice_no, stock_code FROM invoice_lines WHERE quantity > 0),
+t AS (SELECT count(DISTINCT invoice_no) AS n FROM s),
+c AS (SELECT stock_code, count(*) AS k FROM s GROUP BY 1),
+p AS (
+  SELECT a.stock_code AS product_a, b.stock_code AS product_b, count(*)::BIGINT AS invoices
+  FROM s a JOIN s b ON a.invoice_no = b.invoice_no AND a.stock_code < b.stock_code GROUP BY 1, 2)
+SELECT product_a, product_b, invoices, invoices / a.k AS confidence_a, invoices / b.k AS confidence_b, invoices * n / (a.k * b.k) AS lift
+FROM p, t JOIN c a ON a.stock_code = product_a JOIN c b ON b.stock_code = product_b WHERE invoices * 1000 >= n
+"""
