@@ -28,22 +28,31 @@ def split_valid(df: DataFrame, error: str = "error") -> tuple[DataFrame, DataFra
     return df.where(F.col(error).isNull()), df.where(F.col(error).isNotNull())
 
 
-def validate_records(
+def check_records(
     df: DataFrame,
     checks: Sequence[tuple[str, Column]],
     typed: dict[str, Column],
     keep: Sequence[str] = (),
     error: str = "error",
-) -> tuple[DataFrame, DataFrame]:
-    """Validate rows against ordered checks and type them.
-
-    Returns ``(valid, rejected)``. Both carry ``keep`` columns, the ``typed`` columns
-    (null on rejected rows) and ``error`` (null on valid rows)."""
+) -> DataFrame:
+    """Every row checked in order and typed: the ``keep`` columns, the ``typed`` columns (null on
+    rejected rows) and ``error`` (null on valid rows)."""
     checked = with_errors(df, checks, error)
     ok = F.col(error).isNull()
-    out = checked.select(
+    return checked.select(
         *[F.col(c) for c in keep],
         *[F.when(ok, expr).alias(name) for name, expr in typed.items()],
         F.col(error),
     )
-    return split_valid(out, error)
+
+
+def validate_records(
+    df: DataFrame,
+    checks: Sequence[tuple[str, Column]],
+    typed: dict[str, Column],
+    keep: Sequence[str] = (),
+    error: str = "error",
+) -> tuple[DataFrame, DataFrame]:
+    """Validate rows against ordered checks and type them: ``(valid, rejected)``, both with the
+    columns of ``check_records``."""
+    return split_valid(check_records(df, checks, typed, keep, error), error)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import store_payloads
 from quarry.operators.relational import to_cells
-from quarry.session import unique_name
+from quarry.session import scratch_path, unique_name
+from quarry.sources.files import read_exact_csv, type_differences, write_exact_csv
 from quarry.sources.sinks import load_table
 from quarry.sources.tables import input_table
 
@@ -59,3 +60,22 @@ SELECT customer_id, encode(to_json(first_name)::VARCHAR) AS payload, to_json(fir
        first_name AS name_text
 FROM shop_customers
 """
+
+
+CUSTOMER_DDL = "customer_id BIGINT, first_name STRING, last_name STRING, email STRING, street STRING, city STRING, state STRING, zipcode STRING"
+
+
+def customers_csv_exchange(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """All customers written as CSV files with a header line (``<folder>/csv``) and read back under
+    their declared types, nothing lost.
+
+    The same files are also read with inferred types, as a receiver without the schema would;
+    ``<folder>/types`` lists the columns that then have another type."""
+    folder = folder or scratch_path(spark, "customers-exchange")
+    write_exact_csv(_customers(spark, root).select(*(part.split(" ")[0] for part in CUSTOMER_DDL.split(", "))), f"{folder}/csv")
+    customers = read_exact_csv(spark, f"{folder}/csv", CUSTOMER_DDL)
+    type_differences(customers, read_exact_csv(spark, f"{folder}/csv")).coalesce(1).write.parquet(f"{folder}/types")
+    return customers
+
+
+CUSTOMERS_CSV_EXCHANGE_SQL = "SELECT customer_id, first_name, last_name, email, street, city, state, zipcode FROM shop_customers\n"

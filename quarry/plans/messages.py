@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import field, split_fields, whole_integer
 from quarry.operators.relational import merge_distinct
-from quarry.operators.validation import validate_records
+from quarry.operators.validation import check_records, validate_records
 from quarry.session import scratch_path, unique_name
-from quarry.sources.sinks import save_table
+from quarry.sources.sinks import replace_table, save_table
 from quarry.sources.tables import table_path
 from quarry.sources.tables import input_table
 from quarry.sources.topics import archive_topic, as_text, int_key, once_per_record, publish, read_topic
@@ -166,3 +166,35 @@ SELECT partition, "offset", key, value,
        CASE WHEN coalesce(string_split(value, ',')[4] = 'COMPLETE', false) THEN 'closed_orders' ELSE 'completed_orders' END AS target_topic
 FROM t
 """
+
+# ---------------------------------------------------------------- warehouse
+
+
+def orders_warehouse_load(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Orders of the feed and of the message topic in one table, partitioned by day, each with its
+    customer's state. Repeated rows and records appear once, and running the load again (with the
+    same ``database``) replaces the rows.
+
+    Topic records are parsed once, into ``checked_messages``: those with an ``error`` are the
+    quarantine, with their partition and offset."""
+    database = database or unique_name("quarry")
+    checks, typed = order_message_checks()
+    checked = check_records(order_topic(spark, root), checks, typed, keep=["partition", "offset"])
+    checked = replace_table(checked.withColumn("rejected", F.col("error").isNotNull()), f"{database}.checked_messages", "rejected")
+    columns = ["order_id", "order_time", "customer_id", "status", "amount"]
+    feed = input_table(spark, root, "order_records").select("order_id", "order_date", "order_customer_id", "order_status", "amount").toDF(*columns)
+    topic = checked.where(~F.col("rejected")).select(*columns[:4], F.lit(None).cast("int").alias("amount"))
+    orders = feed.select(F.lit("feed").alias("source"), "*").union(topic.select(F.lit("topic").alias("source"), "*"))
+    orders = orders.withColumn("status", F.nullif(F.upper(F.trim("status")), F.lit(""))).distinct()
+    states = input_table(spark, root, "shop_customers").select("customer_id", F.col("state").alias("customer_state"))
+    located = orders.join(states, "customer_id", "left").select("source", *columns, "customer_state")
+    return replace_table(located.withColumn("day", F.to_date("order_time")), f"{database}.orders", "day").drop("day")
+
+
+ORDERS_WAREHOUSE_LOAD_SQL = f"""
+SELECT DISTINCT o.*, c.state AS customer_state FROM (
+  SELECT 'feed' AS source, order_id, order_date AS order_time, order_customer_id AS customer_id, nullif(upper(trim(order_status, ' ')), '') AS status, amount
+  FROM order_records
+  UNION ALL SELECT 'topic', order_id, order_time, customer_id, nullif(upper(trim(status, ' ')), ''), NULL FROM ({PARSE_ORDER_MESSAGES_SQL}) WHERE error IS NULL) o
+LEFT JOIN shop_customers c USING (customer_id)
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import DECIMAL_PATTERN, field, split_fields
-from quarry.functions.text import explode_tokens
+from quarry.functions.text import common_form, explode_tokens
+from quarry.functions.udf import register_function
 from quarry.operators.aggregates import blank_line_count as count_blank_lines
 from quarry.operators.aggregates import keyword_spend, level_counts, word_count
 from quarry.operators.relational import top_k
@@ -129,3 +130,15 @@ totals AS (
 SELECT (row_number() OVER (ORDER BY total_cost DESC, word))::INTEGER AS rank, word, total_cost
 FROM totals QUALIFY rank <= 17
 """
+
+
+def search_phrase_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each search phrase was entered, whatever its case, accents and spacing, and in how
+    many spellings.
+
+    The user function ``common_form`` is registered with the session, so SQL can call it by
+    name. Equal lines are counted first, so it runs once per spelling."""
+    form = register_function(spark, "common_form", common_form, "string")
+    spellings = landed_files(spark, root, SEARCH).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    phrases = spellings.select(form("value").alias("phrase"), "n").where("phrase <> ''")
+    return phrases.groupBy("phrase").agg(F.sum("n").alias("searches"), F.count(F.lit(1)).alias("spellings"))

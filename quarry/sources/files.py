@@ -44,6 +44,37 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, hea
     return spark.read.schema(schema).csv(path, header=header, sep=sep, enforceSchema=True)
 
 
+# Text survives as it is: every value is quoted, quotes are doubled, blanks are kept, and a null is
+# written as NULL_MARK. Values that start with a backslash get another one, so none looks like a null.
+NULL_MARK = "\\N"
+EXACT_CSV = {
+    "header": True, "nullValue": NULL_MARK, "emptyValue": "", "quote": '"', "escape": '"',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n",
+}
+
+
+def write_exact_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """CSV files with a header, from which ``read_exact_csv`` gets back every value: nulls, empty
+    texts, quotes and line breaks included. As a value can hold line breaks, a file is read by one
+    task; ``rows_per_file`` bounds it."""
+    marked = [F.regexp_replace(c, r"^\\", r"\\\\").alias(c) if kind == "string" else F.col(c) for c, kind in df.dtypes]
+    df.select(*marked).write.options(**EXACT_CSV, quoteAll=True, maxRecordsPerFile=rows_per_file).csv(path)
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Files of ``write_exact_csv`` under a declared schema, or with inferred types."""
+    reader = spark.read.options(**EXACT_CSV, multiLine=True, enforceSchema=False)
+    df = reader.schema(schema).csv(path) if schema else reader.option("inferSchema", True).csv(path)
+    return df.select(*(F.regexp_replace(c, r"^\\\\", r"\\").alias(c) if kind == "string" else F.col(c) for c, kind in df.dtypes))
+
+
+def type_differences(declared: DataFrame, inferred: DataFrame) -> DataFrame:
+    """Columns whose inferred type is not the declared one: ``column, declared, inferred``."""
+    found = dict(inferred.dtypes)
+    rows = [(name, kind, found.get(name)) for name, kind in declared.dtypes if found.get(name) != kind]
+    return declared.sparkSession.createDataFrame(rows, "column string, declared string, inferred string")
+
+
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None, mode: str = "DROPMALFORMED") -> DataFrame:
     """JSON lines. ``DROPMALFORMED`` drops bad records, ``PERMISSIVE`` nulls them,
     ``FAILFAST`` stops the job."""

@@ -102,3 +102,19 @@ def load_table(df: DataFrame, name: str, ddl: str, recreate: bool = True, format
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {format}")
     df.write.insertInto(name, overwrite=False)
     return spark.table(name)
+
+
+def replace_table(df: DataFrame, name: str, partition: str, format: str = "parquet") -> DataFrame:
+    """Put ``df`` in place of all rows of table ``name``, partitioned by the column ``partition``
+    (its last one); returns the table.
+
+    The table is made once and only its rows are replaced, so the load can be repeated after
+    any failure. Rows of one partition are written by as few tasks as their size allows."""
+    spark = df.sparkSession
+    if "." in name:
+        ensure_database(spark, name.split(".", 1)[0])
+    rows = df.select(*(c for c in df.columns if c != partition), partition)
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {format} PARTITIONED BY (`{partition}`)")
+    rows.hint("rebalance", F.col(partition)).write.option("partitionOverwriteMode", "static").insertInto(name, overwrite=True)
+    return spark.table(name)
