@@ -35,6 +35,7 @@ from quarry.streaming.sinks import (
     latest_result,
     latest_rows,
     run,
+    run_counted,
     start,
     start_batches,
     start_complete,
@@ -299,6 +300,11 @@ STREAM_WINDOW_WORD_COUNT_SQL = _sliding_sql(
 # ---------------------------------------------------------------- ads
 
 
+def dropped_folder(sink: str) -> str:
+    """Where a join's late rows are counted, beside its output."""
+    return f"{sink.rstrip('/')}.dropped"
+
+
 def _ad_streams(spark: SparkSession, root: str, closing: str | None) -> tuple[DataFrame, DataFrame]:
     imps = stream_table(spark, root, "ad_impressions").select("impression_id", "impression_time", "campaign_name")
     clicks = stream_table(spark, root, "ad_clicks").select("click_id", "click_time")
@@ -327,7 +333,8 @@ def stream_impression_click_join(
 
     Matching by id alone keeps both sides' rows in state for the life of the query
     (the watermarks only drop late rows). ``within`` adds a time bound (click within
-    that long after the impression), which lets the watermark evict state."""
+    that long after the impression), which lets the watermark evict state. Late rows are
+    counted in ``dropped_folder(sink)``."""
     sink, checkpoint = _where(spark, "impression-click-join", sink, checkpoint)
     imps, clicks = _ad_streams(spark, root, None)
     if within is None:
@@ -336,7 +343,7 @@ def stream_impression_click_join(
         cond = interval_condition("impression_id", "click_id", "impression_time", "click_time", within)
     pairs = stream_inner_join(imps, clicks, cond, "impression_time", "click_time", delay)
     out = pairs.select("impression_id", "impression_time", "campaign_name", "click_time")
-    run(start(out, checkpoint, "append", sink, "parquet", "once"))
+    run_counted(spark, start(out, checkpoint, "append", sink, "parquet", "once"), dropped_folder(sink))
     return spark.read.parquet(sink)
 
 
@@ -365,7 +372,8 @@ def stream_click_attribution(
     """Clicks attributed to impressions of the same id within ``within``; unmatched
     impressions get a null click once the watermark passes their time bound.
     ``closing`` is a folder of end-of-stream marker rows (``impressions/`` and
-    ``clicks/``) that flushes every pending row; markers never reach the output."""
+    ``clicks/``) that flushes every pending row; markers never reach the output. Late rows
+    are counted in ``dropped_folder(sink)``."""
     sink, checkpoint = _where(spark, "click-attribution", sink, checkpoint)
     imps, clicks = _ad_streams(spark, root, closing)
     cond = interval_condition("impression_id", "click_id", "impression_time", "click_time", within)
@@ -376,7 +384,7 @@ def stream_click_attribution(
     out = joined.where(not_marker).select(
         "impression_id", "impression_time", "campaign_name", "click_time"
     )
-    run(start(out, checkpoint, "append", sink, "parquet", "once"))
+    run_counted(spark, start(out, checkpoint, "append", sink, "parquet", "once"), dropped_folder(sink))
     return spark.read.parquet(sink)
 
 

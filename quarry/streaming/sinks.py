@@ -69,6 +69,18 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+DROPPED_SCHEMA = "batch_id long, dropped_rows long"
+
+
+def run_counted(spark: SparkSession, query: StreamingQuery, folder: str) -> StreamingQuery:
+    """``run``, and add to ``folder`` how many rows each micro-batch dropped as late, as Spark
+    reports it for the last hundred batches of a run."""
+    run(query)
+    dropped = [(p.batchId, sum(op.numRowsDroppedByWatermark for op in p.stateOperators)) for p in query.recentProgress]
+    spark.createDataFrame(dropped, DROPPED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    return query
+
+
 def start_batches(df: DataFrame, folder: str, checkpoint: str, mode: str = "update", trigger: str | None = "once", name: str | None = None) -> StreamingQuery:
     """Write each micro-batch into ``folder/batch_id=<id>`` (update or append mode), a
     whole-folder overwrite, so a retried batch replaces its own output. Read the

@@ -6,7 +6,9 @@ import datetime as dt
 
 import pytest
 
-from quarry.plans import feeds
+from pyspark.sql import functions as F
+
+from quarry.plans import feeds, streams
 from quarry.streaming import deliveries
 
 DAY = dt.datetime(2024, 6, 12, tzinfo=dt.timezone.utc)
@@ -94,3 +96,19 @@ def test_closed_windows_leave_the_state_and_restarts_change_nothing(spark, tmp_p
         assert got == expected
     late = deliveries.read_ledger(spark, f"{base}/late").where("dropped_rows > 0").collect()
     assert [(r["delivery_no"], r["dropped_rows"]) for r in late] == [(3, 1)]
+
+
+@pytest.mark.parametrize("job", [streams.stream_impression_click_join, streams.stream_click_attribution])
+def test_joins_of_whole_tables_count_their_late_rows(spark, tmp_path, job):
+    def arrive(shown, clicked):
+        spark.createDataFrame([(i, at(t), None) for i, t in shown], "impression_id string, impression_time timestamp, campaign_name string").write.mode("append").parquet(
+            f"{tmp_path}/ad_impressions.parquet"
+        )
+        spark.createDataFrame([(i, at(t)) for i, t in clicked], "click_id string, click_time timestamp").write.mode("append").parquet(f"{tmp_path}/ad_clicks.parquet")
+        job(spark, str(tmp_path), sink, f"{tmp_path}/checkpoint").count()
+        return spark.read.parquet(streams.dropped_folder(sink)).agg(F.sum("dropped_rows")).first()[0]
+
+    sink = f"{tmp_path}/out"
+    assert arrive([("a", "10:00"), ("b", "12:00")], [("a", "10:01"), ("b", "12:01")]) == 0
+    assert arrive([("x", "12:00")], [("x", "12:01")]) == 0  # without a time bound, Spark drops late rows one batch later
+    assert arrive([("c", "11:00"), ("d", "12:10")], [("c", "11:01"), ("a", "11:30"), ("d", "12:11")]) == 3
