@@ -1,11 +1,12 @@
 """Recurring lines, found with a log-template tree of fixed depth.
 
-A line's leaf in the tree is given by its number of tokens and its leading tokens; tokens
-that hold a digit are variable from the start. Inside a leaf, positions where the lines
-disagree are variable fields too. Lines that fit the leaf's template are the same line with
-other values; the rest of the leaf is divided further and can have templates of its own. Lines too short for a template are compared as they are, and so are long ones, where
-one repetition is enough. What recurs across documents is dropped everywhere but in the first document that has it, so no content is
-lost altogether."""
+Numbers, dates and identifiers are variable fields of a line; what is left is its template.
+A line's place in the tree is given by its number of tokens, then its leading tokens, then the
+rest of its template. Only branches that enough documents reach are followed further down.
+
+A template that recurs across documents is the same line with other values. Words are never
+fields, so a line that says something new stays, and so does a row of nothing but values. What
+recurs is dropped everywhere but in the first document that has it."""
 
 from __future__ import annotations
 
@@ -16,11 +17,15 @@ from quarry.llm.rows import free_name, row_key, saved
 from quarry.sources.tables import input_table
 
 LEADING_TOKENS = 3
-TEMPLATE_TOKENS = 3  # a shorter template could match unrelated lines
-RECURS_IN = 10
-LONG_LINE = 80  # characters, about 13 words; equal lines of this length are copies, not chance
-CONSTANT_SHARE = 0.6  # of a group's distinct lines that agree on a token, and of a template's positions that are constant
+RECURS_IN = 10  # documents, for lines that differ in their fields
+REPEATED_CHARS = 50  # of all copies of an equal line but the first: short lines can be equal by chance
+CONSTANT_WORDS = 2
+CONSTANT_SHARE = 0.5  # of a template's tokens that are words
 FIELD = "<*>"
+MONTH = (
+    r"(?i:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?|sep(?:t(?:ember)?)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)"
+)
+VALUE = rf"(?:(?<![^ ]){MONTH}[.,]? )?[^ 0-9]*+[0-9][^ ]*+(?: {MONTH}[.,]?(?![^ ]))?"  # a token with a digit, and a month beside it
 
 
 def single_blanks(line: Column) -> Column:
@@ -28,87 +33,47 @@ def single_blanks(line: Column) -> Column:
     return F.trim(F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
 
-def with_fields(line: Column) -> Column:
-    """A field in place of every token that holds a digit."""
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(line)
+def line_names(line: Column) -> Column:
+    """What identifies a line: its exact text and, if it has fields among enough words, its
+    template with its branch of the tree."""
+    template = F.regexp_replace(line, VALUE, FIELD)
+    tokens = F.split(template, " ")
+    words = F.size(F.filter(tokens, lambda token: token.rlike(r"\p{L}")))
+    branch = F.xxhash64(F.size(tokens), F.array_join(F.slice(tokens, 1, LEADING_TOKENS), " "))
+    enough = (words >= CONSTANT_WORDS) & (words >= CONSTANT_SHARE * F.size(tokens))
+    name = F.when(line.rlike("[0-9]"), F.when(enough, F.struct(branch.alias("branch"), F.xxhash64(template).alias("template"))))
+    return F.struct(F.xxhash64(line).alias("exact"), F.length(line).alias("chars"), name.alias("place"))
 
 
 def document_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line that is not empty: ``row, line_no, exact, long, line, leaf``. ``line``
-    has fields, ``exact`` identifies the line as it is. Lines too short for a template have no leaf.
-
-    Lines are rewritten inside the array, before they become rows, so that filters on them
-    don't repeat the work."""
-    both = lambda line: F.struct(F.xxhash64(line).alias("exact"), (F.length(line) >= LONG_LINE).alias("long"), with_fields(line).alias("line"))
-    lines = F.transform(F.transform(F.split(text_col, "\n"), single_blanks), both)
-    lines = docs.select(row_key(id_col, text_col).alias("row"), F.posexplode(lines).alias("line_no", "found")).select("row", "line_no", "found.*")
-    tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    leaf = F.when(tokens >= TEMPLATE_TOKENS, F.xxhash64(tokens, F.substring_index("line", " ", LEADING_TOKENS)))
-    return lines.where("line != ''").withColumn("leaf", leaf)
-
-
-def group_templates(lines: DataFrame, width: int) -> DataFrame:
-    """One template for each group of distinct lines: ``group, template, at``. The template
-    is null where the lines have too little in common. ``at`` has the positions to divide
-    the group by: of those where lines differ, the ``width`` with the fewest different tokens."""
-    tokens = lines.select("group", F.posexplode(F.split("line", " ")).alias("at", "token"))
-    votes = tokens.groupBy("group", "at", "token").agg(F.count(F.lit(1)).alias("n"))
-    places = votes.groupBy("group", "at").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
-    token = F.when(F.col("top.n") >= CONSTANT_SHARE * F.col("total"), F.col("top.token")).otherwise(FIELD)
-    template = F.transform(F.array_sort(F.collect_list(F.struct("at", token.alias("token")))), lambda p: p["token"])
-    found = places.groupBy("group").agg(template.alias("template"), F.array_sort(F.collect_list(F.when(F.col("kinds") > 1, F.struct("kinds", "at")))).alias("fewest"))
-    constant = F.size(F.filter("template", lambda t: t != FIELD))
-    return found.select("group", F.when(constant >= CONSTANT_SHARE * F.size("template"), F.col("template")).alias("template"), F.slice("fewest.at", 1, width).alias("at"))
-
-
-def fitted_lines(lines: DataFrame, recurs_in: int) -> DataFrame | None:
-    """The distinct lines that fit a template with others: ``leaf, hash, template``.
-
-    Each pass settles the lines that fit their group's template and divides the others.
-    Groups with fewer lines than a template must have are left out. Each pass
-    divides at twice as many positions as the one before, so a line of n tokens takes part in
-    about log n passes."""
-    settled, rest, width = None, lines.withColumn("group", F.col("leaf")), 1
-    while True:
-        groups = rest.groupBy("group").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("lines"))
-        rest = saved(rest.join(groups.where((F.col("n") >= recurs_in) & (F.col("lines") > 1)).select("group"), "group"), "template-groups")
-        if rest.isEmpty():
-            return settled
-        tokens = F.split("line", " ")
-        fits = F.forall(F.zip_with(tokens, "template", lambda t, p: (p == FIELD) | (t == p)), lambda same: same)
-        judged = saved(rest.join(group_templates(rest, width), "group").withColumn("fits", F.coalesce(fits, F.lit(False))), "judged-lines")
-        fitting = judged.where("fits").select("leaf", "hash", F.xxhash64("template").alias("template"))
-        settled = fitting if settled is None else settled.union(fitting)
-        part = F.xxhash64("group", F.transform("at", lambda at: F.get(tokens, at)))
-        rest = judged.where("not fits").select("leaf", "hash", "n", "line", part.alias("group"))
-        width *= 2
-
-
-def named_templates(every: DataFrame, recurs_in: int) -> DataFrame:
-    """The lines that can recur as a template: ``row, line_no, name``, equal for equal templates."""
-    leaves = saved(every.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= recurs_in).select("leaf"), "template-leaves")
-    found = saved(every.join(leaves, "leaf").select("row", "line_no", "leaf", "line", F.xxhash64("line").alias("hash")), "template-lines")
-    lines = saved(found.groupBy("leaf", "hash").agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("line")), "distinct-lines")
-    fitted = fitted_lines(lines, recurs_in)
-    named = lines.withColumn("template", F.col("hash")) if fitted is None else lines.join(fitted, ["leaf", "hash"], "left")
-    named = named.select("leaf", "hash", "n", F.xxhash64("leaf", F.coalesce("template", "hash")).alias("name"))
-    often = named.groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= recurs_in).select("name")
-    names = saved(named.join(often, "name").select("leaf", "hash", "name"), "template-names")
-    return found.select("row", "line_no", "leaf", "hash").join(names, ["leaf", "hash"]).select("row", "line_no", "name")
+    """Every line that is not empty: ``row, line_no, exact, chars, place``."""
+    lines = F.transform(F.transform(F.split(text_col, "\n"), single_blanks), line_names)
+    found = docs.select(row_key(id_col, text_col).alias("row"), F.posexplode(lines).alias("line_no", "line"))
+    return found.select("row", "line_no", "line.*").where("chars > 0")
+
+
+def repeated(uses: DataFrame, enough: Column) -> DataFrame:
+    """Names that stand in enough documents: ``name, first``, the first document by id.
+
+    Lines are counted first, which needs no list of documents; only names with enough lines
+    have their documents told apart."""
+    lines = uses.groupBy("name", "chars").agg(F.count(F.lit(1)).alias("n")).where(enough)
+    likely = uses.join(saved(lines.select("name"), "likely-names"), "name").select("name", "chars", "row").distinct()
+    return likely.groupBy("name", "chars").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first")).where(enough).select("name", "first")
 
 
 def recurring_lines(docs: DataFrame, id_col: str, text_col: str, recurs_in: int) -> DataFrame:
     """Lines to drop: ``row, dropped`` with the sorted numbers of each document's lines."""
     every = saved(document_lines(docs, id_col, text_col), "document-lines")
-    least = F.when(F.col("long"), min(2, recurs_in)).otherwise(recurs_in)
-    exact = every.where(F.col("long") | F.col("leaf").isNull()).select("row", "line_no", F.col("exact").alias("name"), least.alias("least"))
-    often = saved(exact.groupBy("name", "least").agg(F.count(F.lit(1)).alias("n")).where("n >= least").select("name"), "exact-names")
-    templates = named_templates(every, recurs_in).withColumn("least", F.lit(recurs_in))
-    uses = saved(exact.join(often, "name").select("row", "line_no", "name", "least").union(templates), "line-uses")
-    documents = uses.select("name", "least", "row").distinct().groupBy("name", "least")
-    recurring = documents.agg(F.count(F.lit(1)).alias("docs"), F.min("row").alias("first")).where("docs >= least").select("name", "first")
-    later = uses.join(saved(recurring, "recurring-names"), "name").where(F.col("row") != F.col("first"))
-    return later.groupBy("row").agg(F.array_sort(F.collect_set("line_no")).alias("dropped"))
+    exact = every.select("row", "line_no", "chars", F.col("exact").alias("name"))
+    placed = every.where("place is not null").select("row", "line_no", "place.*")
+    branches = saved(placed.groupBy("branch").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= recurs_in).select("branch"), "branches")
+    templates = placed.join(branches, "branch").select("row", "line_no", F.lit(0).alias("chars"), F.xxhash64("branch", "template").alias("name"))
+    later = [
+        uses.join(saved(repeated(uses, enough), "recurring-names"), "name").where(F.col("row") != F.col("first")).select("row", "line_no")
+        for uses, enough in ((exact, F.col("chars") * (F.col("n") - 1) >= REPEATED_CHARS), (templates, F.col("n") >= recurs_in))
+    ]
+    return later[0].union(later[1]).groupBy("row").agg(F.array_sort(F.collect_set("line_no")).alias("dropped"))
 
 
 def without_lines(text: Column, dropped: Column) -> Column:
@@ -120,9 +85,13 @@ def without_lines(text: Column, dropped: Column) -> Column:
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", recurs_in: int = RECURS_IN) -> DataFrame:
-    """The documents without the lines whose template occurs in ``recurs_in`` documents or
-    more, and without long lines that an earlier document has; all columns kept, and
-    ``n_dropped`` more. The first document, by id, keeps them.
+    """The documents without recurring lines; all columns kept, and ``n_dropped`` more (with
+    underscores before it if ``docs`` has that column).
+
+    An equal line recurs once its copies beyond the first hold ``REPEATED_CHARS`` characters,
+    so one copy of a sentence is enough and a single word needs many. Lines that differ only
+    in numbers, dates and identifiers recur from ``recurs_in`` documents on. The first
+    document, by id, keeps its line.
 
     No document goes: one whose lines all recur is left with an empty text. Null texts stay
     null. Rows equal in id and text count as one document and lose the same lines."""
@@ -131,7 +100,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     joined = docs.join(drops.toDF(row, lines), row_key(id_col, text_col).eqNullSafe(F.col(row)), "left")
     text = F.when(F.col(lines).isNull(), F.col(text_col)).otherwise(without_lines(F.col(text_col), F.col(lines)))
     count = F.when(F.col(lines).isNull(), 0).otherwise(F.size(lines)).cast("long")
-    return joined.select(*(text.alias(c) if c == text_col else F.col(c) for c in docs.columns), count.alias("n_dropped"))
+    return joined.select(*(text.alias(c) if c == text_col else F.col(c) for c in docs.columns), count.alias(free_name(docs, "n_dropped")))
 
 
 def documents_without_recurring_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -99,20 +99,18 @@ def test_repeated_passages_match_a_scan(documents, texts):
         assert (got[i]["n_words"], got[i]["n_removed"], got[i]["kept"]) == (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
 
 
-def test_recurring_lines_stay_only_in_their_first_document(spark, documents, texts):
+def test_recurring_lines_stay_only_in_their_first_document(documents, texts):
     got = by_id(line_templates.drop_recurring_lines(documents))
-    earlier = set()
+    flat = [[" ".join(line.split()) for line in (text or "").split("\n")] for text in texts]
+    held = collections.defaultdict(list)
+    for i, lines in enumerate(flat):
+        for line in set(lines) - {""}:
+            held[line].append(i)
+    gone = lambda i, line: line in held and i != held[line][0] and len(line) * (len(held[line]) - 1) >= line_templates.REPEATED_CHARS
     for i, text in enumerate(texts):
-        first = 19 - 3  # the first of the fifteen texts with the recurring line
-        lines = None if text is None else text.split("\n")
-        if i > first and lines and "All rights are reserved 2019" in lines:
-            lines.remove("All rights are reserved 2019")
-        if lines:
-            lines = [line for line in lines if len(line) < line_templates.LONG_LINE or line not in earlier]
-            earlier.update(lines)
-        assert got[i]["text"] == (None if lines is None else "\n".join(lines))
-    fields = spark.createDataFrame([(i, f"Dear {'abcdefghijklmno'[i]}x you have new mail from us") for i in range(15)], "doc_id long, text string")
-    assert [r["text"] for r in line_templates.drop_recurring_lines(fields).orderBy("doc_id").collect()].count("") in (0, 14)
+        kept = None if text is None else "\n".join(line for line, same in zip(text.split("\n"), flat[i]) if not gone(i, same))
+        assert got[i]["text"] == kept
+    assert len(held["All rights are reserved 2019"]) == 15 and sum(r["n_dropped"] for r in got.values()) >= 14
 
 
 def dropped_lines(spark, lines):
@@ -130,12 +128,30 @@ def test_long_lines_go_from_the_second_document_on(spark):
     assert dropped_lines(spark, [f"{passage}\nIt was cold.", f"It was cold.\n{passage}", passage.replace("first", "1st"), passage.replace("first", "2nd")]) == 1
 
 
-def test_templates_of_one_leaf_are_told_apart(spark):
-    values = [f"{a}x" for a in "abcdefghijklmno"]
-    mail = [f"Dear reader you have {value} new mail from us" for value in values]
-    order = [f"Dear reader you can collect {value} at our shop" for value in values]
+def test_lines_with_other_numbers_and_dates_recur(spark):
+    mail = [f"Dear reader you have {value} new mails from us" for value in range(15)]
+    order = [f"Dear reader you can collect #A-{value} at our shop" for value in range(15)]
     assert dropped_lines(spark, mail) == 14
+    assert dropped_lines(spark, mail[:9]) == 0
     assert dropped_lines(spark, [*mail, *order, *[mail[0]] * 40]) == 14 + 14 + 40
+    months = ["January", "Feb.", "March", "april", "May", "June", "Jul", "August", "Sept.", "October", "Nov", "December"]
+    assert dropped_lines(spark, [f"Last changed on {month} {day}, 2021 by the editors" for day, month in enumerate(months, 1)]) == 11
+    assert dropped_lines(spark, [f"Last changed on {day} {month} 2021 by the editors" for day, month in enumerate(months, 1)]) == 11
+
+
+def test_lines_that_say_something_new_stay(spark):
+    cities = ["Paris", "Rome", "Oslo", "Bern", "Lima", "Cairo", "Quito", "Sofia", "Tunis", "Hanoi", "Accra", "Riga"]
+    assert dropped_lines(spark, [f"The capital city is {city}" for city in cities]) == 0
+    assert dropped_lines(spark, [f"In 19{at + 10} the first tram ran through {city}" for at, city in enumerate(cities)]) == 0
+    assert dropped_lines(spark, [f"{at} {at * 7} {at * 31}" for at in range(12)]) == 0
+    assert dropped_lines(spark, [f"Dear {'abcdefghijklmno'[at]}x you have new mail from us" for at in range(15)]) == 0
+
+
+def test_recurring_lines_of_a_table_with_a_clashing_column(spark):
+    docs = spark.createDataFrame([(1, "a", 7), (2, None, 8)], "doc_id long, text string, n_dropped long")
+    got = line_templates.drop_recurring_lines(docs)
+    assert got.columns == ["doc_id", "text", "n_dropped", "_n_dropped"]
+    assert sorted(map(tuple, got.collect())) == [(1, "a", 7, 0), (2, None, 8, 0)]
 
 
 def test_tokens_match_the_tokenizer(documents, texts):
