@@ -6,6 +6,7 @@ import collections
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -166,6 +167,28 @@ def test_tokens_match_the_tokenizer(documents, texts):
         assert encoder.encode([text])[0][1] == whole.decode(ids, skip_special_tokens=False)
 
 
+def test_tokens_of_all_characters_match_the_tokenizer():
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
+    encoder = tokens.FragmentEncoder(whole.to_str())
+    assigned = [*range(0xD800), *range(0xF900, 0x34000), *range(0xE0000, 0xE0200)]  # the rest is for private use or free
+    characters = [chr(c) for c in assigned]
+    for start in range(0, len(characters), 500):
+        text = " ".join(f"a{c}b 1{c} ,{c}" for c in characters[start : start + 500])
+        ids = whole.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text])[0][0], np.int32).tolist() == ids
+
+
+def test_certain_cuts_are_made_inside_words():
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
+    encoder = tokens.FragmentEncoder(whole.to_str())
+    held = lambda text: [bool(encoder.joined[pair]) for pair in zip(text.encode(), text.encode()[1:])]
+    words = ["the", "zqxjqzvkw", "xżółćqж", "ß\u0301z你"]
+    assert all(held(words[0])) and not any(all(held(word)) for word in words[1:])
+    for word, (ids, decoded) in zip(words, encoder.encode(words)):
+        expected = whole.encode(word, add_special_tokens=False).ids
+        assert (np.frombuffer(ids, np.int32).tolist(), decoded) == (expected, whole.decode(expected, skip_special_tokens=False))
+
+
 # Addresses and numbers below are made up for the test.
 PERSONAL = ["a@b.c_d@e.f.g @@x@y.z", "1.2.3.4.5 999.1.1.1 10.0.0.255 1.2.3.4.5.6.7.8", "4111 1111 1111 1111 or 4111-1111-1111-1112", "+1 (212) 555-0100 and +12 3", "é +49.30.123456.", ""]
 
