@@ -8,7 +8,6 @@ the like go even if this page alone has them."""
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -22,68 +21,115 @@ from quarry.sources.tables import input_table
 
 ARTICLE, FRAME, OPEN = "article", "frame", "open"
 ARTICLE_TAGS = {"article", "main"}
-FRAME_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "iframe", "object", "svg", "noscript", "template", "head"}
+FRAME_TAGS = {"title", "nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "iframe", "object", "svg", "noscript", "template", "head"}
 FRAME_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert"}
-FRAME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|nav|navbar|menu|breadcrumbs?|sidebar|footer|"
-    r"cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|replies)(?:$|[\s_-])",
-    re.IGNORECASE,
+FRAME_NAMES = set(
+    "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar menu breadcrumb breadcrumbs sidebar footer cookie cookies "
+    "consent notice popup modal newsletter subscribe share social related comment comments reply replies".split()
 )
+HEAD_TAGS = {"title", "meta", "link", "base", "script", "style", "noscript", "template"}
 INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
                "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
+# A start tag that ends an open element of its list or table row: those elements, and where to stop looking.
+SIBLINGS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "tr": ({"tr"}, {"table"}),
+}
+
+
+@dataclass
+class Region:
+    kind: str
+    by_name: bool = False  # a frame by its class or id only, or a form: both can be around a whole page
+
+
 class TextLines(HTMLParser):
-    """Collects the text blocks of a page, each with the kind of region that it is in."""
+    """Collects the text blocks of a page, each with the region that it is in.
+
+    End tags may be missing where HTML lets them. Class names and ids count as a whole, not
+    within a sentence, and never make the first article of a page or what is around it a frame."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, str]] = []
+        self.lines: list[tuple[str, Region]] = []
         self.words: list[str] = []
-        self.regions: list[tuple[str, str]] = []  # the open tags that started a region, with its kind
-
-    @property
-    def region(self) -> str:
-        return self.regions[-1][1] if self.regions else OPEN
+        self.open: list[tuple[str, Region]] = [("", Region(OPEN))]
+        self.has_article = False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
-            self.lines.append((text, self.region))
+            self.lines.append((text, self.open[-1][1]))
         self.words = []
 
+    def close_from(self, at: int) -> None:
+        self.end_block()
+        del self.open[at:]
+
+    def close_implied(self, tag: str) -> None:
+        """End the elements that this start tag ends without an end tag."""
+        same, until = SIBLINGS.get(tag, ({"p"}, set()))
+        for at in range(len(self.open) - 1, 0, -1):
+            name = self.open[at][0]
+            if name in same or name == "head" and at == len(self.open) - 1 and tag not in HEAD_TAGS:
+                return self.close_from(at)
+            if name in until or tag not in SIBLINGS and name not in INLINE_TAGS:
+                return None
+
+    def frame(self, tag: str, values: dict[str, str | None]) -> Region | None:
+        """The frame that a tag starts, if it does."""
+        if tag in FRAME_TAGS or values.get("role") in FRAME_ROLES or tag == "header" and self.open[-1][1].kind != ARTICLE:
+            return Region(FRAME, tag == "form")
+        names = f"{values.get('class') or ''} {values.get('id') or ''}".lower().split()
+        named = tag not in INLINE_TAGS and tag not in ("html", "body") and not FRAME_NAMES.isdisjoint(names)
+        return Region(FRAME, True) if named and (tag not in ARTICLE_TAGS or self.has_article) else None
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.words.append(" ")
+        if tag not in INLINE_TAGS and tag != "br" or self.open[-1][0] == "head":
+            self.close_implied(tag)
         if tag in VOID_TAGS:
             if tag == "hr":
                 self.end_block()
             return
-        values = dict(attrs)
-        names = f"{values.get('class') or ''} {values.get('id') or ''}"
-        kind = None
-        if tag in FRAME_TAGS or values.get("role") in FRAME_ROLES or tag == "header" and self.region != ARTICLE:
-            kind = FRAME
-        elif tag not in ("html", "body") and FRAME_NAMES.search(names):
-            kind = FRAME
-        elif tag in ARTICLE_TAGS and self.region != FRAME:
-            kind = ARTICLE
-        if tag not in INLINE_TAGS or kind:
+        region = self.frame(tag, dict(attrs))
+        if tag not in INLINE_TAGS or region:
             self.end_block()
-        if kind or any(tag == open_tag for open_tag, _ in self.regions):
-            self.regions.append((tag, kind or self.region))
+        if region is None and tag in ARTICLE_TAGS:
+            around = [outer for _, outer in self.open if outer.kind == FRAME]
+            if not self.has_article and all(outer.by_name for outer in around):
+                for outer in around:
+                    outer.kind = OPEN
+            if self.open[-1][1].kind != FRAME:
+                region, self.has_article = Region(ARTICLE), True
+        self.open.append((tag, region or self.open[-1][1]))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE_TAGS and tag != "br" or any(tag == open_tag for open_tag, _ in self.regions):
+        inline = tag in INLINE_TAGS
+        if not inline and tag != "br":
             self.end_block()
-        for at in range(len(self.regions) - 1, -1, -1):
-            if self.regions[at][0] == tag:
-                del self.regions[at:]
+        for at in range(len(self.open) - 1, 0, -1):
+            name, region = self.open[at]
+            if name == tag:
+                if region is not self.open[at - 1][1]:
+                    self.end_block()
+                del self.open[at:]
+                break
+            if inline and name not in INLINE_TAGS:
                 break
 
     def handle_data(self, data: str) -> None:
         if self.cdata_elem is None:
+            if self.open[-1][0] == "head" and not data.isspace():
+                self.close_from(len(self.open) - 1)
             self.words.append(data)
 
 
@@ -92,7 +138,7 @@ def text_lines(html: str | None) -> list[tuple[str, str]]:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return parser.lines
+    return [(line, region.kind) for line, region in parser.lines]
 
 
 def shared_lines(lines: list[str], other: list[str]) -> set[int]:

@@ -245,6 +245,32 @@ def test_page_frames_go_and_articles_stay(spark):
     assert (got[8], got[9]) == ("", "")
 
 
+STORY = "<article><h1>T</h1><p>One<p>Two</article>"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<html><head><title>x</title><meta charset=utf-8><body>{STORY}",
+        f"<title>x</title>{STORY}",
+        f"<head><title>x</title>{STORY}",
+        f"<div class='has-sidebar'>{STORY}<div class=sidebar>s</div></div>",
+        f"<div class='notice'>n{STORY}</div>",
+        f"<form action=/><div>menu</div>{STORY}</form>",
+        STORY.replace("<article", "<article class='post comments-open'"),
+        STORY.replace("<p>One", "<p class=ad>Buy<p>One"),
+        STORY.replace("<p>One", "<div><p class=ad>Buy</div>One"),
+        STORY.replace("<p>One", "<ul><li class=ad>Buy<ul><li>now</ul><li>One</ul>"),
+        STORY.replace("One", "<span class=related>O</span>n<b class=ad>e</b>"),
+        f"{STORY}<div id=comments><article>Nice!</article><article class=comment>No</article></div>",
+        f"<nav><ul><li>Home<li>News</ul></nav>{STORY}<aside><p>More</aside>",
+    ],
+)
+def test_articles_are_whole_whatever_the_markup(html):
+    lines = web_text.text_lines(html)
+    assert web_text.Page(1, None, "", "", lines).main_text(None, None) == "T\nOne\nTwo"
+
+
 @pytest.fixture(scope="module")
 def corpus(spark, data_dir):
     return spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet")
