@@ -7,6 +7,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -65,8 +66,8 @@ def test_similar_texts_match_all_pairs(documents, texts):
     sets = [ngrams(t) for t in texts]
     alike = lambda a, b: a == b or bool(a and b) and len(a & b) / len(a | b) >= 0.8
     links = {i: [j for j in range(len(sets)) if j != i and alike(sets[i], sets[j])] for i in range(len(sets))}
-    for weight in (near_duplicates.GROUP_WEIGHT, 900):  # the small one splits groups into blocks
-        got = by_id(near_duplicates.near_duplicates(documents, group_weight=weight))
+    for weight, bucket in ((near_duplicates.GROUP_WEIGHT, near_duplicates.BUCKET_TEXTS), (900, 1)):  # the small ones split groups into blocks
+        got = by_id(near_duplicates.near_duplicates(documents, group_weight=weight, bucket_texts=bucket))
         for i, others in links.items():
             assert (got[i]["n_links"], got[i]["class_id"]) == (len(others), min([i, *others]))
     assert near_duplicates.drop_near_duplicates(documents).count() == len({r["class_id"] for r in got.values()})
@@ -84,6 +85,38 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}}
 
 
+def test_only_nearly_similar_signatures_are_connected():
+    bands, rows = near_duplicates.choose_bands(0.8, 0.9999)
+    least = near_duplicates.least_agreement(bands * rows, 0.8, 0.9999)
+    factors = near_duplicates.mix(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
+    grams = near_duplicates.mix(np.arange(1, 60_000, dtype=np.uint64))
+    # windows of 300 n-grams: a step of 130 leaves neighbours 40 % alike, one of 30 leaves them 82 % alike
+    for step, connected in ((130, 0), (30, 99)):
+        sets = [grams[at * step : at * step + 300] for at in range(100)]
+        places = np.array([near_duplicates.signature(s, factors).astype(np.uint8) for s in sets])
+        assert sum(len(found) for found, _ in near_duplicates.agreeing_texts(np.arange(100), places, least)) == connected
+
+
+def test_many_similar_texts_in_blocks_match_their_overlap():
+    pick = np.random.default_rng(3)
+    sets = [np.sort(pick.choice(60, 50, replace=False)) for _ in range(600)]
+    table = lambda ids, i, j, cut: pa.table({
+        "node": ids, "copies": [1 + n % 3 for n in ids], "block": [int(n >= cut) for n in ids], "i": [i] * len(ids), "j": [j] * len(ids),
+        "ngrams": pa.array([sets[n] for n in ids], pa.list_(pa.int64())),
+    })
+    links = collections.Counter()
+    for i, j, ids in ((0, 0, range(350)), (1, 1, range(350, 600)), (0, 1, range(600))):
+        for row in near_duplicates.compare(0.8)(table(list(ids), i, j, 350)).to_pylist():
+            links[row["node"]] += row["links"]
+    members = np.zeros((600, 60))
+    for n, grams in enumerate(sets):
+        members[n, grams] = 1
+    common = members @ members.T
+    alike = common / (100 - common) >= 0.8
+    np.fill_diagonal(alike, False)
+    assert [links[n] for n in range(600)] == list(alike @ (1 + np.arange(600) % 3))
+
+
 def test_bands_reach_the_recall():
     bands, rows = near_duplicates.choose_bands(0.8, 0.9999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.9999 and bands * rows <= near_duplicates.MOST_HASHES
