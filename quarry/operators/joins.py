@@ -1,4 +1,4 @@
-"""Joins: shuffled, size-checked broadcast, lookups and anti-joins."""
+"""Joins: shuffled, broadcast by size, lookups and anti-joins."""
 
 from __future__ import annotations
 
@@ -7,46 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated size of a side copied to every task. The estimate is rows times
-# the schema's default row width, and the row count is proven by reading at most the
-# bound plus one row, so the check is cheap whatever the size of the side.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-
-# Estimated bytes of one value by type name; text and bytes take Spark's default
-# estimate of 20, nested values a flat 100.
-TYPE_WIDTHS = {
-    "boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "date": 4, "float": 4,
-    "bigint": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8, "string": 20, "binary": 20,
-}
-
-
-def row_width(df: DataFrame) -> int:
-    """Estimated bytes per row from the schema."""
-    total = 0
-    for f in df.schema.fields:
-        name = f.dataType.simpleString()
-        if name.startswith("decimal"):
-            total += 16
-        else:
-            total += TYPE_WIDTHS.get(name, 100)
-    return max(1, total)
-
-
-def is_bounded(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
-    """True when ``df`` is proven to fit ``max_bytes`` (estimated from its row count,
-    read up to the bound only, and its schema's row width)."""
-    max_rows = max(1, max_bytes // row_width(df))
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast only when its size is proven small; otherwise leave
-    the choice to adaptive execution, which measures the shuffled side at run time and
-    splits skewed partitions of a sort-merge join."""
-    return F.broadcast(df) if is_bounded(df, max_bytes) else df
-
-
 def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column, merge: bool = False) -> DataFrame:
     """Equi-join. ``merge=True`` forces a sort-merge join regardless of sizes."""
     if merge:
@@ -60,10 +20,13 @@ def outer_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     return left.join(right, left[left_key] == right[right_key], how)
 
 
-def broadcast_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner", max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Join that ships ``dim`` to every task when it is proven small, so ``fact`` is
-    never shuffled; a larger ``dim`` falls back to a shuffled join."""
-    return fact.join(maybe_broadcast(dim, max_bytes), on, how)
+def broadcast_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join that ships ``dim`` to every task if it is small, so ``fact`` is never shuffled.
+
+    No hint is given, as it would also ship a ``dim`` that has grown: Spark compares the size with
+    ``spark.sql.autoBroadcastJoinThreshold``, when planning from file sizes and at run time from
+    what was shuffled, and otherwise splits the skewed partitions of a sort-merge join."""
+    return fact.join(dim, on, how)
 
 
 def lookup(
@@ -96,7 +59,7 @@ def lookup(
 def exclude_terms(df: DataFrame, term: str, stopwords: DataFrame, stop_col: str = "value") -> DataFrame:
     """Drop rows whose ``term`` equals a stop word (anti-join; null terms are kept)."""
     stop = stopwords.select(F.col(stop_col).alias("_stop")).distinct()
-    return df.join(maybe_broadcast(stop), df[term] == F.col("_stop"), "left_anti")
+    return df.join(stop, df[term] == F.col("_stop"), "left_anti")
 
 
 def semi_join(df: DataFrame, other: DataFrame, left_key: str, right_key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import anti_join, maybe_broadcast
+from quarry.operators.joins import anti_join, broadcast_join
 from quarry.operators.windows import with_carried_rows
 from quarry.sources.tables import input_table
 
@@ -27,7 +27,7 @@ def card_spend_by_member(spark: SparkSession, root: str) -> DataFrame:
         F.min("transaction_dt").alias("first_tx"),
         F.max("transaction_dt").alias("last_tx"),
     )
-    joined = per_card.join(maybe_broadcast(members), "card_id", "inner")
+    joined = broadcast_join(per_card, members, "card_id")
     return joined.groupBy("member_id").agg(
         F.count(F.lit(1)).alias("cards"),
         F.sum("tx_count").cast("bigint").alias("tx_count"),

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from quarry.functions.temporal import flatten_window
 from quarry.plans.ads import ATTRIBUTION_WINDOW
+from quarry.plans.orders import ORDER_SCHEMA
 from quarry.session import scratch_path
 from quarry.sources.tables import input_table
 from quarry.streaming.deliveries import DELIVERY, Feed, delivered_stream, process_deliveries, read_ledger
 from quarry.streaming.joins import interval_condition, stream_enrich, stream_inner_join
-from quarry.streaming.sinks import latest_rows, start, start_batches
+from quarry.streaming.sinks import compact_batches, latest_rows, start, start_batches
 
 # Rows of the ad feeds count when they are up to this long behind the newest ones.
 AD_DELAY = "30 minutes"
@@ -112,6 +113,39 @@ FROM card_deliveries c JOIN card_members USING (card_id) JOIN w ON w.delivery_no
 WHERE date_trunc('hour', transaction_dt) + INTERVAL 1 HOUR > mark GROUP BY 1, 2, 3
 """
 
+def newest_orders(rows: DataFrame) -> DataFrame:
+    """One row per order: from its last delivery, and of several in there the one with the latest
+    date, then the highest status, customer and amount (null is lower than any value)."""
+    newest = F.max(F.struct(DELIVERY, "order_date", "order_status", "order_customer_id", "amount")).alias("row")
+    return rows.groupBy("order_id").agg(newest).select("order_id", "row.order_date", "row.order_customer_id", "row.order_status", "row.amount", f"row.{DELIVERY}")
+
+
+def stream_current_orders(spark: SparkSession, root: str, base: str | None = None, until: int | None = None) -> DataFrame:
+    """The current version of every order, from a feed that delivers orders again and corrects
+    them: the last delivery counts, however old its date.
+
+    Each delivery adds its orders to the table, and reading takes the newest of each; so there is
+    no streaming state that grows with the orders. At the end of a run the table is written as one
+    snapshot, from which the next run goes on if it is given the same ``base`` folder."""
+    base = base or scratch_path(spark, "current-orders")
+    orders = Feed(input_table(spark, root, "order_deliveries"), "order_date", late=lambda mark: F.lit(False))
+    table = f"{base}/table"
+
+    def update():
+        return start_batches(delivered_stream(spark, orders, f"{base}/landing", "orders"), table, f"{base}/checkpoint", "append", reduce=newest_orders)
+
+    process_deliveries({"orders": orders}, f"{base}/landing", f"{base}/ledger", "0 seconds", update, until)
+    compact_batches(spark, table, ["order_id"])
+    found = latest_rows(spark, table, ["order_id"], spark.createDataFrame([], f"{ORDER_SCHEMA}, {DELIVERY} bigint").schema)
+    return found.select("order_id", "order_date", "order_customer_id", "order_status", "amount", DELIVERY)
+
+
+STREAM_CURRENT_ORDERS_SQL = """
+SELECT order_id, order_date, order_customer_id, order_status, amount, delivery_no FROM order_deliveries
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY delivery_no DESC, order_date DESC NULLS LAST,
+  order_status DESC NULLS LAST, order_customer_id DESC NULLS LAST, amount DESC NULLS LAST) = 1
+"""
+
 FEEDS = {
     "orders": ("order_deliveries", "order_date"),
     "cards": ("card_deliveries", "transaction_dt"),

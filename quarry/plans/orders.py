@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.temporal import add_epochs
 from quarry.operators.aggregates import collect_by_key, count_where
-from quarry.operators.joins import maybe_broadcast
 from quarry.operators.relational import clean_orders as clean_order_rows
 from quarry.operators.relational import conform, take_rows
 from quarry.sources.tables import input_table
@@ -76,11 +75,11 @@ FROM order_records WHERE order_status = 'COMPLETE' GROUP BY order_customer_id
 
 def orders_with_customers(spark: SparkSession, root: str) -> DataFrame:
     """Orders joined to the customers who placed them (unknown customers dropped).
-    The customer side is broadcast when proven small; otherwise a sort-merge join
+    The customer side is broadcast when small; otherwise a sort-merge join
     whose skewed partitions (one customer may place many orders) AQE splits."""
     orders = _orders(spark, root).select("order_id", "order_date", "order_status", "amount", "order_customer_id")
     customers = _customers(spark, root).select("customer_id", "first_name", "last_name", "city", "state")
-    joined = orders.join(maybe_broadcast(customers), orders["order_customer_id"] == customers["customer_id"], "inner")
+    joined = orders.join(customers, orders["order_customer_id"] == customers["customer_id"], "inner")
     return joined.select("order_id", "order_date", "order_status", "amount", "customer_id", "first_name", "last_name", "city", "state")
 
 
@@ -100,8 +99,7 @@ def customer_order_full_join(spark: SparkSession, root: str) -> DataFrame:
     distinct customer ids of the orders."""
     orders = _orders(spark, root).select("order_id", "order_customer_id", "order_status")
     customers = _customers(spark, root).select("customer_id", "city")
-    small = maybe_broadcast(customers)
-    with_customer = orders.join(small, orders["order_customer_id"] == small["customer_id"], "left").select(
+    with_customer = orders.join(customers, orders["order_customer_id"] == customers["customer_id"], "left").select(
         F.coalesce(F.col("customer_id"), F.col("order_customer_id")).alias("customer_id"),
         F.col("order_id"),
         F.col("order_status"),

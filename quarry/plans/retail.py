@@ -1,9 +1,10 @@
 """Retail invoice reports over ``invoice_lines``: summaries, per-invoice totals,
-weekly running and trailing values, monthly revenue and distinct customers."""
+weekly running and trailing values, monthly revenue, distinct and returning customers, traced
+returns and demand forecasts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.temporal import month_start, week_start
@@ -16,6 +17,11 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return input_table(spark, root, "invoice_lines")
 
 
+def is_purchase() -> Column:
+    """Bought items; credit notes have a number that starts with C."""
+    return (F.col("quantity") > 0) & ~F.col("invoice_no").startswith("C")
+
+
 def invoice_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row over all invoice lines: rows, total quantity, mean unit price and the
     exact number of distinct invoice numbers."""
@@ -194,3 +200,92 @@ p AS (
 SELECT product_a, product_b, invoices, invoices / a.k AS confidence_a, invoices / b.k AS confidence_b, invoices * n / (a.k * b.k) AS lift
 FROM p, t JOIN c a ON a.stock_code = product_a JOIN c b ON b.stock_code = product_b WHERE invoices * 1000 >= n
 """
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the customers who first bought in ``cohort_month`` bought in each month since.
+
+    A customer's months are gathered once: a short list, however much they bought."""
+    bought = _lines(spark, root).where(is_purchase() & F.col("customer_id").isNotNull())
+    months = bought.groupBy("customer_id").agg(F.collect_set(month_start("invoice_date")).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    active = active.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_customers"))
+    first = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("month"))
+    return active.select(
+        "cohort_month", "month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), first.alias("cohort_customers"), "active_customers"
+    ).withColumn("retention", F.col("active_customers") / F.col("cohort_customers"))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH m AS (
+  SELECT DISTINCT customer_id, date_trunc('month', invoice_date)::DATE AS month FROM invoice_lines
+  WHERE customer_id IS NOT NULL AND quantity > 0 AND NOT starts_with(invoice_no, 'C')),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY 1),
+n AS (SELECT cohort_month, count(*)::BIGINT AS cohort_customers FROM c GROUP BY 1)
+SELECT cohort_month, month, date_diff('month', cohort_month, month)::INT AS months_since, cohort_customers,
+       count(*)::BIGINT AS active_customers, count(*) / cohort_customers AS retention
+FROM m JOIN c USING (customer_id) JOIN n USING (cohort_month) GROUP BY cohort_month, month, cohort_customers
+"""
+
+
+def returned_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Every returned item with the customer's latest purchase of that product up to then; null
+    where there is none or the customer is unknown.
+
+    Purchases are looked up within the day first. Only the last purchase of each day is carried to
+    later days, so a customer and product with very many rows are spread over their days."""
+    lines = _lines(spark, root).withColumn("day", F.to_date("invoice_date"))
+    returns = lines.where("quantity < 0 AND startswith(invoice_no, 'C')").distinct()
+    item, purchase = ["customer_id", "stock_code"], F.struct(F.col("invoice_date").alias("date"), F.col("invoice_no").alias("no"))
+    bought = lines.where(is_purchase() & F.col("customer_id").isNotNull())
+    bought = bought.groupBy(*item, "day", "invoice_date").agg(F.max("invoice_no").alias("invoice_no"))
+    given_back = returns.where("customer_id IS NOT NULL").select(*item, "day", "invoice_date", "invoice_no", "quantity")
+    events = given_back.withColumn("purchase", F.lit(None)).unionByName(bought.withColumn("purchase", purchase), allowMissingColumns=True)
+
+    until_now = Window.partitionBy(*item, "day").orderBy("invoice_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same_day = events.withColumn("purchase", F.max("purchase").over(until_now)).where("quantity IS NOT NULL")
+    days = events.groupBy(*item, "day").agg(F.max("purchase").alias("last"), F.count("quantity").alias("returns"))
+    before = F.max("last").over(Window.partitionBy(*item).orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    earlier = days.withColumn("earlier", before).where("returns > 0").select(*item, "day", "earlier")
+    traced = same_day.join(earlier, [*item, "day"]).withColumn("purchase", F.coalesce("purchase", "earlier"))
+    unknown = returns.where("customer_id IS NULL").withColumn("purchase", F.lit(None).cast(traced.schema["purchase"].dataType))
+    columns = ["invoice_no", "stock_code", "customer_id", F.col("invoice_date").alias("return_date"), "quantity"]
+    columns += [F.col("purchase.no").alias("purchase_invoice_no"), F.col("purchase.date").alias("purchase_date")]
+    return traced.select(*columns).union(unknown.select(*columns))
+
+
+RETURNED_PURCHASES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM invoice_lines WHERE starts_with(invoice_no, 'C') AND quantity < 0),
+p AS (
+  SELECT customer_id, stock_code, invoice_date, max(invoice_no) AS invoice_no FROM invoice_lines
+  WHERE NOT starts_with(invoice_no, 'C') AND quantity > 0 AND customer_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT r.invoice_no, r.stock_code, r.customer_id, r.invoice_date AS return_date, r.quantity,
+       p.invoice_no AS purchase_invoice_no, p.invoice_date AS purchase_date
+FROM r ASOF LEFT JOIN p ON r.customer_id = p.customer_id AND r.stock_code = p.stock_code AND r.invoice_date >= p.invoice_date
+"""
+
+
+def product_demand_forecast(spark: SparkSession, root: str, start: str = "2024-10-07", weeks: int = 12) -> DataFrame:
+    """Items of each product sold per week, and forecast from sales before ``start`` (a Monday),
+    for the ``weeks`` weeks from then on.
+
+    Demand is forecast on a log scale from the product's mean over a year. How far such means
+    lead to the demand that follows is a line fitted over all products, with the last ``weeks``
+    weeks before ``start`` as what followed."""
+    sold = _lines(spark, root).where(is_purchase()).groupBy("stock_code", week_start("invoice_date").alias("week_start")).agg(F.sum("quantity").alias("demand"))
+    first = F.to_date(F.lit(start))
+    weeks_ago = F.datediff(first, "week_start") / 7
+
+    def level(newest: int, count: int) -> Column:
+        return F.sum(F.when(weeks_ago.between(newest, newest + count - 1), F.log1p("demand")).otherwise(0.0)) / count
+
+    past = sold.where(F.col("week_start") < first).groupBy("stock_code").agg(
+        level(1, 52).alias("year"), level(1 + weeks, 52).alias("year_before"), level(1, weeks).alias("followed"), F.max(weeks_ago).alias("oldest")
+    )
+    known = past.where(F.col("oldest") > weeks)
+    slope, base = (known.agg(fit("followed", "year_before")).scalar() for fit in (F.regr_slope, F.regr_intercept))
+    expected = F.greatest(F.coalesce(base + slope * F.col("year"), F.col("year")), F.lit(0.0))
+    ahead = F.explode(F.sequence(first, F.date_add(first, 7 * (weeks - 1)), F.expr("INTERVAL 7 DAYS"))).alias("week_start")
+    rows = past.select("stock_code", ahead, F.expm1(expected).alias("forecast"))
+    found = rows.join(sold.where(F.col("week_start") >= first), ["stock_code", "week_start"], "left")
+    return found.select("stock_code", "week_start", F.coalesce("demand", F.lit(0)).alias("demand"), "forecast")

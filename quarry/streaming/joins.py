@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import maybe_broadcast
+from quarry.operators.joins import broadcast_join
 
 
 def stream_enrich(stream: DataFrame, dim: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join a stream to a static table on ``on`` (one key column kept). Stateless:
-    each micro-batch joins against the table; a proven-small table is broadcast, so
+    each micro-batch joins against the table; a small table is broadcast, so
     the stream is never shuffled for it."""
-    return stream.join(maybe_broadcast(dim), on, how)
+    return broadcast_join(stream, dim, on, how)
 
 
 def stream_inner_join(

@@ -11,7 +11,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,12 +81,17 @@ def run_counted(spark: SparkSession, query: StreamingQuery, folder: str) -> Stre
     return query
 
 
-def start_batches(df: DataFrame, folder: str, checkpoint: str, mode: str = "update", trigger: str | None = "once", name: str | None = None) -> StreamingQuery:
+def start_batches(
+    df: DataFrame, folder: str, checkpoint: str, mode: str = "update", trigger: str | None = "once", name: str | None = None,
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
     """Write each micro-batch into ``folder/batch_id=<id>`` (update or append mode), a
     whole-folder overwrite, so a retried batch replaces its own output. Read the
-    folder as a batch (``latest_rows``, ``latest_result``), not as a file stream."""
+    folder as a batch (``latest_rows``, ``latest_result``), not as a file stream.
+    ``reduce`` is applied to each batch on its own, without state between batches."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = reduce(batch) if reduce else batch
         batch.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
 
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -164,13 +169,14 @@ def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str], schema: S
 def compact_batches(spark: SparkSession, folder: str, keys: Sequence[str]) -> str | None:
     """Write the current result of an update-mode sink as a snapshot next to it
     (``<folder>.snapshots/upto=<last batch>``), so later reads skip the batches it
-    covers. Batch folders are left in place; the snapshot is a whole-folder write,
-    so repeating it is harmless."""
+    covers. Batch folders are left in place; a snapshot that exists is not written again."""
     ids = batch_ids(spark, folder)
     if not ids:
         return None
-    current = latest_rows(spark, folder, keys)
     target = f"{_snapshot_folder(folder)}/{SNAPSHOT}={ids[-1]}"
+    if ids[-1] in _snapshot_ids(spark, folder):
+        return target
+    current = latest_rows(spark, folder, keys)
     current.write.mode("overwrite").parquet(target)
     return target
 

@@ -112,3 +112,17 @@ def test_joins_of_whole_tables_count_their_late_rows(spark, tmp_path, job):
     assert arrive([("a", "10:00"), ("b", "12:00")], [("a", "10:01"), ("b", "12:01")]) == 0
     assert arrive([("x", "12:00")], [("x", "12:01")]) == 0  # without a time bound, Spark drops late rows one batch later
     assert arrive([("c", "11:00"), ("d", "12:10")], [("c", "11:01"), ("a", "11:30"), ("d", "12:11")]) == 3
+
+
+def test_current_orders_follow_deliveries_not_dates(spark, tmp_path):
+    rows = [
+        (1, at("10:00"), 5, "PENDING", 10, 1), (2, at("10:00"), 5, "CLOSED", 20, 1), (2, at("10:00"), 6, "CLOSED", 1, 1),
+        (1, at("09:00"), None, None, None, 2), (3, None, 7, "B", 1, 2), (3, None, 7, "C", 1, 2), (3, None, 9, None, 9, 2),
+        (2, at("08:00"), 5, "CLOSED", 20, 3),
+    ]
+    schema = "order_id long, order_date timestamp, order_customer_id long, order_status string, amount int, delivery_no long"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/order_deliveries.parquet")
+    current = lambda until: sorted((r[0], r[2], r[3], r[5]) for r in feeds.stream_current_orders(spark, str(tmp_path), f"{tmp_path}/run", until).collect())
+    assert current(2) == [(1, None, None, 2), (2, 6, "CLOSED", 1), (3, 7, "C", 2)]
+    for _ in range(2):  # the second run finds nothing new
+        assert current(None) == [(1, None, None, 2), (2, 5, "CLOSED", 3), (3, 7, "C", 2)]

@@ -95,7 +95,7 @@ def test_joins(spark):
     assert "SortMergeJoin" in merged._jdf.queryExecution().executedPlan().toString()
     assert joins.outer_join(orders, custs, "cust", "customer_id", "full").count() == 4
     b = joins.broadcast_join(orders, custs.withColumnRenamed("customer_id", "cust"), "cust")
-    assert "BroadcastHashJoin" in b._jdf.queryExecution().executedPlan().toString()
+    assert b.count() == 1
     assert joins.anti_join(orders, custs, "cust", "customer_id").count() == 2
     assert joins.semi_join(orders, custs, "cust", "customer_id").count() == 1
     logs = spark.createDataFrame([("ERROR",), ("WARN",), ("INFO",)], "level string")
@@ -213,9 +213,17 @@ def test_top_k_per_group_matches_single_phase(spark):
     assert got == want
 
 
-def test_broadcast_bound_is_by_size(spark):
-    small = spark.range(10)
-    assert joins.is_bounded(small) and not joins.is_bounded(spark.range(1000), max_bytes=100)
+def test_only_small_sides_are_broadcast(spark, tmp_path):
+    spark.range(1000).write.parquet(f"{tmp_path}/ids")
+    ids = spark.read.parquet(f"{tmp_path}/ids")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for limit, small in (("1MB", True), ("100B", False)):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            plan = joins.broadcast_join(ids, ids.select("id"), "id")._jdf.queryExecution().executedPlan().toString()
+            assert ("BroadcastHashJoin" in plan) == small
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_month_from_unpadded_text_and_date_formats(spark):
