@@ -4,7 +4,8 @@ Emails, IP addresses, card numbers and phone numbers are found by pattern: they
 protected entities. A word near an entity can reveal it without naming it. How strongly is
 estimated from the whole corpus: the information that the word gives about the entity
 (their pointwise mutual information) as a share of all there is to know (the entity's own
-information content). Words above the threshold are marked as well."""
+information content). Words above the threshold are marked as well, if a text with the word is
+also likely enough to be about the entity."""
 
 from __future__ import annotations
 
@@ -33,6 +34,7 @@ WORD = re.compile(r"[^\W\d_]{3,}")
 
 NEAR_CHARS = 80
 DISCLOSURE = 0.8
+LIKELY = 0.3  # least estimated share of the texts with a word that are about the entity
 BROADCAST_ROWS = 500_000  # terms, or documents with their terms; more are joined by shuffle
 
 
@@ -133,6 +135,8 @@ def disclosing_terms(docs: DataFrame, nearby: DataFrame, text_col: str, threshol
 
     How likely the entity is in a text with the word is estimated as if one more text had
     the word, and the entity only by chance: this lowers the estimate most for rare words.
+    The information alone would ask for less and less the larger the corpus, as any entity is
+    then rarer; so the estimate must also reach ``LIKELY``, whatever the number of texts.
     Copies of a text count once. Frequencies of words are counted over the whole corpus."""
     texts = docs.select(F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     copies = texts.groupBy("text_hash").agg(F.count(F.lit(1)).alias("copies"))
@@ -145,7 +149,8 @@ def disclosing_terms(docs: DataFrame, nearby: DataFrame, text_col: str, threshol
     known = pairs.join(entity, "entity").join(term, "term").join(F.broadcast(total))
     chance = F.col("entity_docs") / F.col("total")
     likely = (F.col("both") + chance) / (F.greatest("term_docs", "both") + 1)
-    return known.where((chance < 1) & (F.log(likely / chance) >= -threshold * F.log(chance))).select("entity", "term")
+    informative = F.log(likely / chance) >= -threshold * F.log(chance)
+    return known.where((chance < 1) & informative & (likely >= LIKELY)).select("entity", "term")
 
 
 def term_spans(docs: DataFrame, terms: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -262,6 +262,16 @@ def test_terms_of_rare_entities_are_marked_wherever_they_stand(spark):
     assert marked == {0: ["zorblatt"] * 2, 1: ["zorblatt"], 2: []}
 
 
+@pytest.mark.parametrize("size", [3_000, 60_000])
+def test_the_size_of_the_corpus_does_not_make_words_disclosing(spark, size):
+    # Names and addresses are made up: "quandle" stands by the address in one of four texts, "zorblatt" in three of three.
+    told = ["quandle and zorblatt at z@mail.example", "zorblatt, z@mail.example", "ask zorblatt: z@mail.example", "a quandle", "two quandle", "no quandle"]
+    rows = spark.range(size).select("id", F.concat(F.lit("others wait and ask "), "id").alias("text"))
+    docs = spark.createDataFrame(list(enumerate(told, size)), "id long, text string").union(rows)
+    found = docs.join(personal_data.personal_data(docs, "id"), "id").where(F.exists("spans", lambda s: s["kind"] == "term")).collect()
+    assert {r["text"][s["start"] : s["end"]] for r in found for s in r["spans"] if s["kind"] == "term"} == {"zorblatt"}
+
+
 def test_words_near_many_entities_are_whole_and_outside_them():
     text = " ".join(f"user{'abcdefgh'[i % 8]}@mail.example" for i in range(60)) + " " + "x" * 79 + "yyy"
     assert {pair["term"] for pair in personal_data.nearby_words(text, personal_data.entities(text))} == {"x" * 79 + "yyy"}
