@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from quarry.functions.temporal import flatten_window
 from quarry.plans.ads import ATTRIBUTION_WINDOW
 from quarry.plans.orders import ORDER_SCHEMA
-from quarry.session import scratch_path
+from quarry.session import scratch_path, settings
 from quarry.sources.tables import input_table
 from quarry.streaming.deliveries import DELIVERY, Feed, delivered_stream, process_deliveries, read_ledger
-from quarry.streaming.joins import interval_condition, stream_enrich, stream_inner_join
+from quarry.streaming.joins import interval_condition, join_state_settings, stream_enrich, stream_inner_join
 from quarry.streaming.sinks import compact_batches, latest_rows, start, start_batches
 
 # Rows of the ad feeds count when they are up to this long behind the newest ones.
@@ -33,7 +33,8 @@ def _bounded_join(spark: SparkSession, root: str, base: str, until: int | None)
         right = delivered_stream(spark, clicks, f"{base}/landing", "clicks").drop(DELIVERY)
         condition = interval_condition("impression_id", "click_id", "impression_time", "click_time", ATTRIBUTION_WINDOW)
         pairs = stream_inner_join(left, right, condition, "impression_time", "click_time", AD_DELAY)
-        return start(pairs.select("impression_id", "impression_time", "campaign_name", "click_time"), f"{base}/checkpoint", "append", sink, trigger="once")
+        with settings(spark, join_state_settings(spark)):
+            return start(pairs.select("impression_id", "impression_time", "campaign_name", "click_time"), f"{base}/checkpoint", "append", sink, trigger="once")
 
     process_deliveries(feeds, f"{base}/landing", ledger, AD_DELAY, join, until)
     return sink, ledger

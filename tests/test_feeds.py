@@ -83,6 +83,26 @@ def test_join_state_shrinks_once_rows_can_no_longer_match(spark, ad_folder, monk
     assert len(held) == 3 and held[1] < 6 and held[2] < 7  # of 6 and 11 rows that were not late
 
 
+def test_join_state_is_one_store_for_each_of_few_partitions(spark, ad_folder, monkeypatch):
+    stores, finish = [], deliveries.run
+
+    def run(query):
+        finish(query)
+        stores.extend((op.numShufflePartitions, op.numStateStoreInstances) for p in query.recentProgress for op in p.stateOperators)
+        return query
+
+    monkeypatch.setattr(deliveries, "run", run)
+    few = 2 * spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", few + 5)
+    try:
+        feeds.stream_join_late_rows(spark, ad_folder, f"{ad_folder}/run", until=1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(few + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert set(stores) == {(few, few)}
+
+
 def test_closed_windows_leave_the_state_and_restarts_change_nothing(spark, tmp_path, monkeypatch):
     rows = [(1, "10:10", 5, 1), (1, "10:20", 7, 1), (9, "12:30", 1, 1), (1, "10:40", 11, 2), (2, "13:00", 2, 2), (2, "10:59", 3, 3), (2, "11:00", 4, 3)]
     spark.createDataFrame([(c, at(t), a, n) for c, t, a, n in rows], "card_id long, transaction_dt timestamp, amount int, delivery_no long").write.parquet(f"{tmp_path}/card_deliveries.parquet")
