@@ -8,9 +8,11 @@ the delivery has landed, so a run that was stopped anywhere goes on where it was
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +51,7 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
     except AnalysisException:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+        return spark.range(0).select(F.lit(None).cast(f"struct<{LEDGER_SCHEMA}>").alias("entry")).select("entry.*")
 
 
 def watermark(ledger: DataFrame, feeds: list[str], delivery: int, delay: str) -> Column:
@@ -58,8 +60,18 @@ def watermark(ledger: DataFrame, feeds: list[str], delivery: int, delay: str) ->
     latest = ledger.where(F.col(DELIVERY) < delivery).agg(*(F.max(F.when(F.col("feed") == name, F.col("latest"))).alias(name) for name in feeds))
     start = F.lit("1970-01-01 00:00:00").cast("timestamp")
     behind = reduce(lambda a, b: F.when(a.isNull() | b.isNull(), None).otherwise(F.least(a, b)), [F.col(name) for name in feeds])
-    found = latest.select(F.greatest(start, F.date_trunc("millisecond", behind - F.expr(f"INTERVAL {delay}"))).alias("watermark")).first()
-    return F.lit(found["watermark"])
+    return latest.select(F.greatest(start, F.date_trunc("millisecond", behind - F.expr(f"INTERVAL {delay}")))).scalar()
+
+
+def _land(spark: SparkSession, feeds: Mapping[str, Feed], folder: str, delivery: int) -> None:
+    """Write the rows of one delivery where the streams find them, all feeds at the same time."""
+
+    def write(name: str) -> None:
+        feeds[name].rows.where(F.col(DELIVERY) == delivery).write.mode("overwrite").parquet(f"{landing(folder, name)}/part={delivery}")
+
+    with ThreadPoolExecutor(len(feeds)) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(write), name) for name in feeds]:
+            done.result()
 
 
 def process_deliveries(
@@ -80,12 +92,11 @@ def process_deliveries(
         if last is not None and delivery < last:
             continue
         if delivery != last:
+            _land(spark, feeds, folder, delivery)
             limit = watermark(read_ledger(spark, ledger), list(feeds), delivery, delay)
             entries = []
             for name, feed in feeds.items():
-                target = f"{landing(folder, name)}/part={delivery}"
-                feed.rows.where(F.col(DELIVERY) == delivery).write.mode("overwrite").parquet(target)
-                arrived = spark.read.schema(feed.rows.schema).parquet(target)
+                arrived = spark.read.schema(feed.rows.schema).parquet(f"{landing(folder, name)}/part={delivery}")
                 entries.append(
                     arrived.agg(
                         F.lit(delivery).cast("long").alias(DELIVERY), F.lit(name).alias("feed"),
